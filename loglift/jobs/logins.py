@@ -71,11 +71,16 @@ def session_login_rows(raw: DataFrame) -> DataFrame:
     return apply_spec(raw, SESSION_LOGINS)
 
 
-def login_rows(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """Both feeds' login rows, as the combined login table holds them."""
-    scene = scene_login_rows(read_landed(spark, feed_path(root, "scene_log"), day))
-    session = session_login_rows(read_landed(spark, feed_path(root, "session_log"), day))
-    return scene.unionByName(session)
+def login_rows(spark: SparkSession, root: str, day: str | None = None,
+               landing_days: list[str] | None = None) -> DataFrame:
+    """Both feeds' login rows, as the combined login table holds them (optionally some landing days only)."""
+    feeds = []
+    for feed in ("scene_log", "session_log"):
+        raw = read_landed(spark, feed_path(root, feed), day)
+        if landing_days is not None:
+            raw = raw.where(F.col("landing_day").isin(landing_days))
+        feeds.append(raw)
+    return scene_login_rows(feeds[0]).unionByName(session_login_rows(feeds[1]))
 
 
 def _run_single(spark: SparkSession, root: str, feed: str, spec: TableSpec, table: str | None,
