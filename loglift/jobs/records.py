@@ -123,3 +123,21 @@ def escaped_record_tables(spark: SparkSession, root: str, tables: dict[str, str]
     finally:
         records.unpersist()
     return spark.createDataFrame(counts, "target string, rows bigint")
+
+
+# Reference SQL of the lines per target of the escaped-line routing (DuckDB dialect).
+ESCAPED_RECORD_TABLES_SQL = r"""
+WITH t AS (SELECT regexp_replace(line, '^\s+|\s+$', '', 'g') AS tr FROM record_lines),
+d AS (SELECT CASE WHEN starts_with(tr, '"')
+                  THEN try(json_extract_string('"' || regexp_replace(regexp_replace(tr, '^"+', ''), '"$', '') || '"', '$'))
+                  ELSE tr END AS j FROM t),
+k AS (SELECT j, (CASE WHEN json_valid(j) THEN json_type(j) END) = 'OBJECT' AS ok FROM d)
+SELECT CASE WHEN ok IS NOT TRUE THEN 'rejected'
+            WHEN json_extract_string(j, '$.name') = 'BurPointRecord' THEN 'level_progress'
+            WHEN json_extract_string(j, '$.name') = 'CustomReport' THEN 'custom_events'
+            WHEN json_extract_string(j, '$.name') = 'LoginRecord' THEN 'device_logins'
+            WHEN json_extract_string(j, '$.name') = 'ComsumeReport' THEN 'item_purchases'
+            ELSE 'other' END AS target,
+       count(*) AS rows
+FROM k GROUP BY 1
+"""
