@@ -28,25 +28,30 @@ def _bucket(ts: Column, bucket_ms: int) -> Column:
     return F.floor(ts / F.lit(bucket_ms)).cast("long")
 
 
-def previous_in_order(df: DataFrame, keys: list[str], order: list[str], values: list[str],
-                      bucket_ms: int = DEFAULT_BUCKET_MS, prefix: str = "prev_") -> DataFrame:
-    """Add ``prefix + v`` = value ``v`` of the previous row in per-key order.
-
-    ``order[0]`` must be the epoch-millisecond time; further columns break ties.
-    Rows are ordered within ``(keys, bucket)``; the first row of a bucket takes
-    the last row of the nearest earlier non-empty bucket of its key.
+def _carry_in(keys: list[str], b: str, values: list[str], windowed: DataFrame, shift) -> DataFrame:
+    """Per (key, bucket): the neighbouring non-empty bucket's boundary row.
+
+    The boundary row is the bucket's highest ``__pos`` (its last row in the
+    window's order).  Reading ``__pos`` keeps the aggregate on the windowed
+    frame, which is already hash-partitioned by (keys, bucket): no second scan
+    and no exchange; only the small summary is shuffled by key to be ordered by
+    bucket.
     """
+    edge = windowed.groupBy(*keys, b).agg(F.max_by(F.struct(*[F.col(v) for v in values]), "__pos").alias("__edge"))
+    wk = Window.partitionBy(*keys).orderBy(b)
+    return edge.select(*keys, b, shift("__edge").over(wk).alias("__carry"))
+
+
+def _neighbour(df: DataFrame, keys: list[str], order: list[str], values: list[str], bucket_ms: int, prefix: str,
+               forward: bool) -> DataFrame:
     b = "__bucket"
     data = df.withColumn(b, _bucket(F.col(order[0]), bucket_ms))
-    w = Window.partitionBy(*keys, b).orderBy(*order)
-    ordering = F.struct(*[F.col(c) for c in order])
-    last = (data.groupBy(*keys, b)
-                .agg(F.max_by(F.struct(*[F.col(v) for v in values]), ordering).alias("__last")))
-    wk = Window.partitionBy(*keys).orderBy(b)
-    carry = last.select(*keys, b, F.lag("__last").over(wk).alias("__carry"))
+    sort = [F.col(c) for c in order] if forward else [F.col(c).desc() for c in order]
+    w = Window.partitionBy(*keys, b).orderBy(*sort)
     out = data.withColumn("__pos", F.row_number().over(w))
     for v in values:
         out = out.withColumn(prefix + v, F.lag(v).over(w))
+    carry = _carry_in(keys, b, values, out, F.lag if forward else F.lead)
     out = out.join(carry, [*keys, b], "left")
     for v in values:
         out = out.withColumn(prefix + v, F.when(F.col("__pos") == 1, F.col(f"__carry.{v}"))
@@ -54,25 +59,21 @@ def previous_in_order(df: DataFrame, keys: list[str], order: list[str], values:
     return out.drop("__pos", "__carry", b)
 
 
+def previous_in_order(df: DataFrame, keys: list[str], order: list[str], values: list[str],
+                      bucket_ms: int = DEFAULT_BUCKET_MS, prefix: str = "prev_") -> DataFrame:
+    """Add ``prefix + v`` = value ``v`` of the previous row in per-key order.
+
+    ``order[0]`` must be the epoch-millisecond time; further columns break ties.
+    Rows are ordered within ``(keys, bucket)``; the first row of a bucket takes
+    the last row of the nearest earlier non-empty bucket of its key.
+    """
+    return _neighbour(df, keys, order, values, bucket_ms, prefix, forward=True)
+
+
 def next_in_order(df: DataFrame, keys: list[str], order: list[str], values: list[str],
                   bucket_ms: int = DEFAULT_BUCKET_MS, prefix: str = "next_") -> DataFrame:
     """Add ``prefix + v`` = value ``v`` of the next row in per-key order (mirror of ``previous_in_order``)."""
-    b = "__bucket"
-    data = df.withColumn(b, _bucket(F.col(order[0]), bucket_ms))
-    w = Window.partitionBy(*keys, b).orderBy(*[F.col(c).desc() for c in order])
-    ordering = F.struct(*[F.col(c) for c in order])
-    first = (data.groupBy(*keys, b)
-                 .agg(F.min_by(F.struct(*[F.col(v) for v in values]), ordering).alias("__first")))
-    wk = Window.partitionBy(*keys).orderBy(b)
-    carry = first.select(*keys, b, F.lead("__first").over(wk).alias("__carry"))
-    out = data.withColumn("__pos", F.row_number().over(w))
-    for v in values:
-        out = out.withColumn(prefix + v, F.lag(v).over(w))
-    out = out.join(carry, [*keys, b], "left")
-    for v in values:
-        out = out.withColumn(prefix + v, F.when(F.col("__pos") == 1, F.col(f"__carry.{v}"))
-                             .otherwise(F.col(prefix + v)))
-    return out.drop("__pos", "__carry", b)
+    return _neighbour(df, keys, order, values, bucket_ms, prefix, forward=False)
 
 
 def running_count(df: DataFrame, keys: list[str], order: list[str], flag: str, out: str,
@@ -81,14 +82,13 @@ def running_count(df: DataFrame, keys: list[str], order: list[str], flag: str, o
     b = "__bucket"
     data = df.withColumn(b, _bucket(F.col(order[0]), bucket_ms))
     w = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_bucket = data.groupBy(*keys, b).agg(F.count(F.when(F.col(flag), F.lit(1))).alias("__n"))
+    local = data.withColumn("__local", F.sum(F.when(F.col(flag), F.lit(1)).otherwise(F.lit(0))).over(w))
+    per_bucket = local.groupBy(*keys, b).agg(F.count(F.when(F.col(flag), F.lit(1))).alias("__n"))
     wk = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*keys, b, F.coalesce(F.sum("__n").over(wk), F.lit(0)).alias("__offset"))
-    local = F.sum(F.when(F.col(flag), F.lit(1)).otherwise(F.lit(0))).over(w)
-    return (data.withColumn("__local", local)
-                .join(offsets, [*keys, b], "left")
-                .withColumn(out, (F.col("__offset") + F.col("__local")).cast("long"))
-                .drop("__local", "__offset", b))
+    return (local.join(offsets, [*keys, b], "left")
+                 .withColumn(out, (F.col("__offset") + F.col("__local")).cast("long"))
+                 .drop("__local", "__offset", b))
 
 
 def sessionize(df: DataFrame, keys: list[str], ts_ms: str, gap_ms: int,
@@ -145,7 +145,8 @@ def asof_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str,
     ``(keys, bucket of time)``; right rows sort before left rows at equal time,
     so "at or before" holds.  The carry into a bucket is the last right row of
     the nearest earlier bucket, from a per-bucket summary ordered per key.
-    Every left row yields exactly one output row.
+    Every left row yields exactly one output row; a left row without a time
+    lands in a bucket of its own and matches nothing.
     """
     tiebreak = right_tiebreak or []
     lcols = left.columns
@@ -161,15 +162,16 @@ def asof_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str,
     both = r.unionByName(lft).withColumn("__b", _bucket(F.col("__t"), bucket_ms))
     order = ["__t", "__side", *[f"__tb{i}" for i in range(len(tiebreak))]]
     w = Window.partitionBy(*keys, "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Last right row of each bucket, then for every bucket the last right row of earlier buckets.
-    last_right = (both.where(F.col("__side") == 0).groupBy(*keys, "__b")
-                      .agg(F.max_by("__payload", F.struct(*[F.col(c) for c in order])).alias("__lastp")))
     running = both.withColumn("__match", F.last("__payload", ignorenulls=True).over(w))
-    lefts = running.where(F.col("__side") == 1)
+    # One summary row per (key, bucket): the bucket's last right row.  It is aggregated map-side
+    # from a narrow re-read of the inputs (keys and times only), so its shuffle is tiny; then each
+    # bucket's carry = the last right row of the key's earlier buckets.
+    summary = both.groupBy(*keys, "__b").agg(
+        F.max_by(F.when(F.col("__side") == 0, F.col("__payload")),
+                 F.when(F.col("__side") == 0, F.struct(*[F.col(c) for c in order]))).alias("__lastp"))
     wk = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (lefts.select(*keys, "__b").distinct()
-                  .join(last_right, [*keys, "__b"], "full")
-                  .select(*keys, "__b", F.last("__lastp", ignorenulls=True).over(wk).alias("__carry")))
+    carry = summary.select(*keys, "__b", F.last("__lastp", ignorenulls=True).over(wk).alias("__carry"))
+    lefts = running.where(F.col("__side") == 1)
     out = lefts.join(carry, [*keys, "__b"], "left")
     matched = F.coalesce(F.col("__match"), F.col("__carry"))
     return out.select(*[F.col(f"__left.{c}").alias(c) for c in lcols],

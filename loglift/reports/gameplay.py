@@ -189,13 +189,9 @@ def login_gameplay_asof(spark: SparkSession, root: str) -> DataFrame:
              .where(F.col("user_id").isNotNull() & F.col("time_str").isNotNull())
              .select("user_id", "login_ms", F.col("time_str").alias("login_time"),
                      F.col("rank_level").alias("login_level")))
-    matched_left = left.where(F.col("event_ms").isNotNull())
-    unmatched = left.where(F.col("event_ms").isNull()).select(
-        "*", F.lit(None).cast("string").alias("login_time"), F.lit(None).cast("long").alias("login_level"))
-    joined = asof_join(matched_left, right, ["user_id"], "event_ms", "login_ms", ["login_time", "login_level"],
+    joined = asof_join(left, right, ["user_id"], "event_ms", "login_ms", ["login_time", "login_level"],
                        right_tiebreak=["login_level"])
-    return joined.unionByName(unmatched).select("user_id", "event_ms", "map_id", "battle_result", "login_time",
-                                                "login_level")
+    return joined.select("user_id", "event_ms", "map_id", "battle_result", "login_time", "login_level")
 
 
 LOGIN_GAMEPLAY_ASOF_SQL = f"""
