@@ -149,12 +149,21 @@ def landing_days(raw: DataFrame) -> list[str]:
 
 
 def rerunnable_login_load(spark: SparkSession, root: str, table: str | None = None, runs: int = 2) -> DataFrame:
-    """Load every feed-day of both login feeds ``runs`` times; returns the table."""
+    """Load every feed-day of both login feeds ``runs`` times; returns the table.
+
+    Each run replaces all of its loads with one partition drop and one insert,
+    instead of one write per feed-day; every load is still replaced exactly.
+    """
     target = table or scratch_table(LOGIN_TABLE + "_loads")
+    ensure_table(spark, target, RERUNNABLE_DDL, ("load_id", "date_str"))
+    feeds = [(feed, spec, read_landed(spark, feed_path(root, feed)))
+             for feed, spec in (("scene_log", SCENE_LOGINS), ("session_log", SESSION_LOGINS))]
+    days = {feed: landing_days(raw) for feed, _, raw in feeds}
+    load_ids = [f"{feed}/{d}" for feed, _, _ in feeds for d in days[feed]]
     for _ in range(runs):
-        for feed, spec in (("scene_log", SCENE_LOGINS), ("session_log", SESSION_LOGINS)):
-            raw = read_landed(spark, feed_path(root, feed))
-            rerun_safe_load(spark, raw, feed, spec, target, landing_days(raw))
+        frames = [load_rows(raw.where(F.col("landing_day").isin(days[feed])), feed, spec) for feed, spec, raw in feeds]
+        replace_loads(frames[0].unionByName(frames[1]), target, load_ids)
+        repair_partitions(spark, target)
     cols = [*SCENE_LOGINS.column_names, "load_id"]
     return spark.table(target).select(*[f"`{c}`" for c in cols])
 
