@@ -9,7 +9,6 @@ their raw text, in a reject table instead of dropping them.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,20 +107,23 @@ def escaped_record_tables(spark: SparkSession, root: str, tables: dict[str, str]
     """
     tables = tables or _scratch_tables()
     reject_table = reject_table or scratch_table("record_line_rejects")
-    lines = read_landed(spark, feed_path(root, "record_lines"))
-    records = decoded_records(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    records = decoded_records(read_landed(spark, feed_path(root, "record_lines")))
+    target = F.when(F.col("_rejected"), F.lit("rejected"))
+    for spec in RECORD_SPECS:
+        target = target.when(F.col("name") == spec.tag_value, F.lit(spec.name))
+    # One decoding pass; the cache holds only the projected table columns, a routing label, and the
+    # raw text of rejected lines.
+    routed = Routed(records, RECORD_SPECS, keep_all=True,
+                    extra=[target.otherwise(F.lit("other")).alias("__target"),
+                           F.when(F.col("_rejected"), F.col("_raw_line")).alias("raw_text")])
     try:
-        routed = Routed(records, RECORD_SPECS, persist=False)
         for spec in RECORD_SPECS:
             write_spec_rows(routed.table(spec.name), spec, tables[spec.name], mode="replace")
-        replace_table(records.where("_rejected").select(F.col("_raw_line").alias("raw_text")), reject_table)
-        target = F.when(F.col("_rejected"), F.lit("rejected"))
-        for spec in RECORD_SPECS:
-            target = target.when(F.col("name") == spec.tag_value, F.lit(spec.name))
-        counts = records.groupBy(target.otherwise(F.lit("other")).alias("target")).agg(
+        replace_table(routed.wide.where(F.col("__target") == "rejected").select("raw_text"), reject_table)
+        counts = routed.wide.groupBy(F.col("__target").alias("target")).agg(
             F.count(F.lit(1)).alias("rows")).toPandas()
     finally:
-        records.unpersist()
+        routed.release()
     return spark.createDataFrame(counts, "target string, rows bigint")
 
 

@@ -25,11 +25,14 @@ from loglift.plans.spec import TableSpec
 class Routed:
     """The persisted wide frame and one lazily expanded frame per spec."""
 
-    def __init__(self, raw: DataFrame, specs: tuple[TableSpec, ...] | list[TableSpec], persist: bool = True):
+    def __init__(self, raw: DataFrame, specs: tuple[TableSpec, ...] | list[TableSpec], persist: bool = True,
+                 extra: list | None = None, keep_all: bool = False):
+        """``extra`` columns are carried along (e.g. a routing label); ``keep_all`` keeps rows no spec takes."""
         self.specs = list(specs)
         accept = reduce(lambda a, b: a | b, [s.keep() for s in self.specs])
         cols = [F.when(s.keep(), F.struct(*s.projection())).alias(s.name) for s in self.specs]
-        self.wide = raw.where(accept).select(*cols)
+        rows = raw if keep_all else raw.where(accept)
+        self.wide = rows.select(*cols, *(extra or []))
         self._persisted = persist
         if persist:
             self.wide = self.wide.persist(StorageLevel.MEMORY_AND_DISK)
