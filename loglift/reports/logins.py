@@ -9,7 +9,7 @@ same logic runs over an already loaded login table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglift.jobs.loads import feed_path
@@ -196,3 +196,26 @@ SELECT user_id, rank_level, make_timestamp(ms * 1000) AS valid_from,
        make_timestamp(next_ms * 1000) AS valid_to, next_ms IS NULL AS is_current
 FROM n
 """
+
+
+def return_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Per game: how many days players wait between consecutive login days, as a histogram.
+
+    Login days are made distinct per player first, so the per-player ordering
+    holds at most one row per calendar day however often a test account logs in.
+    """
+    days = (login_rows(spark, root).where(F.col("user_id").isNotNull() & F.col("date_str").isNotNull())
+            .select("game_id", "user_id", _day_number("date_str").alias("day")).distinct())
+    w = Window.partitionBy("game_id", "user_id").orderBy("day")
+    gaps = days.select("game_id", (F.col("day") - F.lag("day").over(w)).alias("gap_days")).where(
+        F.col("gap_days").isNotNull())
+    return gaps.groupBy("game_id", F.col("gap_days").cast("int").alias("gap_days")).agg(
+        F.count(F.lit(1)).alias("returns"))
+
+
+RETURN_INTERVALS_SQL = _LOGINS + """
+, d AS (SELECT DISTINCT game_id, user_id, CAST(date_str AS DATE) AS day FROM logins
+        WHERE user_id IS NOT NULL AND date_str IS NOT NULL),
+g AS (SELECT game_id, day - lag(day) OVER (PARTITION BY game_id, user_id ORDER BY day) AS gap FROM d)
+SELECT game_id, CAST(gap AS INTEGER) AS gap_days, count(*) AS returns FROM g WHERE gap IS NOT NULL GROUP BY ALL
+"""

@@ -211,3 +211,26 @@ w AS (SELECT playerID, levelNum, min(triggerTime) AS first_win FROM a WHERE winL
 SELECT w.playerID, w.levelNum, w.first_win, count(*) FILTER (WHERE a.triggerTime < w.first_win) AS attempts_before
 FROM w JOIN a ON a.playerID = w.playerID AND a.levelNum = w.levelNum GROUP BY ALL
 """
+
+
+def level_drop_off(spark: SparkSession, root: str) -> DataFrame:
+    """Per level: players whose most recent recorded attempt is at that level, and their share.
+
+    A player's last attempt is the one with the latest trigger time (ties: the
+    higher level), found with one grouped ``max`` per player; levels are few, so
+    the share's total is a window over the per-level rows only.
+    """
+    rows = _rows(spark, root, LEVEL_PROGRESS).where(
+        F.col("playerID").isNotNull() & F.col("levelNum").isNotNull() & F.col("triggerTime").isNotNull())
+    last = rows.groupBy("playerID").agg(F.max(F.struct("triggerTime", "levelNum")).alias("last"))
+    per_level = last.groupBy(F.col("last.levelNum").alias("levelNum")).agg(F.count(F.lit(1)).alias("players_stopped"))
+    total = F.sum("players_stopped").over(Window.partitionBy())
+    return per_level.select("levelNum", "players_stopped", (F.col("players_stopped") / total).alias("share"))
+
+
+LEVEL_DROP_OFF_SQL = _L + """
+, k AS (SELECT playerID, max((triggerTime, levelNum)) AS last FROM l
+        WHERE playerID IS NOT NULL AND levelNum IS NOT NULL AND triggerTime IS NOT NULL GROUP BY playerID),
+p AS (SELECT last[2] AS levelNum, count(*) AS players_stopped FROM k GROUP BY 1)
+SELECT levelNum, players_stopped, players_stopped / sum(players_stopped) OVER () AS share FROM p
+"""

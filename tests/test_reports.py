@@ -46,6 +46,8 @@ SQL_CASES = [
     (account_reports.shared_ip_accounts, account_reports.SHARED_IP_ACCOUNTS_SQL),
     (account_reports.concurrent_online_peak, account_reports.CONCURRENT_ONLINE_PEAK_SQL),
     (topic_reports.heavy_hitter_keys, topic_reports.HEAVY_HITTER_KEYS_SQL),
+    (match3.level_drop_off, match3.LEVEL_DROP_OFF_SQL),
+    (login_reports.return_intervals, login_reports.RETURN_INTERVALS_SQL),
 ]
 
 
