@@ -16,6 +16,7 @@ from loglift.jobs.loads import feed_path
 from loglift.jobs.logins import SCENE_LOGINS_SQL, SESSION_LOGINS_SQL, USER_LOGIN_TABLE_SQL, login_rows, \
     scene_login_rows, session_login_rows
 from loglift.operators.ordered import longest_streak, value_runs
+from loglift.operators.quantiles import exact_lower_quantile
 from loglift.sources.files import read_landed
 
 _LOGINS = f"WITH logins AS ({USER_LOGIN_TABLE_SQL})"
@@ -125,10 +126,12 @@ def session_durations(spark: SparkSession, root: str) -> DataFrame:
 def login_duration_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per day: sessions, mean, min, max and lower median of session length (ms)."""
     d = F.col("login_duration")
-    return session_durations(spark, root).groupBy("date_str").agg(
-        F.count(F.lit(1)).alias("sessions"), F.avg(d).alias("avg_ms"), F.min(d).alias("min_ms"),
-        F.max(d).alias("max_ms"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY login_duration)").cast("long").alias("median_ms"))
+    rows = session_durations(spark, root)
+    stats = rows.groupBy("date_str").agg(
+        F.count(F.lit(1)).alias("sessions"), F.avg(d).alias("avg_ms"), F.min(d).alias("min_ms"), F.max(d).alias("max_ms"))
+    median = exact_lower_quantile(rows, ["date_str"], "login_duration", 0.5, "median_ms")
+    return stats.join(median, "date_str").select("date_str", "sessions", "avg_ms", "min_ms", "max_ms",
+                                                 F.col("median_ms").cast("long"))
 
 
 LOGIN_DURATION_STATS_SQL = f"""

@@ -6,12 +6,14 @@ bucket boundaries and one key far more frequent than the others.
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from loglift.operators.ordered import asof_join, longest_streak, running_count, sessionize, value_runs
+from loglift.operators.quantiles import exact_lower_quantile
 from loglift.operators.topk import top_k
 
 HOUR = 3_600_000
@@ -113,3 +115,15 @@ def test_salted_top_k_is_exact(spark):
         ranked = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[2], r[1]))[:10]
         want += [(g, i + 1, u, t) for i, (_, u, t) in enumerate(ranked)]
     assert got == sorted(want)
+
+
+def test_exact_lower_quantile_matches_sorting(spark):
+    rnd = random.Random(9)
+    rows = [(g, rnd.choice([rnd.randint(-50, 50), rnd.randint(0, 10**6), 7])) for g in ("a", "b", "c") for _ in range(
+        {"a": 5000, "b": 3, "c": 1}[g])]
+    df = spark.createDataFrame(rows, "g string, v bigint")
+    for q in (0.5, 0.9, 0.01):
+        got = {r.g: r.m for r in exact_lower_quantile(df, ["g"], "v", q, "m", accuracy=200).collect()}
+        for g in ("a", "b", "c"):
+            vals = sorted(v for k, v in rows if k == g)
+            assert got[g] == vals[math.ceil(q * len(vals)) - 1], (g, q)
