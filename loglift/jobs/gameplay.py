@@ -13,7 +13,7 @@ from loglift.plans.specs import BATTLE_PLAYS, GAMEPLAY_SPECS, PLAYER_DEATHS
 from loglift.plans.workspace import scratch_table
 from loglift.sources.files import read_landed
 
-# Reference SQL of the game-play detail rows (DuckDB dialect).
+# Equivalent SQL of the game-play detail rows (DuckDB dialect).
 BATTLE_PLAYS_SQL = """
 SELECT trackingId AS game_id, eventPayload.login.uid AS user_id,
        eventPayload."check".mapId AS map_id, eventPayload."check".checkId AS check_id,
@@ -25,7 +25,7 @@ FROM gameplay_log
 WHERE eventName = 'attribute'
 """
 
-# Reference SQL of the death detail rows (DuckDB dialect).
+# Equivalent SQL of the death detail rows (DuckDB dialect).
 PLAYER_DEATHS_SQL = """
 SELECT trackingId AS game_id, eventPayload.login.uid AS user_id,
        eventPayload."attribute".core AS core_points, eventPayload."attribute".attack AS attack_points,
@@ -37,7 +37,7 @@ FROM gameplay_log
 WHERE eventName = 'attribute'
 """
 
-# Reference SQL of the rows written per gameplay table.
+# Equivalent SQL of the rows written per gameplay table.
 GAMEPLAY_TABLES_SQL = """
 SELECT t.target, (SELECT count(*) FROM gameplay_log WHERE eventName = 'attribute') AS rows
 FROM (VALUES ('battle_plays'), ('player_deaths')) AS t(target)

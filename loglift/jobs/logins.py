@@ -27,7 +27,7 @@ from loglift.sources.files import read_landed
 
 LOGIN_TABLE = "dwd_user_login"
 
-# Reference SQL of the scene login rows (DuckDB dialect), over the landed scene_log table.
+# Equivalent SQL of the scene login rows (DuckDB dialect), over the landed scene_log table.
 SCENE_LOGINS_SQL = """
 SELECT tracking_id AS game_id,
        event_payload.userInfo.id AS user_id,
@@ -40,7 +40,7 @@ FROM scene_log
 WHERE event_name = 'MAIN_SCENE'
 """
 
-# Reference SQL of the session login rows (DuckDB dialect), over the landed session_log table.
+# Equivalent SQL of the session login rows (DuckDB dialect), over the landed session_log table.
 SESSION_LOGINS_SQL = """
 SELECT trackingId AS game_id,
        eventPayload.simple.uid AS user_id,
@@ -57,7 +57,7 @@ FROM session_log
 WHERE eventName = 'userinfo'
 """
 
-# Reference SQL of the combined login table.
+# Equivalent SQL of the combined login table.
 USER_LOGIN_TABLE_SQL = f"({SCENE_LOGINS_SQL}) UNION ALL ({SESSION_LOGINS_SQL})"
 
 
@@ -168,7 +168,7 @@ def rerunnable_login_load(spark: SparkSession, root: str, table: str | None = No
     return spark.table(target).select(*[f"`{c}`" for c in cols])
 
 
-# Reference SQL of the rerunnable load's final table: one copy of every load.
+# Equivalent SQL of the rerunnable load's final table: one copy of every load.
 RERUNNABLE_LOGIN_LOAD_SQL = f"""
 SELECT * EXCLUDE (landing_day), 'scene_log/' || landing_day AS load_id FROM ({SCENE_LOGINS_SQL.replace(
     "SELECT tracking_id", "SELECT landing_day, tracking_id")})

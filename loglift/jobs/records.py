@@ -37,13 +37,13 @@ def _record_sql(spec: TableSpec, time_field: str) -> str:
     return f"SELECT {', '.join(cols)} FROM record_feed WHERE name = '{spec.tag_value}'"
 
 
-# Reference SQL of each detail table's rows (DuckDB dialect), built from the specs' column lists.
+# Equivalent SQL of each detail table's rows (DuckDB dialect), built from the specs' column lists.
 LEVEL_PROGRESS_SQL = _record_sql(LEVEL_PROGRESS, "triggerTime")
 CUSTOM_EVENTS_SQL = _record_sql(CUSTOM_EVENTS, "createTime")
 DEVICE_LOGINS_SQL = _record_sql(DEVICE_LOGINS, "createTime")
 ITEM_PURCHASES_SQL = _record_sql(ITEM_PURCHASES, "statTime")
 
-# Reference SQL of the rows written per record table.
+# Equivalent SQL of the rows written per record table.
 RECORD_FEED_TABLES_SQL = """
 SELECT CASE name WHEN 'BurPointRecord' THEN 'level_progress' WHEN 'CustomReport' THEN 'custom_events'
                  WHEN 'LoginRecord' THEN 'device_logins' WHEN 'ComsumeReport' THEN 'item_purchases' END AS target,
@@ -127,7 +127,7 @@ def escaped_record_tables(spark: SparkSession, root: str, tables: dict[str, str]
     return spark.createDataFrame(counts, "target string, rows bigint")
 
 
-# Reference SQL of the lines per target of the escaped-line routing (DuckDB dialect).
+# Equivalent SQL of the lines per target of the escaped-line routing (DuckDB dialect).
 ESCAPED_RECORD_TABLES_SQL = r"""
 WITH t AS (SELECT regexp_replace(line, '^\s+|\s+$', '', 'g') AS tr FROM record_lines),
 d AS (SELECT CASE WHEN starts_with(tr, '"')

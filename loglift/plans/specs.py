@@ -1,7 +1,7 @@
 """The table specs of the loading jobs.
 
 Column names, order and spellings (``auciliary``, ``iP``, ``ComsumeReport``) are
-the contract of the target tables and are kept as the sources use them.  Times
+part of the target tables' definitions and are kept as the sources use them.  Times
 are written as UTC text.
 """
 

@@ -3,7 +3,7 @@
 Declaring the schema avoids the extra full pass that JSON inference costs, keeps
 a field that is absent from a whole day as NULL instead of failing analysis, and
 lets a feed's shape be checked.  Keys match case-sensitively, so odd spellings
-of the sources (``auciliary``, ``iP``) are part of the contract.  The day-folder
+of the sources (``auciliary``, ``iP``) are part of the feeds' definition.  The day-folder
 logs carry ``landing_day`` (the folder a line was read from) and the permissive
 reader's ``_corrupt_record`` column.
 """

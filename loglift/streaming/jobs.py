@@ -326,7 +326,7 @@ def topic_json_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# --- reference SQL (DuckDB dialect) over the landed topic_messages table ---------------------------------------
+# --- equivalent SQL (DuckDB dialect) over the landed topic_messages table ---------------------------------------
 
 _BODIES = """
 WITH m AS (SELECT *, try(decode(value)) AS body FROM topic_messages),

@@ -259,7 +259,7 @@ LOAD_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", LOAD_CASES, ids=[j.__name__ for j, _ in LOAD_CASES])
-def test_load_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_load_matches_equivalent_sql(spark, sf_dir, duck, job, sql):
     oracle.assert_same_rows(job(spark, sf_dir), duck, sql)
 
 

@@ -1,4 +1,4 @@
-"""Analytics reports: reference SQL where a result can be stated exactly, brute force or bounds elsewhere."""
+"""Analytics reports: equivalent SQL where a result can be stated exactly, brute force or bounds elsewhere."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("report,sql", SQL_CASES, ids=[r.__name__ for r, _ in SQL_CASES])
-def test_report_matches_reference_sql(spark, sf_dir, duck, report, sql):
+def test_report_matches_equivalent_sql(spark, sf_dir, duck, report, sql):
     oracle.assert_same_rows(report(spark, sf_dir), duck, sql)
 
 

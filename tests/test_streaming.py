@@ -117,3 +117,17 @@ def test_tail_and_preview_cover_every_message(spark, sf_dir, duck):
     assert jobs.topic_tail(spark, sf_dir).count() == total
     preview = jobs.topic_json_preview(spark, sf_dir).collect()
     assert 0 < len(preview) <= 10 and all(r.schema.startswith("STRUCT<") for r in preview)
+
+
+def test_generic_sinks_round_trip(spark, sf_dir, duck):
+    from loglift.streaming import sinks
+    from loglift.streaming.topics import decode_message
+
+    base = tempfile.mkdtemp(prefix="sinks-", dir="/tmp")
+    stream = read_landed_topic(spark, sf_dir, file_glob="topic_messages.parquet")
+    jobs.run_to_end(sinks.stream_to_files(decode_message(stream), base + "/files", base + "/ck1", every=None))
+    seen = []
+    jobs.run_to_end(sinks.each_batch(stream, lambda b, i: seen.append((i, b.count())), base + "/ck2", every=None))
+    total = duck.execute("SELECT count(*) FROM topic_messages").fetchone()[0]
+    assert spark.read.parquet(base + "/files").count() == total
+    assert sum(n for _, n in seen) == total
