@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loglift.jobs.loads import feed_path
 from loglift.jobs.logins import SCENE_LOGINS_SQL, SESSION_LOGINS_SQL, USER_LOGIN_TABLE_SQL, login_rows, \
     scene_login_rows, session_login_rows
+from loglift.operators.joins import join_null_safe
 from loglift.operators.ordered import longest_streak, value_runs
 from loglift.operators.quantiles import exact_lower_quantile
 from loglift.sources.files import read_landed
@@ -86,13 +87,13 @@ def retention_cohorts_of(logins: DataFrame, offsets=(1, 7)) -> DataFrame:
     days = valid.select("game_id", "user_id", "date_str").distinct()
     firsts = days.groupBy("game_id", "user_id").agg(F.min("date_str").alias("cohort_date"))
     offset = F.date_diff(F.to_date("date_str"), F.to_date("cohort_date")).cast("int")
-    retained = (days.join(firsts, ["game_id", "user_id"])
+    retained = (join_null_safe(days, firsts, ["game_id", "user_id"])
                     .where(offset.isin(list(offsets)))
                     .groupBy("game_id", "cohort_date", offset.alias("day_offset"))
                     .agg(F.count(F.lit(1)).alias("retained_users")))
     cohorts = (firsts.groupBy("game_id", "cohort_date").agg(F.count(F.lit(1)).alias("cohort_users"))
                      .withColumn("day_offset", F.explode(F.array(*[F.lit(o) for o in offsets]))))
-    return (cohorts.join(retained, ["game_id", "cohort_date", "day_offset"], "left")
+    return (join_null_safe(cohorts, retained, ["game_id", "cohort_date", "day_offset"], "left")
                    .select("game_id", "cohort_date", "day_offset", "cohort_users",
                            F.coalesce("retained_users", F.lit(0)).cast("long").alias("retained_users"))
                    .withColumn("retention", F.col("retained_users") / F.col("cohort_users")))
@@ -110,11 +111,12 @@ c AS (SELECT game_id, cohort_date, count(*) AS cohort_users FROM f GROUP BY ALL)
 o AS (SELECT * FROM (VALUES (1), (7)) t(day_offset)),
 r AS (SELECT f.game_id, f.cohort_date, CAST(CAST(d.date_str AS DATE) - CAST(f.cohort_date AS DATE) AS INTEGER) AS day_offset,
              count(*) AS n
-      FROM f JOIN d ON f.game_id = d.game_id AND f.user_id = d.user_id GROUP BY ALL)
+      FROM f JOIN d ON f.game_id IS NOT DISTINCT FROM d.game_id AND f.user_id = d.user_id GROUP BY ALL)
 SELECT c.game_id, c.cohort_date, o.day_offset, c.cohort_users, coalesce(r.n, 0) AS retained_users,
        coalesce(r.n, 0) / c.cohort_users AS retention
 FROM c CROSS JOIN o
-LEFT JOIN r ON r.game_id = c.game_id AND r.cohort_date = c.cohort_date AND r.day_offset = o.day_offset
+LEFT JOIN r ON r.game_id IS NOT DISTINCT FROM c.game_id AND r.cohort_date = c.cohort_date
+            AND r.day_offset = o.day_offset
 """
 
 

@@ -48,8 +48,10 @@ def merge_player_logins(login_batch: DataFrame, profile_table: str, facts_table:
             F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
             F.max("name_pick").alias("name_pick"), F.max("rank_pick").alias("rank_pick"))
         counts = (spark.table(facts_table).where(F.col(BUCKET).isin(touched))
-                  .groupBy(*PLAYER).agg(F.count(F.lit(1)).alias("logins")))
-        return (state.join(counts, PLAYER, "left")
+                  .groupBy(*[F.col(k).alias(f"__{k}") for k in PLAYER]).agg(F.count(F.lit(1)).alias("logins")))
+        # Keys may be NULL (a feed without a game id), so they are matched NULL-safely.
+        match = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in PLAYER]
+        return (state.join(counts, match, "left")
                 .select(*PLAYER, "first_seen", "last_seen", "name_pick", "rank_pick",
                         F.coalesce("logins", F.lit(0)).cast("long").alias("logins"), BUCKET))
 
