@@ -122,6 +122,9 @@ def replace_loads(df: DataFrame, table: str, load_ids: list[str], load_column: s
     listed once and the matching ones dropped together.
     """
     spark = df.sparkSession
+    if len(load_ids) == 1:
+        overwrite_load(df, table, load_column, load_ids[0])
+        return
     wanted = set(load_ids)
     found = [p for p in list_partitions(spark, table) if p.get(load_column) in wanted]
     for i in range(0, len(found), chunk):
@@ -136,3 +139,18 @@ def list_partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
     """Every partition of ``table`` as a column -> value mapping (catalog metadata only)."""
     return [dict((k, unquote(v)) for k, v in (part.split("=", 1) for part in row[0].split("/")))
             for row in spark.sql(f"SHOW PARTITIONS {_quote(table)}").collect()]
+
+
+def overwrite_load(df: DataFrame, table: str, load_column: str, load_id: str) -> None:
+    """Replace one load in a single committed write: a static ``load_column`` partition value with the
+    remaining partition columns dynamic, so all of that load's old partitions go, stale dates included."""
+    spark = df.sparkSession
+    cols = [c for c in table_columns(spark, table) if c != load_column]
+    view = f"__load_rows_{abs(hash((table, load_id))) % 10**9}"
+    df.select(*[F.col(f"`{c}`") for c in cols]).createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION ({_quote(load_column)} = '{_escape(load_id)}', "
+                  + ", ".join(_quote(c) for c in partition_columns(spark, table) if c != load_column)
+                  + f") SELECT {', '.join(_quote(c) for c in cols)} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
