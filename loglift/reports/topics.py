@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglift.jobs.loads import feed_path
+from loglift.plans.workspace import cut_lineage
 from loglift.sources.files import read_landed
 from loglift.streaming.topics import json_body, message_text
 
@@ -52,18 +54,22 @@ def json_kind(schema_text: Column) -> Column:
              .otherwise(F.lit("number")))
 
 
-def leaf_fields(messages: DataFrame, max_depth: int = 64) -> DataFrame:
+def leaf_fields(messages: DataFrame, max_depth: int = 64) -> tuple[DataFrame, list[DataFrame]]:
     """One row per message and JSON leaf: (topic, partition, offset, timestamp, field_path, json_type).
 
-    Objects are opened one level per round with ``variant_explode``; a round
-    ends the loop when no object is left, so the rounds follow the deepest
-    nesting in the data.
+    Objects are opened one level per pass with ``variant_explode``.  Each
+    level's nested objects are persisted, so every message is parsed once and
+    each pass reads only the objects found one level up; the loop ends when a
+    level holds no object.  Returns the leaves and the persisted levels, which
+    the caller releases once the leaves are consumed.
     """
     spark = messages.sparkSession
     ids = ["topic", "partition", "offset", "timestamp"]
     level = (messages.select(*ids, F.try_parse_json(json_body("value")).alias("v"))
                      .where(F.schema_of_variant("v").startswith("OBJECT"))
-                     .withColumn("prefix", F.lit(None).cast("string")))
+                     .withColumn("prefix", F.lit(None).cast("string"))
+                     .persist(StorageLevel.MEMORY_AND_DISK))
+    cached = [level]
     leaves = None
     for _ in range(max_depth):
         opened = level.lateralJoin(spark.tvf.variant_explode(F.col("v").outer()))
@@ -75,16 +81,27 @@ def leaf_fields(messages: DataFrame, max_depth: int = 64) -> DataFrame:
             *ids, F.col("path").alias("field_path"), json_kind(F.col("kind")).alias("json_type"))
         leaves = found if leaves is None else leaves.unionByName(found)
         level = (opened.where(F.col("kind").startswith("OBJECT"))
-                       .select(*ids, F.col("value").alias("v"), F.col("path").alias("prefix")))
+                       .select(*ids, F.col("value").alias("v"), F.col("path").alias("prefix"))
+                       .persist(StorageLevel.MEMORY_AND_DISK))
+        cached.append(level)
         if level.limit(1).count() == 0:
             break
-    return leaves
+    return leaves, cached
 
 
 def topic_schema_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Per topic, every JSON leaf path and type seen, in how many messages, and first seen when."""
-    leaves = leaf_fields(topic_messages(spark, root))
-    per_message = leaves.groupBy("topic", "partition", "offset", "field_path", "json_type").agg(
-        F.min("timestamp").alias("ts"), F.count(F.lit(1)).alias("n"))
-    return per_message.groupBy("topic", "field_path", "json_type").agg(
-        F.count(F.lit(1)).alias("messages"), F.min("ts").alias("first_seen"))
+    """Per topic, every JSON leaf path and type seen, in how many messages, and first seen when.
+
+    The result (one row per topic, path and type) is written to the
+    checkpoint folder before the per-level caches are released.
+    """
+    leaves, cached = leaf_fields(topic_messages(spark, root))
+    try:
+        per_message = leaves.groupBy("topic", "partition", "offset", "field_path", "json_type").agg(
+            F.min("timestamp").alias("ts"))
+        profile = per_message.groupBy("topic", "field_path", "json_type").agg(
+            F.count(F.lit(1)).alias("messages"), F.min("ts").alias("first_seen"))
+        return cut_lineage(profile)
+    finally:
+        for df in cached:
+            df.unpersist()
