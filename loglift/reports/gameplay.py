@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglift.functions.timefmt import epoch_date
 from loglift.jobs.gameplay import BATTLE_PLAYS_SQL, PLAYER_DEATHS_SQL
 from loglift.jobs.loads import feed_path
 from loglift.jobs.logins import SESSION_LOGINS_SQL
@@ -244,3 +245,44 @@ def stratified_event_sample(spark: SparkSession, root: str, fraction: float = 0.
     return (rows.where(F.rand(seed) < fraction)
                 .select("landing_day", "eventName", "eventCreatedAt",
                         F.col("eventPayload.login.uid").alias("uid")))
+
+
+def session_battle_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Per map and day: battles, how many follow a reported session start, and the delay from it.
+
+    Each game-play row is matched to the player's latest session start at or
+    before it (the bucketed as-of join); delays are in whole seconds.
+    """
+    raw = gameplay_feed(spark, root)
+    left = (raw.where(BATTLE_PLAYS.keep())
+               .select(F.col("eventPayload.login.uid").alias("user_id"), F.col("eventCreatedAt").alias("event_ms"),
+                       F.col("eventPayload.check.mapId").alias("map_id"),
+                       epoch_date("eventCreatedAt", "ms").alias("date_str"))
+               .where(F.col("user_id").isNotNull() & F.col("date_str").isNotNull()))
+    sessions = read_landed(spark, feed_path(root, "session_log"))
+    right = (sessions.where(SESSION_LOGINS.keep())
+             .select(F.col("eventPayload.simple.uid").alias("user_id"),
+                     F.try_multiply(F.col("eventPayload.simple.loginTime"), F.lit(1000).cast("long")).alias("login_ms"),
+                     F.col("eventPayload.simple.level").alias("level"))
+             .where(F.col("user_id").isNotNull() & F.col("login_ms").between(-62135596800000, 253402300799000)))
+    joined = asof_join(left, right, ["user_id"], "event_ms", "login_ms", ["login_ms"], right_tiebreak=["level"])
+    delay = F.floor((F.col("event_ms") - F.col("login_ms")) / 1000).cast("long")
+    return joined.groupBy("map_id", "date_str").agg(
+        F.count(F.lit(1)).alias("battles"), F.count("login_ms").alias("after_session"),
+        F.avg(delay).alias("avg_delay_s"), F.max(delay).alias("max_delay_s"))
+
+
+SESSION_BATTLE_DELAY_SQL = """
+WITH l AS (SELECT eventPayload.login.uid AS user_id, eventCreatedAt AS event_ms, eventPayload."check".mapId AS map_id,
+                  strftime(make_timestamp((eventCreatedAt // 1000) * 1000000), '%Y-%m-%d') AS date_str
+           FROM gameplay_log WHERE eventName = 'attribute' AND eventPayload.login.uid IS NOT NULL
+             AND eventCreatedAt IS NOT NULL),
+r AS (SELECT eventPayload.simple.uid AS user_id, eventPayload.simple.loginTime * 1000 AS login_ms
+      FROM session_log WHERE eventName = 'userinfo' AND eventPayload.simple.uid IS NOT NULL
+        AND eventPayload.simple.loginTime BETWEEN -62135596800 AND 253402300799),
+m AS (SELECT l.*, (SELECT max(r.login_ms) FROM r WHERE r.user_id = l.user_id AND r.login_ms <= l.event_ms) AS login_ms
+      FROM l)
+SELECT map_id, date_str, count(*) AS battles, count(login_ms) AS after_session,
+       avg(floor((event_ms - login_ms) / 1000)) AS avg_delay_s, CAST(max(floor((event_ms - login_ms) / 1000)) AS BIGINT) AS max_delay_s
+FROM m GROUP BY ALL
+"""

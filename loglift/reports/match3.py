@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglift.functions.timefmt import epoch_time
 from loglift.jobs.loads import feed_path
 from loglift.jobs.records import CUSTOM_EVENTS_SQL, DEVICE_LOGINS_SQL, ITEM_PURCHASES_SQL, LEVEL_PROGRESS_SQL
 from loglift.operators.topk import top_k
@@ -234,3 +235,31 @@ LEVEL_DROP_OFF_SQL = _L + """
 p AS (SELECT last[2] AS levelNum, count(*) AS players_stopped FROM k GROUP BY 1)
 SELECT levelNum, players_stopped, players_stopped / sum(players_stopped) OVER () AS share FROM p
 """
+
+
+def device_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Per device: when and with which account it was first seen, and how many accounts used it.
+
+    Login and custom-report records both carry the device; the first sighting
+    is the smallest creation time (ties: smallest account id), one grouped
+    ``min`` per device.
+    """
+    raw = read_landed(spark, feed_path(root, "record_feed"))
+    cols = [F.col("value.deviceID").alias("deviceID"), F.col("value.accountID").alias("accountID"),
+            F.col("value.createTime").alias("t")]
+    rows = (raw.where(DEVICE_LOGINS.keep()).select(*cols)
+            .unionByName(raw.where(CUSTOM_EVENTS.keep()).select(*cols))
+            .where(F.col("deviceID").isNotNull() & F.col("accountID").isNotNull() & F.col("t").isNotNull()))
+    first = rows.groupBy("deviceID").agg(F.min(F.struct("t", "accountID")).alias("f"),
+                                         F.count_distinct("accountID").alias("accounts"))
+    return first.select("deviceID", epoch_time(F.col("f.t"), "s").alias("first_seen"),
+                        F.col("f.accountID").alias("first_account"), "accounts")
+
+
+DEVICE_FIRST_SEEN_SQL = """
+WITH r AS (SELECT value.deviceID AS d, value.accountID AS a, value.createTime AS t FROM record_feed
+           WHERE name IN ('LoginRecord', 'CustomReport'))
+SELECT d AS deviceID, strftime(make_timestamp(min((t, a))[1] * 1000000), '%Y-%m-%d %H:%M:%S') AS first_seen,
+       min((t, a))[2] AS first_account, count(DISTINCT a) AS accounts
+FROM r WHERE d IS NOT NULL AND a IS NOT NULL AND t IS NOT NULL GROUP BY d
+"""

@@ -48,6 +48,8 @@ SQL_CASES = [
     (topic_reports.heavy_hitter_keys, topic_reports.HEAVY_HITTER_KEYS_SQL),
     (match3.level_drop_off, match3.LEVEL_DROP_OFF_SQL),
     (login_reports.return_intervals, login_reports.RETURN_INTERVALS_SQL),
+    (match3.device_first_seen, match3.DEVICE_FIRST_SEEN_SQL),
+    (gameplay_reports.session_battle_delay, gameplay_reports.SESSION_BATTLE_DELAY_SQL),
 ]
 
 
