@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from loglift.functions import (
     decode_record_text,
@@ -165,3 +166,17 @@ def test_millis_instant(spark):
 
     got = _one(spark, millis_timestamp("x"), 1704067199999, "bigint")
     assert got == dt.datetime(2023, 12, 31, 23, 59, 59, 999000)
+
+
+def test_scalar_cases_with_ansi_off(spark):
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        for text, expected in LENIENT_CASES:
+            assert _one(spark, lenient_long("x"), text, "string") == expected, text
+        for stamp, _, _, tolerant, full in PACKED_CASES:
+            assert _one(spark, packed_time("x", on_short="empty"), stamp, "bigint") == tolerant
+            assert _one(spark, is_full_stamp("x"), stamp, "bigint") == full
+        assert _one(spark, epoch_time("x", "ms"), 1709260200000 * 1000, "bigint") is None
+        assert _one(spark, elapsed_ms(F.lit(9223372036854775807), "x"), -1, "bigint") is None
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
