@@ -144,9 +144,11 @@ def level_progress_upsert(spark: SparkSession, root: str, dates_per_merge: int =
     """Merge level attempts by trigger date into the keyed level table; returns it read back."""
     table = scratch_table("level_attempts_by_id")
     rows = apply_spec(read_landed(spark, feed_path(root, "record_feed")), LEVEL_PROGRESS)
-    dates = sorted(r[0] for r in rows.select("triggerDate").distinct().collect() if r[0] is not None)
+    seen = [r[0] for r in rows.select("triggerDate").distinct().collect()]
+    dates = sorted(d for d in seen if d is not None)
     batches = [rows.where(F.col("triggerDate").isin(b)) for b in _day_batches(dates, dates_per_merge)]
-    batches.append(rows.where(F.col("triggerDate").isNull()))
+    if None in seen:
+        batches.append(rows.where(F.col("triggerDate").isNull()))
     for batch in [*reversed(batches), batches[0]]:
         merge_level_attempts(batch, table)
     return spark.table(table).select(*[F.col(f"r.{c}").alias(c) for c in LEVEL_KEY_COLUMNS])
@@ -212,9 +214,11 @@ def account_profile_upsert(spark: SparkSession, root: str, dates_per_merge: int
     """Merge account session records, by record date batches, into the account profile table."""
     profile, facts = scratch_table("account_profile"), scratch_table("account_session_ids")
     rows = account_session_batch(account_records(spark, root))
-    dates = sorted(r[0] for r in rows.select("date").distinct().collect() if r[0] is not None)
+    seen = [r[0] for r in rows.select("date").distinct().collect()]
+    dates = sorted(d for d in seen if d is not None)
     batches = [rows.where(F.col("date").isin(b)) for b in _day_batches(dates, dates_per_merge)]
-    batches.append(rows.where(F.col("date").isNull()))
+    if None in seen:
+        batches.append(rows.where(F.col("date").isNull()))
     for batch in [*reversed(batches), batches[0]]:
         merge_account_sessions(batch, profile, facts)
     return spark.table(profile).select(

@@ -44,8 +44,8 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _replay(spark: SparkSession, root: str) -> DataFrame:
-    return read_landed_topic(spark, root, file_glob=TOPIC_FILE)
+def _replay(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:
+    return read_landed_topic(spark, root, file_glob=TOPIC_FILE, topics=topics)
 
 
 def _run_twice(start) -> None:
@@ -79,10 +79,10 @@ def tail_to_files(stream: DataFrame, path: str, checkpoint: str, trigger: dict |
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def topic_tail(spark: SparkSession, root: str) -> DataFrame:
-    """Every message's key and body as text, from the start of the topic."""
+def topic_tail(spark: SparkSession, root: str, topics: tuple[str, ...] = (SCENE_TOPIC, RECORD_TOPIC)) -> DataFrame:
+    """Every message's key and body as text, from the start of the subscribed topics."""
     out, ck = scratch_path(spark, "topic_tail"), scratch_path(spark, "topic_tail_ck")
-    run_to_end(tail_to_files(_replay(spark, root), out, ck))
+    run_to_end(tail_to_files(_replay(spark, root, list(topics)), out, ck))
     return spark.read.parquet(out).select("key", "value")
 
 

@@ -36,14 +36,19 @@ def read_topic(spark: SparkSession, servers: str, topics: list[str] | str, start
 
 
 def read_landed_topic(spark: SparkSession, folder: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """Stream files holding broker messages (key, value, topic, partition, offset, timestamp, ...)."""
+                      max_files_per_trigger: int | None = None, fmt: str = "parquet",
+                      topics: list[str] | None = None) -> DataFrame:
+    """Stream files holding broker messages (key, value, topic, partition, offset, timestamp, ...).
+
+    ``topics`` keeps only messages of those topics, as subscribing to a topic list would.
+    """
     reader = spark.readStream.schema(TOPIC_MESSAGE_DDL).format(fmt)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    stream = reader.load(folder)
+    return stream if topics is None else stream.where(F.col("topic").isin(list(topics)))
 
 
 def message_text(c="value") -> Column:
