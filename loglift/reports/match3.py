@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from loglift.functions.timefmt import epoch_time
 from loglift.jobs.loads import feed_path
 from loglift.jobs.records import CUSTOM_EVENTS_SQL, DEVICE_LOGINS_SQL, ITEM_PURCHASES_SQL, LEVEL_PROGRESS_SQL
+from loglift.operators.ordered import next_in_order
+from loglift.operators.quantiles import exact_lower_quantile
 from loglift.operators.topk import top_k
 from loglift.plans.spec import apply_spec
 from loglift.plans.specs import CUSTOM_EVENTS, DEVICE_LOGINS, ITEM_PURCHASES, LEVEL_PROGRESS
@@ -263,3 +265,40 @@ SELECT d AS deviceID, strftime(make_timestamp(min((t, a))[1] * 1000000), '%Y-%m-
        min((t, a))[2] AS first_account, count(DISTINCT a) AS accounts
 FROM r WHERE d IS NOT NULL AND a IS NOT NULL AND t IS NOT NULL GROUP BY d
 """
+
+
+def level_retry_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per level: failed attempts, how many were retried, and the wait before the retry.
+
+    The next attempt of the same player at the same level is found with the
+    bucketed next-row operator (a very frequent player's attempts are ordered
+    per hour, not in one task); the median wait is exact.
+    """
+    rows = (read_landed(spark, feed_path(root, "record_feed")).where(LEVEL_PROGRESS.keep())
+            .select(F.col("value.playerID").alias("playerID"), F.col("value.levelNum").alias("levelNum"),
+                    F.col("value.eventID").alias("eventID"), F.col("value.failLevel").alias("failLevel"),
+                    (F.col("value.triggerTime") * 1000).alias("t"))
+            .where(F.col("playerID").isNotNull() & F.col("levelNum").isNotNull()
+                   & F.col("t").between(-62135596800000, 253402300799000)))
+    with_next = next_in_order(rows, ["playerID", "levelNum"], ["t", "eventID"], ["t"], prefix="next_")
+    fails = (with_next.where(F.col("failLevel").isNotNull())
+                      .withColumn("gap_s", ((F.col("next_t") - F.col("t")) / 1000).cast("long")))
+    stats = fails.groupBy("levelNum").agg(
+        F.count(F.lit(1)).alias("failed_attempts"), F.count("gap_s").alias("retried"),
+        F.avg("gap_s").alias("avg_gap_s"), F.max("gap_s").alias("max_gap_s"))
+    median = exact_lower_quantile(fails, ["levelNum"], "gap_s", 0.5, "median_gap_s")
+    return stats.join(median, "levelNum", "left").select(
+        "levelNum", "failed_attempts", "retried", "avg_gap_s", "median_gap_s", "max_gap_s")
+
+
+LEVEL_RETRY_GAPS_SQL = """
+WITH a AS (SELECT value.playerID AS p, value.levelNum AS lvl, value.eventID AS e, value.failLevel AS f,
+                  value.triggerTime * 1000 AS t
+           FROM record_feed WHERE name = 'BurPointRecord' AND value.playerID IS NOT NULL
+             AND value.levelNum IS NOT NULL AND value.triggerTime IS NOT NULL),
+n AS (SELECT *, lead(t) OVER (PARTITION BY p, lvl ORDER BY t NULLS FIRST, e NULLS FIRST) AS next_t FROM a),
+g AS (SELECT lvl, CAST((next_t - t) // 1000 AS BIGINT) AS gap_s FROM n WHERE f IS NOT NULL)
+SELECT lvl AS levelNum, count(*) AS failed_attempts, count(gap_s) AS retried, avg(gap_s) AS avg_gap_s,
+       quantile_disc(gap_s, 0.5) AS median_gap_s, max(gap_s) AS max_gap_s
+FROM g GROUP BY lvl
+"""

@@ -49,6 +49,7 @@ SQL_CASES = [
     (match3.level_drop_off, match3.LEVEL_DROP_OFF_SQL),
     (login_reports.return_intervals, login_reports.RETURN_INTERVALS_SQL),
     (match3.device_first_seen, match3.DEVICE_FIRST_SEEN_SQL),
+    (match3.level_retry_gaps, match3.LEVEL_RETRY_GAPS_SQL),
     (gameplay_reports.session_battle_delay, gameplay_reports.SESSION_BATTLE_DELAY_SQL),
 ]
 
