@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglift.plans.workspace import unique_suffix
+from loglift.sinks.tables import overwrite_mode
 
 BUCKET = "key_bucket"
 
@@ -52,13 +53,11 @@ def merge_by_key(state_rows: DataFrame, table: str, bucket_keys: list[str],
     merged = combine(current.unionByName(rows.select(*current.columns)), touched)
     staging = f"{table}_merge_{unique_suffix()}"
     merged.write.format("orc").partitionBy(BUCKET).saveAsTable(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     try:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        cols = spark.table(table).columns
-        spark.table(staging).select(*cols).write.insertInto(table, overwrite=True)
+        with overwrite_mode(spark, "dynamic"):
+            cols = spark.table(table).columns
+            spark.table(staging).select(*cols).write.insertInto(table, overwrite=True)
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
     return touched
 

@@ -19,6 +19,7 @@ files instead of one small file per task.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,10 +77,28 @@ def replace_table(df: DataFrame, table: str, partition_by: tuple[str, ...] | lis
     writer.saveAsTable(table)
 
 
+@contextmanager
+def overwrite_mode(spark: SparkSession, mode: str):
+    """Run a block with ``spark.sql.sources.partitionOverwriteMode`` set to ``mode``, then restore it.
+
+    Static mode replaces every partition an overwrite's static spec matches;
+    dynamic mode only those the new rows land in.  Writes whose meaning depends
+    on one of them pin it instead of trusting the session's setting.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def overwrite_table(df: DataFrame, table: str) -> None:
     """Replace every row of an existing table, keeping its definition (static overwrite)."""
     spark = df.sparkSession
-    _by_name(df, spark, table).write.insertInto(_quote(table), overwrite=True)
+    with overwrite_mode(spark, "static"):
+        _by_name(df, spark, table).write.insertInto(_quote(table), overwrite=True)
 
 
 def matching_partitions(spark: SparkSession, table: str, spec: dict[str, str]) -> list[dict[str, str]]:
@@ -149,8 +168,9 @@ def overwrite_load(df: DataFrame, table: str, load_column: str, load_id: str) ->
     view = f"__load_rows_{abs(hash((table, load_id))) % 10**9}"
     df.select(*[F.col(f"`{c}`") for c in cols]).createOrReplaceTempView(view)
     try:
-        spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION ({_quote(load_column)} = '{_escape(load_id)}', "
-                  + ", ".join(_quote(c) for c in partition_columns(spark, table) if c != load_column)
-                  + f") SELECT {', '.join(_quote(c) for c in cols)} FROM {view}")
+        with overwrite_mode(spark, "static"):
+            spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION ({_quote(load_column)} = '{_escape(load_id)}', "
+                      + ", ".join(_quote(c) for c in partition_columns(spark, table) if c != load_column)
+                      + f") SELECT {', '.join(_quote(c) for c in cols)} FROM {view}")
     finally:
         spark.catalog.dropTempView(view)

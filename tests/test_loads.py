@@ -293,3 +293,16 @@ def test_load_into_named_table(spark, sf_dir):
     raw = spark.read.parquet(os.path.join(sf_dir, "gameplay_log.parquet"))
     load(raw, BATTLE_PLAYS, table)
     assert read_back(spark, table, BATTLE_PLAYS).columns == BATTLE_PLAYS.column_names
+
+
+def test_single_load_rerun_ignores_session_overwrite_mode(spark, sf_dir):
+    table = scratch_table("loads_dynamic")
+    raw = spark.read.parquet(os.path.join(sf_dir, "scene_log.parquet"))
+    logins.rerun_safe_load(spark, raw, "scene_log", SCENE_LOGINS, table, ["2024-03-07"])
+    assert spark.table(table).count() > 0
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        logins.rerun_safe_load(spark, raw.where(F.lit(False)), "scene_log", SCENE_LOGINS, table, ["2024-03-07"])
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    assert spark.table(table).count() == 0
