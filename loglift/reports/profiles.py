@@ -40,8 +40,10 @@ def merge_player_logins(login_batch: DataFrame, profile_table: str, facts_table:
     """Merge one batch of login rows into the profile table (and its login-instant facts)."""
     spark = login_batch.sparkSession
     rows = login_batch.where(F.col("user_id").isNotNull() & F.col("time_str").isNotNull())
-    merge_by_key(rows.select(*PLAYER, "time_str").distinct(), facts_table, PLAYER,
-                 distinct_rows([*PLAYER, "time_str"]))
+    # Login instants, partitioned by login date: a batch rewrites only its own dates.
+    instants = rows.select(*PLAYER, "time_str", F.substring("time_str", 1, 10).alias("login_date")).distinct()
+    merge_by_key(instants, facts_table, PLAYER, distinct_rows([*PLAYER, "time_str", "login_date"]),
+                 partition_by=("login_date",), bucket_partitions=False)
 
     def combine(df: DataFrame, touched: list[int]) -> DataFrame:
         state = df.groupBy(*PLAYER, BUCKET).agg(

@@ -34,25 +34,34 @@ def key_bucket(keys: list[str], buckets: int) -> Column:
 
 
 def merge_by_key(state_rows: DataFrame, table: str, bucket_keys: list[str],
-                 combine: Callable[[DataFrame, list[int]], DataFrame], buckets: int = 16) -> list[int]:
+                 combine: Callable[[DataFrame, list[int]], DataFrame], buckets: int = 16,
+                 partition_by: tuple[str, ...] = (), bucket_partitions: bool = True) -> list[int]:
     """Merge ``state_rows`` (the table's columns minus ``key_bucket``) into ``table``; returns touched buckets.
 
     ``bucket_keys`` place a row in its bucket (tables merged together share
     them, so their buckets line up); ``combine(rows, touched)`` reduces the
-    union of old and new rows of the touched buckets to the new table rows.
+    union of old and new rows of the touched partitions to the new table rows.
+    ``partition_by`` adds partition columns after the bucket (for example a
+    date), so a batch rewrites only the partitions it touches.  With
+    ``bucket_partitions=False`` the bucket stays an ordinary column and only
+    ``partition_by`` partitions the table: right for append-mostly fact tables,
+    whose batches touch few dates but nearly every bucket.
     """
     spark = state_rows.sparkSession
+    parts = [BUCKET, *partition_by] if bucket_partitions else list(partition_by)
     rows = state_rows.withColumn(BUCKET, key_bucket(bucket_keys, buckets))
+    touched_parts = [tuple(r) for r in rows.select(*parts).distinct().collect()]
     touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
     if not spark.catalog.tableExists(table):
-        combine(rows, touched).write.format("orc").partitionBy(BUCKET).saveAsTable(table)
+        combine(rows, touched).hint("rebalance", *parts).write.format("orc").partitionBy(*parts).saveAsTable(table)
         return touched
     if not touched:
         return touched
-    current = spark.table(table).where(F.col(BUCKET).isin(touched))
+    current = spark.table(table).where(_partition_key(parts).isin([_key_text(t) for t in touched_parts]))
     merged = combine(current.unionByName(rows.select(*current.columns)), touched)
     staging = f"{table}_merge_{unique_suffix()}"
-    merged.write.format("orc").partitionBy(BUCKET).saveAsTable(staging)
+    # Rebalancing by the partition columns lets AQE write right-sized files per partition.
+    merged.hint("rebalance", *parts).write.format("orc").partitionBy(*parts).saveAsTable(staging)
     try:
         with overwrite_mode(spark, "dynamic"):
             cols = spark.table(table).columns
@@ -62,6 +71,18 @@ def merge_by_key(state_rows: DataFrame, table: str, bucket_keys: list[str],
     return touched
 
 
+_SEP = "\u0001"
+
+
+def _partition_key(parts: list[str]) -> Column:
+    """One text per partition (only partition columns, so the filter prunes partitions)."""
+    return F.concat_ws(_SEP, *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in parts])
+
+
+def _key_text(values: tuple) -> str:
+    return _SEP.join("\u0000" if v is None else str(v) for v in values)
+
+
 def distinct_rows(keys: list[str]) -> Callable[[DataFrame, list[int]], DataFrame]:
     """``combine`` for fact tables: one row per full key, no other columns."""
     def combine(df: DataFrame, touched: list[int]) -> DataFrame:
