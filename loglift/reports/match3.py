@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loglift.functions.timefmt import epoch_time
 from loglift.jobs.loads import feed_path
 from loglift.jobs.records import CUSTOM_EVENTS_SQL, DEVICE_LOGINS_SQL, ITEM_PURCHASES_SQL, LEVEL_PROGRESS_SQL
-from loglift.operators.ordered import next_in_order
+from loglift.operators.ordered import asof_join, next_in_order
 from loglift.operators.quantiles import exact_lower_quantile
 from loglift.operators.topk import top_k
 from loglift.plans.spec import apply_spec
@@ -302,3 +302,41 @@ SELECT lvl AS levelNum, count(*) AS failed_attempts, count(gap_s) AS retried, av
        quantile_disc(gap_s, 0.5) AS median_gap_s, max(gap_s) AS max_gap_s
 FROM g GROUP BY lvl
 """
+
+
+def purchase_after_fail(spark: SparkSession, root: str, within_s: int = 3600) -> DataFrame:
+    """Per level: purchases made within ``within_s`` seconds after the buyer failed that level.
+
+    Each purchase is matched to the same player's latest failed level attempt
+    at or before it (bucketed as-of join; level and purchase records carry the
+    same player ids), and counted for that level when the gap is short enough.
+    """
+    raw = read_landed(spark, feed_path(root, "record_feed"))
+    fails = (raw.where(LEVEL_PROGRESS.keep() & F.col("value.failLevel").isNotNull())
+                .select(F.col("value.playerID").alias("player"), (F.col("value.triggerTime") * 1000).alias("fail_ms"),
+                        F.col("value.levelNum").alias("levelNum"))
+                .where(F.col("player").isNotNull() & F.col("fail_ms").isNotNull()))
+    buys = (raw.where(ITEM_PURCHASES.keep())
+               .select(F.col("value.userID").alias("player"), (F.col("value.statTime") * 1000).alias("buy_ms"),
+                       F.col("value.price").alias("price"))
+               .where(F.col("player").isNotNull() & F.col("buy_ms").isNotNull()))
+    matched = asof_join(buys, fails, ["player"], "buy_ms", "fail_ms", ["fail_ms", "levelNum"],
+                        right_tiebreak=["levelNum"])
+    soon = matched.where(F.col("fail_ms").isNotNull() & (F.col("buy_ms") - F.col("fail_ms") <= within_s * 1000))
+    return soon.groupBy("levelNum").agg(
+        F.count(F.lit(1)).alias("purchases"), F.count_distinct("player").alias("buyers"),
+        F.coalesce(F.sum("price"), F.lit(0)).cast("long").alias("amount"))
+
+
+PURCHASE_AFTER_FAIL_SQL = """
+WITH f AS (SELECT value.playerID AS player, value.triggerTime * 1000 AS fail_ms, value.levelNum AS levelNum
+           FROM record_feed WHERE name = 'BurPointRecord' AND value.failLevel IS NOT NULL
+             AND value.playerID IS NOT NULL AND value.triggerTime IS NOT NULL),
+b AS (SELECT value.userID AS player, value.statTime * 1000 AS buy_ms, value.price AS price
+      FROM record_feed WHERE name = 'ComsumeReport' AND value.userID IS NOT NULL AND value.statTime IS NOT NULL),
+m AS (SELECT b.*, (SELECT arg_max((f.fail_ms, f.levelNum), (f.fail_ms, f.levelNum)) FROM f
+                   WHERE f.player = b.player AND f.fail_ms <= b.buy_ms) AS last_fail FROM b)
+SELECT last_fail[2] AS levelNum, count(*) AS purchases, count(DISTINCT player) AS buyers,
+       CAST(coalesce(sum(price), 0) AS BIGINT) AS amount
+FROM m WHERE last_fail IS NOT NULL AND buy_ms - last_fail[1] <= 3600000 GROUP BY 1
+"""

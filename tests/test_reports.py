@@ -50,6 +50,7 @@ SQL_CASES = [
     (login_reports.return_intervals, login_reports.RETURN_INTERVALS_SQL),
     (match3.device_first_seen, match3.DEVICE_FIRST_SEEN_SQL),
     (match3.level_retry_gaps, match3.LEVEL_RETRY_GAPS_SQL),
+    (match3.purchase_after_fail, match3.PURCHASE_AFTER_FAIL_SQL),
     (gameplay_reports.session_battle_delay, gameplay_reports.SESSION_BATTLE_DELAY_SQL),
 ]
 
