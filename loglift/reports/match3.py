@@ -340,3 +340,32 @@ SELECT last_fail[2] AS levelNum, count(*) AS purchases, count(DISTINCT player) A
        CAST(coalesce(sum(price), 0) AS BIGINT) AS amount
 FROM m WHERE last_fail IS NOT NULL AND buy_ms - last_fail[1] <= 3600000 GROUP BY 1
 """
+
+
+def booster_win_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Per level: attempts and win rate with and without any booster or pre-level prop used (one pass)."""
+    rows = _rows(spark, root, LEVEL_PROGRESS)
+    used = sum((F.coalesce(F.col(src), F.lit(0)) for src, _ in BOOSTERS), F.lit(0)) > 0
+    won = F.col("winLevel").isNotNull()
+    counts = rows.groupBy("levelNum").agg(
+        F.count(F.when(used, F.lit(1))).alias("boosted_attempts"),
+        F.count(F.when(~used, F.lit(1))).alias("plain_attempts"),
+        F.count(F.when(used & won, F.lit(1))).alias("boosted_wins"),
+        F.count(F.when(~used & won, F.lit(1))).alias("plain_wins"))
+    return counts.select(
+        "levelNum", "boosted_attempts", "plain_attempts",
+        F.when(F.col("boosted_attempts") > 0, F.col("boosted_wins") / F.col("boosted_attempts")).alias("boosted_win_rate"),
+        F.when(F.col("plain_attempts") > 0, F.col("plain_wins") / F.col("plain_attempts")).alias("plain_win_rate"))
+
+
+BOOSTER_WIN_LIFT_SQL = _L + """
+, u AS (SELECT levelNum, winLevel, (coalesce(useBoosterBig, 0) + coalesce(useBoosterBomb, 0) + coalesce(useBoosterSmall, 0)
+               + coalesce(usePrePropColorBomb, 0) + coalesce(usePrePropLuck, 0) + coalesce(usePrePropPlane, 0)) > 0 AS b
+        FROM l)
+SELECT levelNum, count(*) FILTER (WHERE b) AS boosted_attempts, count(*) FILTER (WHERE NOT b) AS plain_attempts,
+       CASE WHEN count(*) FILTER (WHERE b) > 0 THEN count(winLevel) FILTER (WHERE b) / count(*) FILTER (WHERE b) END
+         AS boosted_win_rate,
+       CASE WHEN count(*) FILTER (WHERE NOT b) > 0 THEN count(winLevel) FILTER (WHERE NOT b) / count(*) FILTER (WHERE NOT b) END
+         AS plain_win_rate
+FROM u GROUP BY levelNum
+"""

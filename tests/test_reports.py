@@ -51,6 +51,7 @@ SQL_CASES = [
     (match3.device_first_seen, match3.DEVICE_FIRST_SEEN_SQL),
     (match3.level_retry_gaps, match3.LEVEL_RETRY_GAPS_SQL),
     (match3.purchase_after_fail, match3.PURCHASE_AFTER_FAIL_SQL),
+    (match3.booster_win_lift, match3.BOOSTER_WIN_LIFT_SQL),
     (gameplay_reports.session_battle_delay, gameplay_reports.SESSION_BATTLE_DELAY_SQL),
 ]
 
