@@ -252,6 +252,18 @@ def stream_dedup(stream: DataFrame, path: str, checkpoint: str, trigger: dict |
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
+def drop_retries(stream: DataFrame, within: str = "3 days") -> DataFrame:
+    """The message stream without producer retries: the first copy of each (topic, key, body) passes.
+
+    State is bounded: a copy is recognised only while the first one is less
+    than ``within`` (of arrival time) behind the watermark, which is how long
+    producers may retry.  Use this to clean a live stream; ``stream_dedup``
+    keeps exact per-message copy counts for the whole stream instead.
+    """
+    return (stream.withWatermark("timestamp", within)
+                  .dropDuplicatesWithinWatermark(["topic", "key", "value"]))
+
+
 def streaming_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct message after the stream, with its copy count and first copy."""
     out, ck = scratch_path(spark, "dedup"), scratch_path(spark, "dedup_ck")

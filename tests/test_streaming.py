@@ -131,3 +131,14 @@ def test_generic_sinks_round_trip(spark, sf_dir, duck):
     total = duck.execute("SELECT count(*) FROM topic_messages").fetchone()[0]
     assert spark.read.parquet(base + "/files").count() == total
     assert sum(n for _, n in seen) == total
+
+
+def test_drop_retries_keeps_one_copy_per_message(spark, split_topic, duck):
+    folder, src, files = _feed(split_topic, "retries")
+    _land(src, folder, files)
+    out, ck = folder + "_out", folder + "_ck"
+    cleaned = jobs.drop_retries(read_landed_topic(spark, folder, max_files_per_trigger=1), within="30 days")
+    jobs.run_to_end(cleaned.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
+                    .trigger(availableNow=True).start())
+    distinct = duck.execute("SELECT count(*) FROM (SELECT DISTINCT topic, key, value FROM topic_messages)").fetchone()[0]
+    assert spark.read.parquet(out).count() == distinct
