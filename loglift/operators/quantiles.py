@@ -36,7 +36,8 @@ def exact_lower_quantile(df: DataFrame, groups: list[str], value: str, q: float,
                   .agg(F.count(F.lit(1)).alias("__n"),
                        F.percentile_approx("__v", [max(q - eps, 0.0), min(q + eps, 1.0)], accuracy).alias("__b"))
                   .select(*groups, F.ceil(F.col("__n") * F.lit(q)).cast("long").alias("__rank"),
-                          F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi")))
+                          F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi"))
+                  .persist())  # one small row per group, read by several steps below
     # One small row per group; kept so that checking for misses does not recompute it.
     first = _select_in_bracket(vals, bounds, groups).persist()
     found = first.where(F.col("__q").isNotNull())
@@ -48,16 +49,25 @@ def exact_lower_quantile(df: DataFrame, groups: list[str], value: str, q: float,
 
 
 def _select_in_bracket(vals: DataFrame, bounds: DataFrame, groups: list[str]) -> DataFrame:
-    """``(groups, __q)``: the target value if it lies in the group's ``[lo, hi]`` (NULL bounds: no limit)."""
+    """``(groups, __q)``: the target value if it lies in the group's ``[lo, hi]`` (NULL bounds: no limit).
+
+    One grouped pass counts, per group, the values below the bracket (one row)
+    and each distinct value inside it; values above the bracket collapse into
+    one row too, so only the bracket's distinct values reach the ranking window.
+    """
     lo_ok = F.col("__lo").isNull() | (F.col("__v") >= F.col("__lo"))
     hi_ok = F.col("__hi").isNull() | (F.col("__v") <= F.col("__hi"))
-    tagged = vals.join(bounds, groups)
-    below = tagged.groupBy(*groups).agg(F.count(F.when(~lo_ok, F.lit(1))).alias("__below"))
-    inside = tagged.where(lo_ok & hi_ok).groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(*groups).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place = F.when(~lo_ok, F.lit(-1)).when(hi_ok, F.lit(0)).otherwise(F.lit(1))
+    counted = (vals.join(bounds.select(*groups, "__lo", "__hi"), groups)
+                   .groupBy(*groups, place.alias("__place"), F.when(lo_ok & hi_ok, F.col("__v")).alias("__in"))
+                   .agg(F.count(F.lit(1)).alias("__c")))
+    below = counted.where(F.col("__place") == -1).select(*groups, F.col("__c").alias("__below"))
+    inside = counted.where(F.col("__place") == 0)
+    w = Window.partitionBy(*groups).orderBy("__in").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hits = (inside.withColumn("__cum", F.sum("__c").over(w))
                   .join(bounds.select(*groups, "__rank"), groups)
-                  .join(below, groups)
+                  .join(below, groups, "left")
+                  .withColumn("__below", F.coalesce("__below", F.lit(0)))
                   .where((F.col("__below") < F.col("__rank")) & (F.col("__below") + F.col("__cum") >= F.col("__rank")))
-                  .groupBy(*groups).agg(F.min("__v").alias("__q")))
+                  .groupBy(*groups).agg(F.min("__in").alias("__q")))
     return bounds.select(*groups).join(hits, groups, "left")

@@ -83,16 +83,23 @@ SELECT game_id, d AS date_str, count(*) AS new_users FROM f GROUP BY ALL
 
 
 def retention_cohorts_of(logins: DataFrame, offsets=(1, 7)) -> DataFrame:
+    """Cohort sizes and retained players per (game, first day, offset), from one pass over login days.
+
+    Each player's first day comes from a window over that player's distinct
+    login days (at most one row per calendar day), so no join back is needed.
+    """
     valid = logins.where(F.col("user_id").isNotNull() & F.col("date_str").isNotNull())
     days = valid.select("game_id", "user_id", "date_str").distinct()
-    firsts = days.groupBy("game_id", "user_id").agg(F.min("date_str").alias("cohort_date"))
-    offset = F.date_diff(F.to_date("date_str"), F.to_date("cohort_date")).cast("int")
-    retained = (join_null_safe(days, firsts, ["game_id", "user_id"])
-                    .where(offset.isin(list(offsets)))
-                    .groupBy("game_id", "cohort_date", offset.alias("day_offset"))
-                    .agg(F.count(F.lit(1)).alias("retained_users")))
-    cohorts = (firsts.groupBy("game_id", "cohort_date").agg(F.count(F.lit(1)).alias("cohort_users"))
+    player = Window.partitionBy("game_id", "user_id")
+    dated = (days.withColumn("cohort_date", F.min("date_str").over(player))
+                 .withColumn("offset", F.date_diff(F.to_date("date_str"), F.to_date("cohort_date")).cast("int")))
+    counts = (dated.where(F.col("offset").isin(0, *offsets))
+                   .groupBy("game_id", "cohort_date", "offset").agg(F.count(F.lit(1)).alias("n")))
+    cohorts = (counts.where(F.col("offset") == 0)
+                     .select("game_id", "cohort_date", F.col("n").alias("cohort_users"))
                      .withColumn("day_offset", F.explode(F.array(*[F.lit(o) for o in offsets]))))
+    retained = counts.where(F.col("offset") != 0).select(
+        "game_id", "cohort_date", F.col("offset").alias("day_offset"), F.col("n").alias("retained_users"))
     return (join_null_safe(cohorts, retained, ["game_id", "cohort_date", "day_offset"], "left")
                    .select("game_id", "cohort_date", "day_offset", "cohort_users",
                            F.coalesce("retained_users", F.lit(0)).cast("long").alias("retained_users"))
