@@ -142,3 +142,11 @@ def test_drop_retries_keeps_one_copy_per_message(spark, split_topic, duck):
                     .trigger(availableNow=True).start())
     distinct = duck.execute("SELECT count(*) FROM (SELECT DISTINCT topic, key, value FROM topic_messages)").fetchone()[0]
     assert spark.read.parquet(out).count() == distinct
+
+
+def test_read_topic_uses_the_kafka_source(spark):
+    from loglift.streaming.topics import read_topic
+
+    # No broker or connector here: building the stream must fail on the missing Kafka source itself.
+    with pytest.raises(Exception, match="(?i)kafka"):
+        read_topic(spark, "localhost:9", ["sg07-scene", "mx3-records"], starting_offsets="earliest", group_id="g")
