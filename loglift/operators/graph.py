@@ -44,3 +44,32 @@ def bipartite_components(links: DataFrame, entity: str = "entity", resource: str
     else:
         raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     return labels.select(F.col("e").alias(entity), F.col("label").alias("component"))
+
+
+def connected_components(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
+    """``(node, component)`` for every node of an undirected graph; component = smallest node reachable.
+
+    Alternates two steps until the links stand still: each node hands its larger neighbours
+    (large star), then its smaller ones (small star), to the smallest neighbour it knows.  A long
+    chain folds onto its smallest node in few rounds, because every round shortens all paths at
+    once.  Links are checkpointed each round.
+    """
+    a, b = F.col(left), F.col(right)
+    edges = cut_lineage(links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+    state = None
+    while (now := _edge_state(edges)) != state:
+        state = now
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        smallest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        stars = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        stars = cut_lineage(stars)
+        smallest = stars.groupBy("u").agg(F.min("v").alias("m"))
+        joined = stars.join(smallest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = cut_lineage(joined.union(smallest.select("u", F.col("m").alias("v"))).distinct())
+    roots = edges.select(F.col("v").alias("node")).distinct().withColumn("component", F.col("node"))
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
+
+
+def _edge_state(edges: DataFrame) -> tuple:
+    """A fingerprint of the set of links, equal for equal sets."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first())
