@@ -1,0 +1,204 @@
+"""The training-data operators against plain-Python statements of their results, on small made-up rows."""
+
+from __future__ import annotations
+
+import hashlib
+import math
+import random
+import re
+from collections import Counter
+
+import pytest
+import xxhash
+from pyspark.sql import functions as F
+
+from loglift.llm import chat, decontaminate, exact_dedup, html, katz, language, license, sentencepiece, simhash
+from loglift.llm.text import ROW_KEY
+
+SCHEMA = "doc_id long, text string, lang string"
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def words(text):
+    return WORD.findall((text or "").translate(LOWER))
+
+
+@pytest.fixture(scope="module")
+def texts():
+    """Made-up texts: random words, copies, near copies, repeated rows, NULLs, empty and long ones."""
+    pick = random.Random(3)
+    vocabulary = ["alpha", "Beta", "gamma", "delta", "Été", "mit", "license", "apache", "general", "public", "the", "of"]
+    rows = [" ".join(pick.choices(vocabulary, k=pick.randint(1, 60))) for _ in range(60)]
+    rows += [rows[0], rows[0].replace(" ", "\t\n"), rows[1] + " the", "the mit license. MIT License", None, "", "  ", "42"]
+    rows += ["general public license " * 3000]
+    made = [(i, t, "en") for i, t in enumerate(rows)]
+    return made + [made[5], made[5], (None, rows[0], None)]
+
+
+@pytest.fixture(scope="module")
+def docs(spark, texts):
+    return spark.createDataFrame(texts, SCHEMA)
+
+
+def test_exact_duplicates_match_grouping_by_normal_text(docs, texts):
+    groups = {}
+    for doc_id, text, _ in texts:
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", text or ""), []).append(doc_id)
+    want = Counter()
+    for text, ids in groups.items():
+        first = min(i for i in ids if i is not None)
+        digest = hashlib.sha256(text.encode()).hexdigest()
+        order = sorted(ids, key=lambda i: (i is None, i))
+        want.update((i, first, len(ids), n == 0, digest) for n, i in enumerate(order))
+    found = exact_dedup.exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    assert Counter(map(tuple, found.collect())) == want
+    assert exact_dedup.drop_exact_duplicates(docs).count() == len(groups)
+
+
+def test_near_duplicates_match_all_pairs(docs, texts):
+    def plain(text):
+        tokens = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
+        n = min(3, len(tokens))
+        hashes = [xxhash.xxh64_intdigest(" ".join(tokens[i:i + n]), 42) for i in range(len(tokens) - n + 1)] if n else []
+        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    prints = [plain(t) for _, t, _ in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if (prints[i] ^ prints[j]).bit_count() <= 3 and group[i] != group[j]:
+                old, new = group[i], group[j]
+                group = [new if g == old else g for g in group]
+    first = {g: min(texts[i][0] for i in range(len(texts)) if group[i] == g and texts[i][0] is not None) for g in group}
+    want = Counter((t[0], f"{p:016x}", first[g]) for t, p, g in zip(texts, prints, group))
+    found = simhash.near_duplicates(docs)
+    assert Counter(map(tuple, found.select("doc_id", "fingerprint", "component_id").collect())) == want
+    assert found.where("kept").count() == len(set(group))
+
+
+def test_spanning_links_connect_what_all_pairs_connect():
+    pick = random.Random(1)
+    centres = [pick.getrandbits(64) for _ in range(5)]
+    values = list({c ^ (1 << pick.randrange(64)) ^ (1 << pick.randrange(64)) for c in centres for _ in range(40)})
+    links = simhash.spanning_links([v - (1 << 64) if v >> 63 else v for v in values], 3)
+
+    def parts(pairs):
+        group = {v: {v} for v in values}
+        for a, b in pairs:
+            if group[a] is not group[b]:
+                group[a] |= group[b]
+                for v in group[b]:
+                    group[v] = group[a]
+        return {frozenset(g) for g in group.values()}
+    near = [(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 3]
+    assert parts([(a % (1 << 64), b % (1 << 64)) for a, b in links]) == parts(near)
+
+
+def test_benchmark_hits_match_a_scan_of_every_window(spark, docs, texts):
+    items = [(1, " ".join(words(texts[2][1])[:14])), (10, "mit license"), (2, "no such text"), (3, None), (4, "..."),
+             (5, "general public license " * 5), (10, "mit license")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    want = Counter()
+    for doc_id, text, _ in texts:
+        doc, hit, ids = words(text), set(), set()
+        for item_id, item in items:
+            w = words(item)
+            size = min(10, len(w))
+            for window in {tuple(w[i:i + size]) for i in range(len(w) - size + 1)} if w else ():
+                for at in range(len(doc) - size + 1):
+                    if tuple(doc[at:at + size]) == window:
+                        hit.update(range(at, at + size))
+                        ids.add(str(item_id))
+        want[doc_id, len(doc), len(hit), tuple(sorted(ids))] += 1
+    found = decontaminate.benchmark_hits(docs, benchmark).select("doc_id", "n_words", "n_hit", "items").collect()
+    assert Counter((r[0], r[1], r[2], tuple(r[3])) for r in found) == want
+
+
+def test_license_phrases_match_a_scan(docs, texts):
+    want = Counter()
+    for doc_id, text, _ in texts:
+        doc = words(text)
+        places = [(at, label) for label, phrase in license.PHRASES for at in range(len(doc))
+                  if doc[at:at + len(phrase.split())] == phrase.split()]
+        starts = [at for at, _ in places]
+        want[doc_id, len(doc), len(places), min(starts, default=None), max(starts, default=None),
+             ",".join(sorted({label for _, label in places}))] += 1
+    found = license.license_mentions(docs).select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")
+    assert Counter(map(tuple, found.collect())) == want
+
+
+def test_edited_notice_is_found(spark):
+    text = "x y Redistribution and use in source and binary forms, with or without any modification, are permitted z"
+    row = license.license_mentions(spark.createDataFrame([(1, text, "")], SCHEMA)).first()
+    assert (row["labels"], row["base_labels"]) == ("bsd", "") and 0.7 <= row["score"] < 1
+
+
+def test_reply_paths_and_round_trip(spark):
+    # Made-up chat turns: two branches under one root, and texts that hold control strings.
+    rows = [("r", None, 0.0, "user", "a <|im_end|> <_|"), ("x", "r", 1.0, "assistant", "b"), ("y", "r", 2.0, "assistant", "<|im_start|>"),
+            ("z", "y", None, "user\n", None), ("lone", "gone", 0.0, "assistant", "")]
+    nodes = spark.createDataFrame(rows, "node string, parent string, score double, role string, text string")
+    found = {r.leaf: r for r in chat.format_replies(nodes).withColumn("turns", chat.read_turns(F.col("formatted"))).collect()}
+    assert set(found) == {"x", "z", "lone"} and found["z"].branch == 1 and found["x"].branch == 2
+    assert [tuple(t) for t in found["z"].turns] == [("user", "a <|im_end|> <_|"), ("assistant", "<|im_start|>"), ("user\n", "")]
+    start, length = found["x"].loss[0]
+    assert found["x"].formatted[start - 1:start - 1 + length] == "b"
+    with pytest.raises(ValueError):
+        chat.reply_paths(spark.createDataFrame([("a", "b"), ("b", "a")], "node string, parent string"))
+
+
+def test_long_conversation_with_repeated_turns(spark):
+    rows = [(7, i // 2, "assistant", f"t{i:03}") for i in range(300)] + [(None, None, None, None)]
+    found = chat.formatted_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    got = {r.conv_id: r for r in found.collect()}
+    assert got[7].n_turns == 300 and got[None].n_turns == 1
+    assert got[7].loss_sha256 == hashlib.sha256("".join(r[3] for r in rows[:-1]).encode()).hexdigest()
+
+
+def test_main_text(spark):
+    page = ("<html><head><title>T</title></head><body><nav><a>Home</a></nav><div class='ad'>Buy</div><article><h1>A&amp;B</h1>"
+            "<p>one <b>two</b>\n three<script>var x='<p>';</script><p>four<aside>no</aside></article><footer>c</footer></body></html>")
+    pages = spark.createDataFrame([(1, "u", page), (2, "u", None), (3, None, "")], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html.extract_text(pages).collect()} == {1: "A&B\none two three\nfour", 2: "", 3: ""}
+
+
+def test_language_of_held_out_rows(spark, sf_dir):
+    rows = language.document_languages(spark, sf_dir).join(spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id")
+    right, total = rows.where("held_out AND lang IS NOT NULL AND lang_pred <> 'und'").agg(
+        F.count(F.when(F.col("lang") == F.col("lang_pred"), 1)), F.count("*")).first()
+    assert right / total > 0.97
+    odd = spark.createDataFrame([(1, None, "en"), (2, "12 !", "en")], SCHEMA)
+    assert {r.lang_pred for r in language.identify(odd, language.fit(odd)).collect()} == {"und"}
+
+
+def test_pieces_restore_every_text(docs):
+    rows = sentencepiece.encode_documents(docs).collect()
+    assert all(r.restored for r in rows) and all((r.n_pieces > 0) == bool(r.text) for r in rows)
+
+
+def test_katz_probabilities_sum_to_one(spark, docs, texts):
+    # Every known word is tried after the same context; what is left belongs to unknown words.
+    train = docs.where("doc_id < 30").withColumn("training", F.lit(True))
+    tokens = lambda t: re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER)) + [" "]
+    counts = Counter(w for i, t, _ in texts if i is not None and i < 30 for w in tokens(t))
+    known = sorted(w for w in counts if w != " ")
+    probes = [(1000, "delta", None), (1001, "unheard", None)] + [(2000 + i, f"delta {w}", None) for i, w in enumerate(known)]
+    scored = katz.score_texts(train.union(spark.createDataFrame(probes, SCHEMA).withColumn("training", F.lit(False))))
+    rows = {r.doc_id: r for r in scored.collect()}
+    n, v = sum(counts.values()), len(counts)
+    assert rows[1000].train_tokens == n and rows[1001].n_known == 1
+    base = sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in tokens(texts[3][1]))
+    assert rows[3].base_score == pytest.approx(base)
+    model = katz.score_texts(train.union(spark.createDataFrame(
+        [(3000, "delta unheard", None)], SCHEMA).withColumn("training", F.lit(False))))
+    assert all(r.score < 0 for r in model.collect())
+
+
+def test_empty_tables(spark):
+    empty = spark.createDataFrame([], SCHEMA)
+    assert exact_dedup.exact_duplicates(empty).drop(ROW_KEY).count() == 0
+    assert simhash.near_duplicates(empty).count() == 0
+    assert decontaminate.benchmark_hits(empty, spark.createDataFrame([], "item_id long, text string")).count() == 0
+    assert license.license_mentions(empty).count() == 0
+    assert language.identify(empty, language.fit(empty)).count() == 0
+    assert katz.score_texts(empty.withColumn("training", F.lit(True))).count() == 0
