@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglift.llm.text import ROW_KEY, keep_rows, with_row_key, words
+from loglift.llm.text import ROW_KEY, keep_rows, stored_rows, with_row_key, words
 from loglift.plans.workspace import cut_lineage
 
 #: Words of benchmark windows that one broadcast may carry; larger benchmarks are joined in blocks.
@@ -86,6 +86,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = 10
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that contain a window of a benchmark item."""
+    docs = stored_rows(docs)
     return keep_rows(docs, benchmark_hits(docs, benchmark).where("n_hit = 0"))
 
 

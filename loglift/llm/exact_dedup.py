@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglift.llm.text import ROW_KEY, WHITE_SPACE, keep_rows, with_row_key
+from loglift.llm.text import ROW_KEY, WHITE_SPACE, keep_rows, stored_rows, with_row_key
 from loglift.plans.workspace import cut_lineage
 
 #: From the cheapest key to the one that decides.
@@ -45,6 +45,7 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts."""
+    docs = stored_rows(docs)
     return keep_rows(docs, exact_duplicates(docs).where("kept"))
 
 

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglift.llm.text import ROW_KEY, keep_rows, with_row_key
+from loglift.llm.text import ROW_KEY, keep_rows, stored_rows, with_row_key
 from loglift.operators.graph import connected_components
 from loglift.plans.workspace import cut_lineage
 
@@ -158,6 +158,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one row of each group of near copies."""
+    docs = stored_rows(docs)
     return keep_rows(docs, near_duplicates(docs, shingle_words, radius).where("kept"))
 
 

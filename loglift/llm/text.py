@@ -34,14 +34,21 @@ def with_row_key(table: DataFrame) -> DataFrame:
     task or a second scan reads the row again.  ``table`` is a table as read, filtered at most;
     rows that come from no file are written to the shared scratch folder first.
     """
+    table = stored_rows(table)
+    origin = table.metadataColumn("_metadata")
+    return table.withColumn(ROW_KEY, F.struct(F.xxhash64(origin["file_path"]).alias("file"),
+                                              origin["row_index"].alias("row")))
+
+
+def stored_rows(table: DataFrame) -> DataFrame:
+    """``table`` itself if its rows come from files, else a copy in the shared scratch folder."""
     try:
-        origin = table.metadataColumn("_metadata")
-        return table.withColumn(ROW_KEY, F.struct(F.xxhash64(origin["file_path"]).alias("file"),
-                                                  origin["row_index"].alias("row")))
+        table.select(table.metadataColumn("_metadata")["row_index"])
+        return table
     except AnalysisException:
         path = scratch_path(table.sparkSession, "rows")
         table.write.parquet(path)
-        return with_row_key(table.sparkSession.read.schema(table.schema).parquet(path))
+        return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def keep_rows(table: DataFrame, kept: DataFrame) -> DataFrame:

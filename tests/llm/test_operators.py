@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from loglift.llm import chat, decontaminate, exact_dedup, html, katz, language, license, sentencepiece, simhash
+from loglift.llm import chat, decontaminate, exact_dedup, html, katz, language, license, repeats, sentencepiece, simhash
 from loglift.llm.text import ROW_KEY
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -176,22 +176,57 @@ def test_pieces_restore_every_text(docs):
     assert all(r.restored for r in rows) and all((r.n_pieces > 0) == bool(r.text) for r in rows)
 
 
-def test_katz_probabilities_sum_to_one(spark, docs, texts):
-    # Every known word is tried after the same context; what is left belongs to unknown words.
-    train = docs.where("doc_id < 30").withColumn("training", F.lit(True))
+def test_katz_scores_match_plain_backoff(docs, texts):
     tokens = lambda t: re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER)) + [" "]
-    counts = Counter(w for i, t, _ in texts if i is not None and i < 30 for w in tokens(t))
-    known = sorted(w for w in counts if w != " ")
-    probes = [(1000, "delta", None), (1001, "unheard", None)] + [(2000 + i, f"delta {w}", None) for i, w in enumerate(known)]
-    scored = katz.score_texts(train.union(spark.createDataFrame(probes, SCHEMA).withColumn("training", F.lit(False))))
-    rows = {r.doc_id: r for r in scored.collect()}
-    n, v = sum(counts.values()), len(counts)
-    assert rows[1000].train_tokens == n and rows[1001].n_known == 1
-    base = sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in tokens(texts[3][1]))
-    assert rows[3].base_score == pytest.approx(base)
-    model = katz.score_texts(train.union(spark.createDataFrame(
-        [(3000, "delta unheard", None)], SCHEMA).withColumn("training", F.lit(False))))
-    assert all(r.score < 0 for r in model.collect())
+    train = [tokens(t) for i, t, _ in texts if i is not None and i < 30]
+    single = Counter(w for t in train for w in t)
+    pairs = Counter(p for t in train for p in zip(["\n"] + t, t))
+    n, v = sum(single.values()), len(single)
+    ratios = katz.discounts(Counter(pairs.values()))
+    lower = lambda w: (single[w] + 1) / (n + v + 1)
+
+    def probability(context, word):
+        after = {w: c for (h, w), c in pairs.items() if h == context}
+        if not after:
+            return lower(word)
+        mass = {w: c * ratios.get(c, 1) for w, c in after.items()}
+        total = sum(after.values())
+        total += sum(mass.values()) > total - 1e-9
+        if word in after:
+            return mass[word] / total
+        return (1 - sum(mass.values()) / total) * lower(word) / (1 - sum(map(lower, after)))
+
+    for context in ["delta", "\n", "never seen"]:
+        assert sum(probability(context, w) for w in [*single, "unknown"]) == pytest.approx(1)
+    scored = katz.score_texts(docs.withColumn("training", F.coalesce(F.col("doc_id") < 30, F.lit(False))))
+    found = {r.doc_id: r for r in scored.collect()}
+    for doc_id, text, _ in texts:
+        own, row = tokens(text), found[doc_id]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(single[w] > 0 for w in own), n)
+        assert row.base_score == pytest.approx(sum(math.log10(lower(w)) for w in own))
+        assert row.score == pytest.approx(sum(math.log10(probability(h, w)) for h, w in zip(["\n"] + own, own)))
+
+
+def test_repeats_match_a_scan_of_every_window(spark):
+    pick = random.Random(5)
+    noise = lambda n: "".join(pick.choices("abcdé \n", k=n))
+    shared, other = noise(260), noise(130)
+    rows = [noise(400), noise(50) + shared + noise(70), shared[30:200] + other + noise(20), other + shared[:140] + other,
+            "x" * 500, "ab" * 200, "x" * 130, None, "", noise(99), shared]
+    rows = [(i, t) for i, t in enumerate(rows)] + [(3, rows[3]), (None, rows[1])]
+    seen, want = set(), Counter()
+    for doc_id, text in sorted(rows, key=lambda r: (r[0] is None, r[0])):
+        data = (text or "").encode()
+        removed = [False] * len(data)
+        for at in range(len(data) - 99):
+            if data[at:at + 100] in seen:
+                removed[at:at + 100] = [True] * 100
+            seen.add(data[at:at + 100])
+        kept = bytes(b for b, gone in zip(data, removed) if not gone)
+        spans = sum(gone and not (i and removed[i - 1]) for i, gone in enumerate(removed))
+        want[doc_id, len(data), sum(removed), spans, hashlib.sha256(kept).hexdigest()] += 1
+    found = repeats.repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, found.drop(ROW_KEY, "kept").collect())) == want
 
 
 def test_empty_tables(spark):
@@ -200,5 +235,6 @@ def test_empty_tables(spark):
     assert simhash.near_duplicates(empty).count() == 0
     assert decontaminate.benchmark_hits(empty, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert license.license_mentions(empty).count() == 0
+    assert repeats.repeated_bytes(empty).count() == 0
     assert language.identify(empty, language.fit(empty)).count() == 0
     assert katz.score_texts(empty.withColumn("training", F.lit(True))).count() == 0
