@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
 from loglift.functions.columns import as_column
 
 # Optional sign, digits, optional '.' and digits, with at least one digit in total.
-LENIENT_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+LENIENT_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def lenient_long(c, source_type: DataType | None = None) -> Column:

@@ -38,5 +38,8 @@ def decode_record_text(c) -> Column:
 
 
 def is_json_object(c) -> Column:
-    """True when the text parses as one JSON object; false for junk and NULL."""
-    return F.coalesce(F.json_object_keys(as_column(c)).isNotNull(), F.lit(False))
+    """True when the whole text is one JSON object; false for junk, NULL and text after the closing brace."""
+    text = as_column(c)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    sole_value = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}")))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & sole_value, F.lit(False))

@@ -54,7 +54,7 @@ def json_kind(schema_text: Column) -> Column:
              .otherwise(F.lit("number")))
 
 
-def leaf_fields(messages: DataFrame, max_depth: int = 64) -> tuple[DataFrame, list[DataFrame]]:
+def leaf_fields(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """One row per message and JSON leaf: (topic, partition, offset, timestamp, field_path, json_type).
 
     Objects are opened one level per pass with ``variant_explode``.  Each
@@ -71,7 +71,7 @@ def leaf_fields(messages: DataFrame, max_depth: int = 64) -> tuple[DataFrame, li
                      .persist(StorageLevel.MEMORY_AND_DISK))
     cached = [level]
     leaves = None
-    for _ in range(max_depth):
+    while True:
         opened = level.lateralJoin(spark.tvf.variant_explode(F.col("v").outer()))
         opened = opened.select(
             *ids, F.when(F.col("prefix").isNull(), F.col("key"))

@@ -69,7 +69,7 @@ def read_topic_dump(spark: SparkSession, root: str, folder: str | None = None,
                     schema: str | None = None) -> DataFrame:
     """A topic landed as JSON files, one folder (``partition=0``, ``2024``) or the whole root."""
     path = root.rstrip("/") + ("/" + folder if folder else "")
-    return read_json(spark, path, schema, recursive=folder is not None, what="topic folder")
+    return read_json(spark, path, schema, recursive=True, what="topic folder")
 
 
 def read_escaped_json(spark: SparkSession, path: str, schema: str, keep_rejected: bool = True) -> DataFrame:
