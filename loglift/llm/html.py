@@ -2,7 +2,9 @@
 
 Words score positive and tags negative; one linear scan finds the contiguous part of the page with
 the highest sum.  The scores are log-odds of lying inside the main text, learned from pages whose
-authors marked it with an ``article`` or ``main`` element.
+authors marked it with an ``article`` or ``main`` element.  On such pages, words outside that element
+score negative too.  Menus, adverts and the like are left out before the scan, so that one in the
+middle of an article does not cut it in two.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|menu|nav\w*|newsletter"
     r"|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])", re.I)
 MAIN = {"article", "main"}
+#: Names that make even an ``article`` element an aside: each reader comment may be one.
+COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|reply|replies)(?:$|[\s_-])", re.I)
+WORDS = {"word", "outside"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "del", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s",
           "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -35,12 +40,16 @@ class Page(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        #: (kind, text, block number, inside the marked main text); kind is a tag name, "word" or "aside".
+        #: (kind, text, block number, inside the marked main text); kind is a tag name, "word", or "outside"
+        #: for words beside the marked main text.
         self.events: list[tuple[str, str, int, bool]] = []
         self.open: list[tuple[str, bool]] = []
         self.block = self.aside = self.main = 0
         self.feed(html)
         self.close()
+        if any(main for *_, main in self.events):
+            self.events = [("outside" if kind == "word" and not main else kind, text, block, main)
+                           for kind, text, block, main in self.events]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":  # a head that was never closed ends here
@@ -49,7 +58,10 @@ class Page(HTMLParser):
         self._mark(tag)
         if tag not in VOID:
             names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            aside = tag in ASIDE or (tag not in MAIN | {"body", "html"} and bool(ASIDE_NAMES.search(names)))
+            marks = COMMENT_NAMES if tag in MAIN else ASIDE_NAMES
+            # The header of an article holds its title; other headers belong to the site.
+            aside = tag not in {"body", "html"} and bool(
+                tag in ASIDE and not (tag == "header" and self.main) or marks.search(names))
             self.open.append((tag, aside))
             self.aside += aside
             self.main += tag in MAIN
@@ -61,7 +73,8 @@ class Page(HTMLParser):
         self._mark(tag)
 
     def handle_data(self, data: str) -> None:
-        self.events.append(("aside" if self.aside else "word", data, self.block, self.main > 0))
+        if not self.aside:
+            self.events.append(("word", data, self.block, self.main > 0))
 
     def _leave(self) -> str:
         tag, aside = self.open.pop()
@@ -70,11 +83,9 @@ class Page(HTMLParser):
         return tag
 
     def _mark(self, tag: str) -> None:
-        if tag == "br":
-            self.events.append((tag, " ", self.block, self.main > 0))
-            return
-        self.block += tag not in INLINE
-        self.events.append((tag, "", self.block, self.main > 0))
+        self.block += tag not in INLINE | {"br"}
+        if not self.aside:
+            self.events.append((tag, " " if tag == "br" else "", self.block, self.main > 0))
 
 
 def learn_weights(pages: DataFrame, sample: int = 500) -> dict[str, float]:
@@ -86,7 +97,7 @@ def learn_weights(pages: DataFrame, sample: int = 500) -> dict[str, float]:
             seen = Counter()
             for html in batch["html"]:
                 for kind, text, _, main in Page(html).events:
-                    seen[kind, main] += len(text.split()) if kind in ("word", "aside") else 1
+                    seen[kind, main] += len(text.split()) if kind in WORDS else 1
             yield pd.DataFrame([(k, m, n) for (k, m), n in seen.items()], columns=["kind", "main", "n"])
 
     counts = {(r.kind, r.main): r.n for r in marked.select("html").mapInPandas(count, "kind string, main boolean, n long")
@@ -102,15 +113,14 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     best = total = 0.0
     start, region = 0, (0, 0)
     for at, (kind, text, _, _) in enumerate(events):
-        total += weights.get(kind, -0.1) * (len(text.split()) if kind in ("word", "aside") else 1)
+        total += weights.get(kind, -0.1) * (len(text.split()) if kind in WORDS else 1)
         if total <= 0:
             total, start = 0.0, at + 1
         elif total > best:
             best, region = total, (start, at + 1)
     blocks: dict[int, list[str]] = {}
-    for kind, text, block, _ in events[slice(*region)]:
-        if kind != "aside":
-            blocks.setdefault(block, []).append(text)
+    for _, text, block, _ in events[slice(*region)]:
+        blocks.setdefault(block, []).append(text)
     return "\n".join(text for parts in blocks.values() if (text := " ".join("".join(parts).split())))
 
 

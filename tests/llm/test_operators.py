@@ -162,6 +162,16 @@ def test_main_text(spark):
     assert {r.page_id: r.text for r in html.extract_text(pages).collect()} == {1: "A&B\none two three\nfour", 2: "", 3: ""}
 
 
+def test_main_text_keeps_both_sides_of_an_advert(spark):
+    """The page is made up: an advert longer than the article's end, reader comments, and a notice without a class."""
+    advert = f"<div class='ad'>{'<p>buy this now</p>' * 30}</div>"
+    page = (f"<body><header>Site</header><p>We use small files to remember you on this site</p><article><header><h1>Title</h1></header>"
+            f"<p>first part of it</p>{advert}<p>the end</p></article><article class='comment'><p>I disagree with all of it</p></article>"
+            f"<p>All rights reserved by the owners of this site</p></body>")
+    pages = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    assert html.extract_text(pages).first().text == "Title\nfirst part of it\nthe end"
+
+
 def test_language_of_held_out_rows(spark, sf_dir):
     rows = language.document_languages(spark, sf_dir).join(spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id")
     right, total = rows.where("held_out AND lang IS NOT NULL AND lang_pred <> 'und'").agg(
