@@ -33,7 +33,9 @@ log = logging.getLogger(__name__)
 
 SCENE_TOPIC = "sg07-scene"
 RECORD_TOPIC = "mx3-records"
-TOPIC_FILE = "topic_messages.parquet"
+#: The landed topic table.  As a pattern it matches a single file as well as a folder of files; a file
+#: stream refuses the plain path of a single file.
+TOPIC_TABLE = "topic_messages.parque[t]"
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -45,7 +47,7 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 
 
 def _replay(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:
-    return read_landed_topic(spark, root, file_glob=TOPIC_FILE, topics=topics)
+    return read_landed_topic(spark, f"{root}/{TOPIC_TABLE}", topics=topics)
 
 
 def _run_twice(start) -> None:
@@ -98,7 +100,7 @@ def land_messages(stream: DataFrame, path: str, checkpoint: str, trigger: dict |
 def topic_landing(spark: SparkSession, root: str) -> DataFrame:
     """Land message bodies, restart from the checkpoint, and read the landed files back."""
     out, ck = scratch_path(spark, "topic_landing"), scratch_path(spark, "topic_landing_ck")
-    _run_twice(lambda: land_messages(read_landed_topic(spark, root, file_glob=TOPIC_FILE, max_files_per_trigger=1),
+    _run_twice(lambda: land_messages(read_landed_topic(spark, f"{root}/{TOPIC_TABLE}", max_files_per_trigger=1),
                                      out, ck))
     return spark.read.parquet(out).select("topic", "partition", "offset", "value")
 
@@ -221,24 +223,41 @@ def latest_per_key(log_rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in vals])
 
 
+def _batch_folders(path: str):
+    """Write each micro-batch to its own folder, which a replayed batch overwrites."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    return each
+
+
 def stream_windowed_counts(stream: DataFrame, path: str, checkpoint: str, window: str = "10 minutes",
-                           delay: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
-    """Messages per topic in aligned windows of arrival time; state dropped behind the watermark."""
-    counts = (stream.withWatermark("timestamp", delay)
-                    .groupBy("topic", F.window("timestamp", window).alias("w"))
-                    .agg(F.count(F.lit(1)).alias("messages"))
-                    .select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                            "messages"))
-    return (counts.writeStream.outputMode("update").foreachBatch(_keyed_log_writer(path))
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Messages per topic in aligned windows of arrival time, counted within each micro-batch.
+
+    No state is kept between batches, so no message is too late to count; ``window_totals`` adds
+    the batches up.
+    """
+    write = _batch_folders(path)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy("topic", F.window("timestamp", window).alias("w")).agg(F.count(F.lit(1)).alias("messages"))
+              .select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages"),
+              batch_id)
+
+    return (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def window_totals(counts: DataFrame) -> DataFrame:
+    """Messages per topic and window over all micro-batches that ``stream_windowed_counts`` wrote."""
+    return counts.groupBy("topic", "window_start", "window_end").agg(F.sum("messages").alias("messages"))
 
 
 def streaming_windowed_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages per topic and ten-minute arrival window, after the stream."""
     out, ck = scratch_path(spark, "windowed_counts"), scratch_path(spark, "windowed_counts_ck")
     _run_twice(lambda: stream_windowed_counts(_replay(spark, root), out, ck))
-    return latest_per_key(spark.read.parquet(out), ["topic", "window_start"]).select(
-        "topic", "window_start", "window_end", "messages")
+    return window_totals(spark.read.parquet(out))
 
 
 def stream_dedup(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -272,25 +291,20 @@ def streaming_dedup(spark: SparkSession, root: str) -> DataFrame:
         "topic", "key", "value", "copies", "first_timestamp", "first_partition", "first_offset")
 
 
-def stream_active_players(stream: DataFrame, path: str, checkpoint: str, lateness: str = "4 days",
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Distinct (UTC event day, player) pairs of main-scene entries, deduplicated in watermarked state.
+def stream_active_players(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Distinct (UTC event day, player) pairs of main-scene entries in each micro-batch.
 
-    The watermark runs on the event day's start, ``lateness`` behind the
-    latest day seen, so messages arriving days after their event still count
-    while state for long-closed days is dropped.
+    No state is kept between batches, so late messages count however late they are; a pair may
+    come from several batches, which a distinct count over the output evens out.
     """
     lines = parse_messages(stream, SCENE_LINE_DDL, topic=SCENE_TOPIC)
     ms = F.col("event_created_at")
-    day_ms = ms - F.pmod(ms, F.lit(86_400_000))
     pairs = (lines.where((F.col("event_name") == "MAIN_SCENE") & F.col("event_payload.userInfo.id").isNotNull()
                          & ms.isNotNull())
-             .select(F.timestamp_millis(day_ms).alias("day"), epoch_date(ms, "ms").alias("date_str"),
-                     F.col("event_payload.userInfo.id").alias("user_id"))
-             .withWatermark("day", lateness)
-             .dropDuplicates(["day", "user_id"]))
-    return (pairs.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+             .select(epoch_date(ms, "ms").alias("date_str"), F.col("event_payload.userInfo.id").alias("user_id")))
+    write = _batch_folders(path)
+    return (pairs.writeStream.foreachBatch(lambda batch, batch_id: write(batch.distinct(), batch_id))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
 def streaming_active_users(spark: SparkSession, root: str) -> DataFrame:

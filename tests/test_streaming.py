@@ -13,6 +13,7 @@ import tempfile
 
 import oracle
 import pytest
+from pyspark.sql import functions as F
 
 from loglift.plans.workspace import scratch_table
 from loglift.streaming import jobs
@@ -84,13 +85,11 @@ def test_dedup_and_windows_over_several_batches(spark, split_topic, duck):
     dd_out, dd_ck, w_out, w_ck = (folder + s for s in ("_d", "_dc", "_w", "_wc"))
     jobs.run_to_end(jobs.stream_dedup(read_landed_topic(spark, folder, max_files_per_trigger=1), dd_out, dd_ck))
     jobs.run_to_end(jobs.stream_windowed_counts(read_landed_topic(spark, folder, max_files_per_trigger=1), w_out,
-                                                w_ck, delay="30 days"))
+                                                w_ck))
     dedup = jobs.latest_per_key(spark.read.parquet(dd_out), ["topic", "key", "value"]).select(
         "topic", "key", "value", "copies", "first_timestamp", "first_partition", "first_offset")
     oracle.assert_same_rows(dedup, duck, jobs.STREAMING_DEDUP_SQL)
-    windows = jobs.latest_per_key(spark.read.parquet(w_out), ["topic", "window_start"]).select(
-        "topic", "window_start", "window_end", "messages")
-    oracle.assert_same_rows(windows, duck, jobs.STREAMING_WINDOWED_COUNTS_SQL)
+    oracle.assert_same_rows(jobs.window_totals(spark.read.parquet(w_out)), duck, jobs.STREAMING_WINDOWED_COUNTS_SQL)
 
 
 def test_record_tables_skip_replayed_batches(spark, split_topic, duck):
@@ -112,6 +111,20 @@ def test_active_users_count_late_messages(spark, sf_dir, duck):
     oracle.assert_same_rows(jobs.streaming_active_users(spark, sf_dir), duck, jobs.STREAMING_ACTIVE_USERS_SQL)
 
 
+def test_topic_table_stored_as_a_folder_is_read_in_full(spark, split_topic, duck):
+    """Files in mixed time order, one per micro-batch: late messages count too."""
+    folder, src, files = _feed(split_topic, "landed")
+    table = os.path.join(folder, "topic_messages.parquet")
+    os.makedirs(table)
+    _land(src, table, files)
+    oracle.assert_same_rows(jobs.streaming_windowed_counts(spark, folder), duck, jobs.STREAMING_WINDOWED_COUNTS_SQL)
+    out, ck = folder + "_players", folder + "_players_ck"
+    for _ in range(2):
+        jobs.run_to_end(jobs.stream_active_players(read_landed_topic(spark, table, max_files_per_trigger=1), out, ck))
+    players = spark.read.parquet(out).groupBy("date_str").agg(F.count_distinct("user_id").alias("active_users"))
+    oracle.assert_same_rows(players, duck, jobs.STREAMING_ACTIVE_USERS_SQL)
+
+
 def test_tail_and_preview_cover_every_message(spark, sf_dir, duck):
     total = duck.execute("SELECT count(*) FROM topic_messages").fetchone()[0]
     assert jobs.topic_tail(spark, sf_dir).count() == total
