@@ -347,7 +347,7 @@ def stream_json_preview(stream: DataFrame, path: str, checkpoint: str, rows: int
 def topic_json_preview(spark: SparkSession, root: str) -> DataFrame:
     """Ten parsed rows per micro-batch, each batch parsed with its own inferred schema."""
     out, ck = scratch_path(spark, "json_preview"), scratch_path(spark, "json_preview_ck")
-    run_to_end(stream_json_preview(read_landed_topic(spark, root, file_glob=TOPIC_FILE), out, ck))
+    run_to_end(stream_json_preview(read_landed_topic(spark, f"{root}/{TOPIC_TABLE}"), out, ck))
     return spark.read.parquet(out)
 
 

@@ -118,6 +118,7 @@ def test_topic_table_stored_as_a_folder_is_read_in_full(spark, split_topic, duck
     os.makedirs(table)
     _land(src, table, files)
     oracle.assert_same_rows(jobs.streaming_windowed_counts(spark, folder), duck, jobs.STREAMING_WINDOWED_COUNTS_SQL)
+    assert jobs.topic_json_preview(spark, folder).count() == 10
     out, ck = folder + "_players", folder + "_players_ck"
     for _ in range(2):
         jobs.run_to_end(jobs.stream_active_players(read_landed_topic(spark, table, max_files_per_trigger=1), out, ck))
