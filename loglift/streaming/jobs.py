@@ -81,10 +81,10 @@ def tail_to_files(stream: DataFrame, path: str, checkpoint: str, trigger: dict |
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def topic_tail(spark: SparkSession, root: str, topics: tuple[str, ...] = (SCENE_TOPIC, RECORD_TOPIC)) -> DataFrame:
-    """Every message's key and body as text, from the start of the subscribed topics."""
+def topic_tail(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:
+    """Every message's key and body as text, from the start of the subscribed topics (all unless ``topics`` lists some)."""
     out, ck = scratch_path(spark, "topic_tail"), scratch_path(spark, "topic_tail_ck")
-    run_to_end(tail_to_files(_replay(spark, root, list(topics)), out, ck))
+    run_to_end(tail_to_files(_replay(spark, root, topics), out, ck))
     return spark.read.parquet(out).select("key", "value")
 
 

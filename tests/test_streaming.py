@@ -133,6 +133,16 @@ def test_tail_and_preview_cover_every_message(spark, sf_dir, duck):
     assert 0 < len(preview) <= 10 and all(r.schema.startswith("STRUCT<") for r in preview)
 
 
+def test_tail_reads_every_topic_unless_some_are_listed(spark):
+    """The messages are made up."""
+    root = tempfile.mkdtemp(prefix="topics-", dir="/tmp")
+    rows = [(b"a", b"1", "sg07-scene"), (b"b", b"2", "another-topic"), (None, b"3", "mx3-records")]
+    (spark.createDataFrame(rows, "key binary, value binary, topic string").coalesce(1)
+          .write.parquet(f"{root}/topic_messages.parquet"))
+    assert {tuple(r) for r in jobs.topic_tail(spark, root).collect()} == {("a", "1"), ("b", "2"), (None, "3")}
+    assert [tuple(r) for r in jobs.topic_tail(spark, root, ["another-topic"]).collect()] == [("b", "2")]
+
+
 def test_generic_sinks_round_trip(spark, sf_dir, duck):
     from loglift.streaming import sinks
     from loglift.streaming.topics import decode_message
