@@ -172,6 +172,19 @@ def test_main_text_keeps_both_sides_of_an_advert(spark):
     assert html.extract_text(pages).first().text == "Title\nfirst part of it\nthe end"
 
 
+@pytest.mark.parametrize("page", [
+    *[f"<div {name}><article><p>one two</p><p>three</p></article><div class='sidebar'>x</div></div>" for name in (
+        "class='layout has-sidebar'", "class='site no-sidebar'", "id='content' class='with-header'", "class='right-sidebar'")],
+    "<form><div class='banner'><main><p>one two</p><p>three</p></main></div></form>",
+    "<article><p>one two</p><section id='related-work'><p>three</p></section><div id='related'>x</div></article>",
+    "<article><p class='share'>x<p>one two<ul><li class='ad'>x<li>three</ul></article>",
+    "<div class='content'><p>one two</p><p>three</p></div><div class='related-posts'><article>x</article></div>",
+    "<main></main><p>one two</p><p>three</p>"])
+def test_only_asides_are_left_out(page):
+    """The pages are made up."""
+    assert html.main_text(page, {"word": 1.0, "outside": -1.0}) == "one two\nthree"
+
+
 def test_language_of_held_out_rows(spark, sf_dir):
     rows = language.document_languages(spark, sf_dir).join(spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id")
     right, total = rows.where("held_out AND lang IS NOT NULL AND lang_pred <> 'und'").agg(
