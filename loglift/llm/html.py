@@ -3,8 +3,9 @@
 Words score positive and tags negative; one linear scan finds the contiguous part of the page with
 the highest sum.  The scores are log-odds of lying inside the main text, learned from pages whose
 authors marked it with an ``article`` or ``main`` element.  On such pages, words outside that element
-score negative too.  Menus, adverts and the like are left out before the scan, so that one in the
-middle of an article does not cut it in two.
+score negative too, and nothing inside it does, so that marked main text is always taken whole.  Menus,
+adverts and the like are left out before the scan, tags included, so that one in the middle of an
+article does not cut it in two.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def _named(words: str) -> re.Pattern:
 #: Names that mark such an element.
 ASIDE_NAMES = _named(
     r"ads?|advert[a-z]*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|menu|nav(?:bar|igation|links|list|menu)?"
-    r"|newsletter|notice|popup|promo[a-z]*|related|share|sidebar|social|sponsor\w*|subscribe")
+    r"|newsletter|notice|popup|promo[a-z]*|related|share|sidebar|social|sponsor[a-z]*|subscribe")
 MAIN = {"article", "main"}
 #: Names that make even an ``article`` element an aside: each reader comment may be one.
 COMMENT_NAMES = _named(r"comments?|reply|replies")
@@ -185,19 +186,24 @@ def learn_weights(pages: DataFrame, sample: int = 500) -> dict[str, float]:
 
 
 def main_text(html: str | None, weights: dict[str, float]) -> str:
-    """The main text of one page: blocks joined by newlines, white space inside a block made one space."""
+    """The main text of one page: blocks joined by newlines, white space inside a block made one space.
+
+    Main text that the page marks is there in full, in several elements too, and nothing from beside it.
+    """
     events = Page(html or "").events
     best = total = 0.0
     start, region = 0, (0, 0)
-    for at, (kind, text, _, _) in enumerate(events):
-        total += weights.get(kind, -0.1) * (len(text.split()) if kind in WORDS else 1)
+    for at, (kind, text, _, main) in enumerate(events):
+        score = weights.get(kind, -0.1) * (len(text.split()) if kind in WORDS else 1)
+        total += max(score, 0.0) if main else score
         if total <= 0:
             total, start = 0.0, at + 1
         elif total > best:
             best, region = total, (start, at + 1)
     blocks: dict[int, list[str]] = {}
-    for _, text, block, _ in events[slice(*region)]:
-        blocks.setdefault(block, []).append(text)
+    for at, (kind, text, block, main) in enumerate(events):
+        if main or region[0] <= at < region[1] and kind != "outside":
+            blocks.setdefault(block, []).append(text)
     return "\n".join(text for parts in blocks.values() if (text := " ".join("".join(parts).split())))
 
 

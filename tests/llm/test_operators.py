@@ -185,6 +185,14 @@ def test_only_asides_are_left_out(page):
     assert html.main_text(page, {"word": 1.0, "outside": -1.0}) == "one two\nthree"
 
 
+def test_marked_main_text_is_whole():
+    """The page is made up; its tags weigh as much as they do where articles never hold them."""
+    advert = "<div class='ad'><div>buy</div></div>"
+    page = f"<article><h1>Title</h1>{advert}<div><div>one</div></div>{advert}<p>end</p></article><p>x</p><article>more</article>"
+    weights = {"word": 5.0, "outside": -5.0, "div": -5.0, "p": -5.0, "h1": -5.0}
+    assert html.main_text(page, weights) == "Title\none\nend\nmore"
+
+
 def test_language_of_held_out_rows(spark, sf_dir):
     rows = language.document_languages(spark, sf_dir).join(spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id")
     right, total = rows.where("held_out AND lang IS NOT NULL AND lang_pred <> 'und'").agg(
