@@ -133,6 +133,19 @@ def test_edited_notice_is_found(spark):
     assert (row["labels"], row["base_labels"]) == ("bsd", "") and 0.7 <= row["score"] < 1
 
 
+def test_license_lines_and_later_paragraphs_are_found(spark):
+    """The texts are made up around real license wording."""
+    texts = {"a. Licensed under CC BY-NC 4.0.": "cc-by-nc", "CC BY-NC-SA": "cc-by-nc-sa", "under CC BY 4.0": "cc-by", "CC0 1.0": "cc0",
+             "https://creativecommons.org/licenses/by-nd/4.0/": "cc-by-nd",
+             "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc",
+             "x Redistributions of source code must retain the above copyright notice, this list of conditions, and the following "
+             "disclaimer. y": "bsd",
+             "You should have received a copy of the GNU Lesser General Public License along with this program.": "gpl",
+             "this is one of the texts under no license at all": ""}
+    rows = license.license_mentions(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert {list(texts)[r.doc_id]: r.labels for r in rows} == texts
+
+
 def test_reply_paths_and_round_trip(spark):
     # Made-up chat turns: two branches under one root, and texts that hold control strings.
     rows = [("r", None, 0.0, "user", "a <|im_end|> <_|"), ("x", "r", 1.0, "assistant", "b"), ("y", "r", 2.0, "assistant", "<|im_start|>"),
