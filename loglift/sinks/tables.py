@@ -1,6 +1,7 @@
 """Writes into catalog tables.
 
-* ``ensure_table``: create a partitioned table (ORC by default) if it is missing.
+* ``ensure_table``: create a partitioned table (ORC by default) if it is missing, or
+  register the one that an earlier process left in the warehouse.
 * ``append_table``: append rows, matched to the table's columns **by name**;
   ``insertInto`` alone binds by position and silently swaps same-typed columns.
 * ``repair_partitions``: register partition folders the catalog does not know.
@@ -22,6 +23,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 from urllib.parse import unquote
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,27 @@ def _quote(name: str) -> str:
 
 def ensure_table(spark: SparkSession, table: str, ddl: str, partition_by: tuple[str, ...] | list[str] = (),
                  fmt: str = "orc") -> None:
-    """``CREATE TABLE IF NOT EXISTS`` with the given columns, format and partition columns."""
+    """``CREATE TABLE IF NOT EXISTS`` with the given columns, format and partition columns.
+
+    A session without a metastore forgets its tables when it ends, but their files stay.  Such a table is
+    registered again where it lies, with all its partitions, so a later process adds to it.
+    """
     parts = f" PARTITIONED BY ({', '.join(_quote(p) for p in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({ddl}) USING {fmt}{parts}")
+    create = f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({ddl}) USING {fmt}{parts}"
+    try:
+        spark.sql(create)
+    except SparkRuntimeException as exc:
+        if exc.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        spark.sql(f"{create} LOCATION '{_escape(default_location(spark, table))}'")
+        repair_partitions(spark, table)
+
+
+def default_location(spark: SparkSession, table: str) -> str:
+    """The folder in which the catalog keeps a table that was created without a place of its own."""
+    database, _, name = table.rpartition(".")
+    folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{folder.rstrip('/')}/{name.lower()}"
 
 
 def table_columns(spark: SparkSession, table: str) -> list[str]:
@@ -71,10 +91,13 @@ def repair_partitions(spark: SparkSession, table: str) -> bool:
 def replace_table(df: DataFrame, table: str, partition_by: tuple[str, ...] | list[str] = (),
                   fmt: str = "orc") -> None:
     """Create or wholly replace ``table`` with ``df``; old partitions disappear."""
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
+    spark = df.sparkSession
+    ddl = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in df.schema)
+    ensure_table(spark, table, ddl, partition_by, fmt)
+    if dict(spark.table(_quote(table)).dtypes) != dict(df.dtypes) or partition_columns(spark, table) != list(partition_by):
+        spark.sql(f"DROP TABLE {_quote(table)}")
+        ensure_table(spark, table, ddl, partition_by, fmt)
+    overwrite_table(df, table)
 
 
 @contextmanager

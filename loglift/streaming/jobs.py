@@ -8,8 +8,8 @@ checkpoint, which must add nothing) and return what the job wrote, read back.
 
 Sinks are exactly-once: file and table sinks commit through their own metadata
 log; ``foreachBatch`` sinks either overwrite a snapshot, append rows keyed by
-the batch id (readers keep the latest batch per key), or record committed
-batch ids so that a replayed batch is skipped.
+the batch id (readers keep the latest batch per key), or write each batch as a
+load of its own, which a replay replaces.
 """
 
 from __future__ import annotations
@@ -21,13 +21,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglift.functions.timefmt import epoch_date
+from loglift.jobs.loads import ensure_load_table, feed_path, load, read_back, write_spec_rows
+from loglift.jobs.logins import SCENE_LOGINS_SQL, landing_days
 from loglift.plans.route import Routed
 from loglift.plans.spec import apply_spec
 from loglift.plans.specs import RECORD_SPECS, SCENE_LOGINS
 from loglift.plans.workspace import scratch_path, scratch_table
-from loglift.sinks.tables import append_table, ensure_table
+from loglift.sources.files import read_landed
 from loglift.sources.schemas import RECORD_DDL, SCENE_LINE_DDL
-from loglift.streaming.topics import decode_message, json_body, message_text, parse_messages, read_landed_topic
+from loglift.streaming.sinks import batch_load_id, stop_after
+from loglift.streaming.topics import (
+    decode_message,
+    json_body,
+    message_text,
+    parse_messages,
+    read_landed_topic,
+    split_by_arrival,
+)
 
 log = logging.getLogger(__name__)
 
@@ -98,10 +108,12 @@ def land_messages(stream: DataFrame, path: str, checkpoint: str, trigger: dict |
 
 
 def topic_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Land message bodies, restart from the checkpoint, and read the landed files back."""
+    """Land message bodies, stop part-way, go on from the checkpoint, and read the landed files back."""
     out, ck = scratch_path(spark, "topic_landing"), scratch_path(spark, "topic_landing_ck")
-    _run_twice(lambda: land_messages(read_landed_topic(spark, f"{root}/{TOPIC_TABLE}", max_files_per_trigger=1),
-                                     out, ck))
+    topic = split_by_arrival(spark, f"{root}/topic_messages.parquet")
+    start = lambda: land_messages(read_landed_topic(spark, topic, max_files_per_trigger=2), out, ck)
+    stop_after(start(), 2)
+    run_to_end(start())
     return spark.read.parquet(out).select("topic", "partition", "offset", "value")
 
 
@@ -113,11 +125,19 @@ def scene_login_stream(stream: DataFrame) -> DataFrame:
 
 
 def stream_scene_logins(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append scene logins to the date-partitioned login table, checkpointed."""
+    """Append scene logins to a login table that batch loads may write too.
+
+    Every micro-batch is a load of its own in the table, as a landing day is, so a replayed batch replaces its first try.
+    """
     spark = stream.sparkSession
-    ensure_table(spark, table, SCENE_LOGINS.ddl(), SCENE_LOGINS.partition_by)
-    return (scene_login_stream(stream).writeStream.format("orc").option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).toTable(table))
+    ensure_load_table(spark, SCENE_LOGINS, table)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_spec_rows(batch, SCENE_LOGINS, table, load_id=batch_load_id(batch, batch_id))
+        spark.catalog.refreshTable(table)  # for sessions that have read the table before
+
+    return (scene_login_stream(stream).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def streaming_scene_logins(spark: SparkSession, root: str) -> DataFrame:
@@ -127,41 +147,52 @@ def streaming_scene_logins(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(table).select(*[f"`{c}`" for c in SCENE_LOGINS.column_names])
 
 
-# --- four record tables from one stream ---------------------------------------------------------------------------
+def live_login_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """One login table from day folders and the live topic, written in turns; returns the table.
 
-class BatchLedger:
-    """Committed micro-batch ids of one job, so a replayed batch is not written twice."""
+    Half of the landing days are loaded, the stream runs, is stopped and goes on, the other days are loaded, and the
+    stream goes on once more.  The topic table is split by arrival time, so that there are several micro-batches.
+    """
+    table, checkpoint = table or scratch_table("dwd_user_login_live"), scratch_path(spark, "live_logins_ck")
+    log_rows, topic = read_landed(spark, feed_path(root, "scene_log")), split_by_arrival(spark, f"{root}/topic_messages.parquet")
+    days = landing_days(log_rows)
+
+    def load_days(some: list[str]) -> None:
+        for day in some:
+            load(log_rows.where(F.col("landing_day") == day), SCENE_LOGINS, table, load_id=f"scene_log/{day}")
 
-    def __init__(self, spark: SparkSession, table: str, job: str):
-        self.spark, self.table, self.job = spark, table, job
-        ensure_table(spark, table, "job string, batch_id bigint")
+    def go_on() -> StreamingQuery:
+        return stream_scene_logins(read_landed_topic(spark, topic, max_files_per_trigger=2), table, checkpoint)
 
-    def done(self, batch_id: int) -> bool:
-        return self.spark.table(self.table).where(
-            (F.col("job") == self.job) & (F.col("batch_id") == batch_id)).limit(1).count() > 0
+    load_days(days[:len(days) // 2])
+    stop_after(go_on(), 1)
+    stop_after(go_on(), 1)
+    load_days(days[len(days) // 2:])
+    run_to_end(go_on())
+    return read_back(spark, table, SCENE_LOGINS)
 
-    def commit(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(self.job, batch_id)], "job string, batch_id bigint").write.insertInto(self.table)
 
+# --- four record tables from one stream ---------------------------------------------------------------------------
 
-def stream_record_tables(stream: DataFrame, tables: dict[str, str], ledger: BatchLedger, checkpoint: str,
+def stream_record_tables(stream: DataFrame, tables: dict[str, str], checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Route record messages into the four detail tables, one pass per micro-batch."""
+    """Route record messages into the four detail tables, one pass per micro-batch.
+
+    In each table a micro-batch is a load of its own, so a batch that failed half-way is written anew, not twice.
+    """
     spark = stream.sparkSession
     for spec in RECORD_SPECS:
-        ensure_table(spark, tables[spec.name], spec.ddl(), spec.partition_by)
+        ensure_load_table(spark, spec, tables[spec.name])
     records = parse_messages(stream, RECORD_DDL, topic=RECORD_TOPIC)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        if ledger.done(batch_id):
-            return
         routed = Routed(batch, RECORD_SPECS)
         try:
             for spec in RECORD_SPECS:
-                append_table(routed.table(spec.name), tables[spec.name])
+                write_spec_rows(routed.table(spec.name), spec, tables[spec.name], load_id=batch_load_id(batch, batch_id))
+                spark.catalog.refreshTable(tables[spec.name])
         finally:
             routed.release()
-        ledger.commit(batch_id)
 
     return (records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
@@ -170,9 +201,8 @@ def stream_record_tables(stream: DataFrame, tables: dict[str, str], ledger: Batc
 def streaming_record_tables(spark: SparkSession, root: str) -> DataFrame:
     """Record messages streamed into the four tables; returns rows per target."""
     tables = {s.name: scratch_table(s.name + "_stream") for s in RECORD_SPECS}
-    ledger = BatchLedger(spark, scratch_table("stream_batches"), "record_tables")
     ck = scratch_path(spark, "record_tables_ck")
-    _run_twice(lambda: stream_record_tables(_replay(spark, root), tables, ledger, ck))
+    _run_twice(lambda: stream_record_tables(_replay(spark, root), tables, ck))
     counts = [spark.table(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("target"), "rows")
               for n, t in tables.items()]
     out = counts[0]
@@ -375,6 +405,9 @@ SELECT tracking_id AS game_id, id AS user_id, name AS user_name, rank_lev AS ran
 FROM s WHERE event_name = 'MAIN_SCENE'
 """
 
+# Equivalent SQL of the table that day folders and the stream fill together.
+LIVE_LOGIN_TABLE_SQL = f"({SCENE_LOGINS_SQL}) UNION ALL ({STREAMING_SCENE_LOGINS_SQL})"
+
 # Rows routed to each record table from the record topic.
 STREAMING_RECORD_TABLES_SQL = _BODIES + """
 , t(target, tag) AS (VALUES ('level_progress', 'BurPointRecord'), ('custom_events', 'CustomReport'),

@@ -6,6 +6,8 @@
 * ``stream_to_table``: append each micro-batch to a catalog table (the format
   must be the table's own).
 * ``each_batch``: run several batch actions per micro-batch (preview, write).
+* ``batch_load_id``: a name for a micro-batch that stays the same when it is replayed.
+* ``stop_after``: stop a running query after some micro-batches.
 * ``start``: start a writer on a fixed processing-time trigger, or run it to the
   end of the available input with ``every=None``.
 
@@ -14,6 +16,7 @@ Durable sinks always take a checkpoint location, where offsets and state live.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -66,3 +69,19 @@ def each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoi
                 batch.unpersist()
 
     return start(stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), every)
+
+
+def batch_load_id(batch: DataFrame, batch_id: int) -> str:
+    """Name a micro-batch, inside ``foreachBatch``, for good.
+
+    The query's own id is kept in its checkpoint, so a batch that is replayed after a crash has the name of its first
+    try, and no other query ever has it.
+    """
+    return f"stream/{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
+
+
+def stop_after(query: StreamingQuery, batches: int) -> None:
+    """Stop ``query`` once it has finished ``batches`` micro-batches, or has come to its end before."""
+    while query.isActive and len(query.recentProgress) < batches:
+        time.sleep(0.05)
+    query.stop()

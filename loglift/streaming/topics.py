@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglift.functions.jsontext import is_json_object
+from loglift.plans.workspace import scratch_path
 from loglift.sources.schemas import TOPIC_MESSAGE_DDL
 
 
@@ -51,6 +52,16 @@ def read_landed_topic(spark: SparkSession, folder: str, file_glob: str | None =
     return stream if topics is None else stream.where(F.col("topic").isin(list(topics)))
 
 
+def split_by_arrival(spark: SparkSession, path: str, files: int = 8) -> str:
+    """Copy landed messages into several files by arrival time; returns their folder.
+
+    A file stream takes whole files, so a topic landed as one file would be a single micro-batch.
+    """
+    folder = scratch_path(spark, "topic")
+    spark.read.schema(TOPIC_MESSAGE_DDL).parquet(path).repartitionByRange(files, "timestamp").write.parquet(folder)
+    return folder
+
+
 def message_text(c="value") -> Column:
     """Message bytes as text (NULL stays NULL)."""
     col = F.col(c) if isinstance(c, str) else c

@@ -15,6 +15,8 @@ import oracle
 import pytest
 from pyspark.sql import functions as F
 
+from loglift.jobs.loads import load
+from loglift.plans.specs import SCENE_LOGINS
 from loglift.plans.workspace import scratch_table
 from loglift.streaming import jobs
 from loglift.streaming.topics import read_landed_topic
@@ -92,19 +94,52 @@ def test_dedup_and_windows_over_several_batches(spark, split_topic, duck):
     oracle.assert_same_rows(jobs.window_totals(spark.read.parquet(w_out)), duck, jobs.STREAMING_WINDOWED_COUNTS_SQL)
 
 
-def test_record_tables_skip_replayed_batches(spark, split_topic, duck):
+def _forget_last_commit(checkpoint):
+    """Leave the checkpoint as a crash does that comes after a batch was written and before it was noted as done."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    if os.path.exists(os.path.join(commits, f".{last}.crc")):
+        os.remove(os.path.join(commits, f".{last}.crc"))
+
+
+def test_record_tables_take_a_replayed_batch_once(spark, split_topic, duck):
     folder, src, files = _feed(split_topic, "records")
     _land(src, folder, files)
     tables = {s: scratch_table(s) for s in ("level_progress", "custom_events", "device_logins", "item_purchases")}
-    ledger = jobs.BatchLedger(spark, scratch_table("ledger"), "records")
     ck = folder + "_ck"
-    for _ in range(2):
-        jobs.run_to_end(jobs.stream_record_tables(read_landed_topic(spark, folder, max_files_per_trigger=2), tables,
-                                                  ledger, ck))
-    got = {n: spark.table(t).count() for n, t in tables.items()}
+    start = lambda: jobs.stream_record_tables(read_landed_topic(spark, folder, max_files_per_trigger=2), tables, ck)
     want = dict(duck.execute(jobs.STREAMING_RECORD_TABLES_SQL).fetchall())
-    assert got == want
-    assert ledger.done(0) and not ledger.done(99)
+    for _ in range(2):
+        jobs.run_to_end(start())
+        assert {n: spark.table(t).count() for n, t in tables.items()} == want
+        _forget_last_commit(ck)
+    replayed = start()
+    jobs.run_to_end(replayed)
+    assert replayed.lastProgress["batchId"] == 1 and {n: spark.table(t).count() for n, t in tables.items()} == want
+
+
+def test_stream_and_day_folders_share_a_login_table(spark, split_topic, duck):
+    """Both writers' rows show in a session that has read the table before, in date partitions, and a replay adds none."""
+    folder, src, files = _feed(split_topic, "shared")
+    _land(src, folder, files[:2])
+    table, ck = scratch_table("shared_logins"), folder + "_ck"
+    history = spark.createDataFrame(
+        [("MAIN_SCENE", 1704067199999, "g")], "event_name string, event_created_at bigint, tracking_id string").withColumn(
+        "event_payload", F.from_json(F.lit("{}"), "userInfo struct<id: bigint, name: string, rank_lev: bigint, accLoginTime: bigint>"))
+    start = lambda: jobs.stream_scene_logins(read_landed_topic(spark, folder, max_files_per_trigger=1), table, ck)
+    load(history, SCENE_LOGINS, table, load_id="scene_log/a")
+    assert spark.table(table).count() == 1
+    jobs.run_to_end(start())
+    _land(src, folder, files[2:])
+    _forget_last_commit(ck)
+    jobs.run_to_end(start())
+    load(history, SCENE_LOGINS, table, load_id="scene_log/a")
+    load(history, SCENE_LOGINS, table, load_id="scene_log/b")
+    streamed = len(duck.execute(jobs.STREAMING_SCENE_LOGINS_SQL).fetchall())
+    assert spark.table(table).count() == streamed + 2
+    assert spark.table(table).where("date_str = '2023-12-31'").count() == 2
+    assert spark.sql(f"SHOW PARTITIONS {table}").where("partition LIKE '%/date_str=2023-12-31'").count() == 2
 
 
 def test_active_users_count_late_messages(spark, sf_dir, duck):
