@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from loglift.functions.columns import as_column
 
 
+#: A quote after an even number of backslashes.
+BARE_QUOTE = r'(?<!\\)((?:\\\\)*)"'
+
+
 def trim_whitespace(c) -> Column:
     """Remove surrounding white space of any kind (spaces, tabs, line ends)."""
     return F.regexp_replace(as_column(c), r"^\s+|\s+$", "")
@@ -26,8 +30,9 @@ def strip_leading_quotes(c) -> Column:
 
 
 def unescape(c) -> Column:
-    """Undo JSON backslash escapes in a text that was the body of a JSON string."""
-    return F.get_json_object(F.concat(F.lit('"'), as_column(c), F.lit('"')), "$")
+    """Undo JSON backslash escapes in the whole text; quotes that are not escaped stay as they are."""
+    escaped = F.regexp_replace(as_column(c), BARE_QUOTE, r'$1\\"')
+    return F.get_json_object(F.concat(F.lit('"'), escaped, F.lit('"')), "$")
 
 
 def decode_record_text(c) -> Column:

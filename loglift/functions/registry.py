@@ -23,7 +23,7 @@ SQL_FUNCTIONS = {
     ),
     "lenient_long": (
         "txt STRING", "BIGINT",
-        "CASE WHEN trim(txt) RLIKE '^[+-]?([0-9]+\\\\.?[0-9]*|\\\\.[0-9]+)$' THEN "
+        "CASE WHEN trim(txt) RLIKE '^[+-]?([0-9]+\\\\.?[0-9]*|\\\\.[0-9]+)\\\\z' THEN "
         "try_cast(concat(regexp_extract(trim(txt), '^([+-]?)', 1), "
         "CASE WHEN regexp_extract(trim(txt), '^[+-]?([0-9]*)', 1) = '' THEN '0' "
         "ELSE regexp_extract(trim(txt), '^[+-]?([0-9]*)', 1) END) AS BIGINT) END",

@@ -17,7 +17,6 @@ named in the error, so a load never writes a partial result.
 
 from __future__ import annotations
 
-import posixpath
 import re
 
 from pyspark.errors import AnalysisException
@@ -60,16 +59,25 @@ def read_day(spark: SparkSession, root: str, day: str | None = None, schema: str
     """
     path = root.rstrip("/") + ("/" + day if day else "")
     df = read_json(spark, path, schema, recursive=True, what=f"feed day {day!r}" if day else "feed")
-    marker = re.escape("/" + posixpath.basename(root.rstrip("/")) + "/")
-    folder = F.regexp_extract(F.col("_metadata.file_path"), marker + r"([^/]+)/", 1)
+    # The root without its store, as file paths name it; the folder after the whole of it is the day.
+    place = re.sub(r"^[a-zA-Z][\w+.-]*:(//[^/]*)?", "", root.rstrip("/"))
+    path_text = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    folder = F.regexp_extract(path_text, re.escape(place) + r"/([^/]+)/", 1)
     return df.withColumn(day_column, folder)
 
 
 def read_topic_dump(spark: SparkSession, root: str, folder: str | None = None,
                     schema: str | None = None) -> DataFrame:
-    """A topic landed as JSON files, one folder (``partition=0``, ``2024``) or the whole root."""
+    """A topic landed as JSON files, one folder (``partition=0``, ``2024``) or the whole root.
+
+    Rows of the whole root get a column ``partition``, which is NULL outside ``partition=<n>`` folders.
+    """
     path = root.rstrip("/") + ("/" + folder if folder else "")
-    return read_json(spark, path, schema, recursive=True, what="topic folder")
+    rows = read_json(spark, path, schema, recursive=True, what="topic folder")
+    if folder:
+        return rows
+    number = F.regexp_extract(F.col("_metadata.file_path"), r"/partition=(\d+)/", 1)
+    return rows.withColumn("partition", number.try_cast("int"))
 
 
 def read_escaped_json(spark: SparkSession, path: str, schema: str, keep_rejected: bool = True) -> DataFrame:

@@ -180,3 +180,22 @@ def test_scalar_cases_with_ansi_off(spark):
         assert _one(spark, elapsed_ms(F.lit(9223372036854775807), "x"), -1, "bigint") is None
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_escapes_are_undone_over_the_whole_text(spark):
+    """Made-up lines: quotes that were never escaped, text after the object, escaped backslashes."""
+    from loglift.functions.jsontext import decode_record_text, is_json_object
+
+    lines = {r'"{"name":"a"}"': True, r'"{\"name\":\"a\"}" x': False, r'"{\"name\":\"a\\\"b\\\\\"}"': True,
+             r'"{\"name\":\"a\"}"': True, r'"{\"name\":\"a\"} x"': False, r'"{\"name\":\"a\"\"': False}
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    found = {r.line: r.ok for r in rows.select("line", is_json_object(decode_record_text("line")).alias("ok")).collect()}
+    assert found == lines
+
+
+def test_registered_cast_agrees_with_the_column_function(spark):
+    from loglift.functions.registry import register_functions
+
+    register_functions(spark)
+    rows = spark.createDataFrame([(v,) for v in ["12\n", "12", " 7.9 ", "-.5", "x", "", None]], "t string")
+    assert all(r[0] == r[1] for r in rows.select(F.expr("lenient_long(t)"), lenient_long("t")).collect())

@@ -306,3 +306,14 @@ def test_single_load_rerun_ignores_session_overwrite_mode(spark, sf_dir):
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     assert spark.table(table).count() == 0
+
+
+def test_folders_are_told_apart_below_the_whole_root(spark):
+    """Made-up feeds whose root repeats a folder name, and whose topic was dumped by partition."""
+    base = tempfile.mkdtemp(prefix="roots +-", dir="/tmp")
+    write_lines(os.path.join(base, "logs", "logs", "2024-01-02", "logs"), "a.json", ['{"a":1}'])
+    write_lines(os.path.join(base, "dump", "partition=3"), "a.json", ['{"a":1}'])
+    write_lines(os.path.join(base, "dump", "2024"), "a.json", ['{"a":2}'])
+    assert read_day(spark, os.path.join(base, "logs", "logs"), schema="a int").first().landing_day == "2024-01-02"
+    dump = read_topic_dump(spark, "file://" + os.path.join(base, "dump"), schema="a int")
+    assert {tuple(r) for r in dump.select("a", "partition").collect()} == {(1, 3), (2, None)}
