@@ -94,7 +94,8 @@ def _proved(rounds: list[DataFrame], tops: DataFrame) -> DataFrame:
         ends = tops.where(F.col("round") == number).select("part", F.lit(0).cast("long").alias("block"), "path", "about")
         if above is not None:
             ends = ends.unionByName(above.select("part", F.col("place").alias("block"), "path", "about"))
-        nodes = rounds[number].join(ends, ["part", "block"]).select("*", F.posexplode("items").alias("at", "item"))
+        # What comes from above is larger than the blocks that it is read from; it is not for a broadcast.
+        nodes = rounds[number].join(ends.hint("merge"), ["part", "block"]).select("*", F.posexplode("items").alias("at", "item"))
         above = nodes.select("part", (F.col("block") * BLOCK + F.col("at")).alias("place"), "item",
                              F.substring("level0", F.col("at") * WIDTH + 1, F.lit(WIDTH)).cast("string").alias("digest"),
                              F.concat(_siblings(), "path").alias("path"), "about")

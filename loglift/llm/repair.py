@@ -201,7 +201,8 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     def edits(kind: pd.Series, entry: pd.Series, end: pd.Series, last: pd.Series) -> pd.Series:
         return pd.Series([[{"edit": e, "new_role": r} for e, r in _edits(*way)] for way in zip(kind, entry, end, last)])
 
-    steps = (rows.join(crossed, ["part", "place"])
+    # The states come from Python, so Spark cannot tell how many there are; they are not for a broadcast.
+    steps = (rows.join(crossed.hint("merge"), ["part", "place"])
              .select(ROW_KEY, "place", "fault", edits("kind", "entry", "end", F.col("place") == F.col("total") - 1).alias("edits"))
              .select(ROW_KEY, "place", "fault", F.posexplode("edits").alias("step", "way")))
     own, gone = F.col("way.edit") != "I", F.col("way.edit") == "D"

@@ -220,6 +220,31 @@ def test_pieces_restore_every_text(docs):
     assert all(r.restored for r in rows) and all((r.n_pieces > 0) == bool(r.text) for r in rows)
 
 
+def test_pieces_are_the_best_of_all_segmentations():
+    """All ways to cut made-up texts, against a few made-up pieces."""
+    mark = sentencepiece.MARK
+    names = [mark, mark * 2, "a", "b", "ab", "ba", mark + "a", mark + "ab", "aba", "é", "bé", mark + "bb"]
+    scores = {i: -1.0 - (i * 7 % 5) for i in range(len(names))}
+    model = sentencepiece.PieceModel({i: n.encode() for i, n in enumerate(names)}, scores, list(range(100, 356)))
+    best = {"": 0.0}
+
+    def cost(text):  # text with markers for spaces
+        if text not in best:
+            ways = [scores[i] + cost(text[len(n):]) for i, n in enumerate(names) if text.startswith(n)]
+            best[text] = max([*ways, len(text[0].encode()) * model.byte_score + cost(text[1:])])
+        return best[text]
+
+    pick = random.Random(2)
+    texts = ["".join(pick.choices("aab bé☃", k=pick.randint(0, 12))) for _ in range(400)] + [None, "", "  ", mark, "a\0" + mark + " b", "\x01\x02a"]
+    found, restored = model.encode_all(sentencepiece.pa.array(texts))
+    assert restored.all()
+    for text, ids in zip(texts, found.to_pylist()):
+        assert model.decode(ids) == (text or "") and ids == model.encode(text)
+        if text and not set(text) & {mark, "\0"}:
+            total = sum(scores.get(i, model.byte_score) for i in ids)
+            assert total == pytest.approx(cost((" " + text).replace(" ", mark)))
+
+
 def test_katz_scores_match_plain_backoff(docs, texts):
     tokens = lambda t: re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER)) + [" "]
     train = [tokens(t) for i, t, _ in texts if i is not None and i < 30]
