@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Characters of text that are encoded together, so that memory does not grow with a batch.
-SLICE_CHARS = 8 << 20
+SLICE_CHARS = 2 << 20
 
 
 class DoubleArrayTrie:
