@@ -10,6 +10,7 @@ ordered per key to carry state from one bucket into the next.
 * ``previous_in_order``: the previous row's values in per-key time order.
 * ``next_in_order``: the next row's values in per-key time order.
 * ``running_count``: a per-key running count of flagged rows.
+* ``running_sum``: a per-key running sum.
 * ``sessionize``: split per-key event streams at idle gaps.
 * ``value_runs``: maximal runs of an unchanged value, with their validity span.
 * ``asof_join``: attach the latest right-side row at or before each left row.
@@ -91,6 +92,20 @@ def running_count(df: DataFrame, keys: list[str], order: list[str], flag: str, o
                  .drop("__local", "__offset", b))
 
 
+def running_sum(df: DataFrame, keys: list[str], time: str, value: str, out: str,
+                bucket: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Add ``out`` = sum of ``value`` up to and including each row, per key; a key's times must differ."""
+    b = "__bucket"
+    data = df.withColumn(b, _bucket(F.col(time), bucket))
+    w = Window.partitionBy(*keys, b).orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = data.withColumn("__local", F.sum(value).over(w))
+    wk = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (local.groupBy(*keys, b).agg(F.sum(value).alias("__sum"))
+               .select(*keys, b, F.coalesce(F.sum("__sum").over(wk), F.lit(0)).alias("__earlier")))
+    return (local.join(earlier, [*keys, b]).withColumn(out, F.col("__earlier") + F.col("__local"))
+            .drop("__local", "__earlier", b))
+
+
 def sessionize(df: DataFrame, keys: list[str], ts_ms: str, gap_ms: int,
                bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Sessions per key: maximal runs where each event is at most ``gap_ms`` after the previous.

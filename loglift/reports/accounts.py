@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loglift.functions.casts import lenient_long
 from loglift.jobs.accounts import ACCOUNT_SESSIONS_SQL, lenient_long_sql, account_records, account_session_rows
 from loglift.operators.graph import bipartite_components
+from loglift.operators.ordered import next_in_order, running_sum
 
 _A = f"WITH a AS ({ACCOUNT_SESSIONS_SQL})"
 
@@ -107,6 +108,42 @@ FROM r GROUP BY servername
 """
 
 
+def shared_use_of(sessions: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Seconds at which an account is in use on several machines, from its sessions (gameuserid, machinecode, starttime, endtime).
+
+    First the sessions on each machine are merged: where their running count leaves or reaches zero, the machine's use begins
+    or ends.  The same sweep over these changes then counts the machines of an account.  Both run per hour and key.
+    """
+    ends = F.explode(F.array(F.struct(F.col("starttime").alias("t"), F.lit(1).alias("d")),
+                             F.struct(F.col("endtime").alias("t"), F.lit(-1).alias("d"))))
+    machine = ["gameuserid", "machinecode"]
+    steps = sessions.distinct().select(*machine, ends.alias("e")).groupBy(*machine, F.col("e.t").alias("t")).agg(F.sum("e.d").alias("d"))
+    open_now = running_sum(steps, machine, "t", "d", "open", bucket_seconds)
+    change = F.when(F.col("open") == F.col("d"), F.signum("open")).otherwise(F.when(F.col("open") == 0, -1).otherwise(0))
+    uses = (open_now.withColumn("d", change.cast("long")).groupBy("gameuserid", "t").agg(F.sum("d").alias("d")))
+    machines = next_in_order(running_sum(uses, ["gameuserid"], "t", "d", "machines", bucket_seconds), ["gameuserid"], ["t"], ["t"], bucket_seconds)
+    return (machines.where("machines > 1").groupBy("gameuserid")
+            .agg(F.sum(F.col("next_t") - F.col("t")).alias("shared_seconds"), F.max("machines").alias("peak_machines"), F.min("t").alias("first_shared")))
+
+
+def account_sharing(spark: SparkSession, root: str) -> DataFrame:
+    """Game accounts in use on two or more machines at once, for how long, on how many, and since when."""
+    sessions = account_records(spark, root).select(lenient_long("gameuserid").alias("gameuserid"), "machinecode", "starttime", "endtime")
+    return shared_use_of(sessions.where("gameuserid IS NOT NULL AND machinecode IS NOT NULL AND endtime > starttime"))
+
+
+ACCOUNT_SHARING_SQL = f"""
+WITH s AS (SELECT DISTINCT {lenient_long_sql("gameuserid")} AS gameuserid, machinecode, starttime, endtime
+           FROM account_log WHERE machinecode IS NOT NULL AND endtime > starttime),
+t AS (SELECT gameuserid, starttime AS t FROM s UNION SELECT gameuserid, endtime FROM s),
+slices AS (SELECT gameuserid, t, lead(t) OVER (PARTITION BY gameuserid ORDER BY t) AS until FROM t WHERE gameuserid IS NOT NULL),
+used AS (SELECT x.gameuserid, x.t, x.until, count(DISTINCT machinecode) AS machines
+         FROM slices x JOIN s ON s.gameuserid = x.gameuserid AND s.starttime <= x.t AND s.endtime > x.t GROUP BY ALL)
+SELECT gameuserid, CAST(sum(until - t) AS BIGINT) AS shared_seconds, max(machines) AS peak_machines, min(t) AS first_shared
+FROM used WHERE machines > 1 GROUP BY gameuserid
+"""
+
+
 def account_links(spark: SparkSession, root: str) -> DataFrame:
     """(account, resource) pairs: accounts sharing a machine code or an address are linked."""
     rows = account_records(spark, root).select(lenient_long("gameuserid").alias("gid"), "machinecode", "ip")

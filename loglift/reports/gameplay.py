@@ -7,7 +7,7 @@ of ``loglift.operators.ordered``, never a window over all of a player's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglift.functions.timefmt import epoch_date
@@ -286,3 +286,25 @@ SELECT map_id, date_str, count(*) AS battles, count(login_ms) AS after_session,
        avg(floor((event_ms - login_ms) / 1000)) AS avg_delay_s, CAST(max(floor((event_ms - login_ms) / 1000)) AS BIGINT) AS max_delay_s
 FROM m GROUP BY ALL
 """
+
+
+def map_progression_of(battles: DataFrame) -> DataFrame:
+    """Per player and map, the first day on it, beside the player's highest map and the highest checkpoint there."""
+    maps = battles.where("user_id IS NOT NULL AND map_id IS NOT NULL").groupBy("user_id", "map_id").agg(
+        F.min("date_str").alias("first_date"), F.max("check_id").alias("check_id"))
+    top = F.max(F.struct("map_id", "check_id")).over(Window.partitionBy("user_id"))  # a row per map, however much was played
+    return maps.withColumn("top", top).select("user_id", "map_id", "first_date", F.col("top.map_id").alias("highest_map"),
+                                              F.col("top.check_id").alias("highest_check"))
+
+
+def map_progression(spark: SparkSession, root: str) -> DataFrame:
+    """How far each player has come, and when each map was reached."""
+    return map_progression_of(battle_rows(spark, root))
+
+
+MAP_PROGRESSION_SQL = f"""
+WITH b AS (SELECT * FROM ({BATTLE_PLAYS_SQL}) WHERE user_id IS NOT NULL AND map_id IS NOT NULL),
+h AS (SELECT user_id, max(map_id) AS highest_map FROM b GROUP BY user_id),
+c AS (SELECT h.user_id, highest_map, max(check_id) AS highest_check FROM h JOIN b ON b.user_id = h.user_id AND b.map_id = highest_map GROUP BY ALL)
+SELECT b.user_id, b.map_id, min(date_str) AS first_date, highest_map, highest_check FROM b JOIN c ON c.user_id = b.user_id GROUP BY ALL
+"""

@@ -16,7 +16,7 @@ from loglift.jobs.loads import feed_path
 from loglift.jobs.logins import SCENE_LOGINS_SQL, SESSION_LOGINS_SQL, USER_LOGIN_TABLE_SQL, login_rows, \
     scene_login_rows, session_login_rows
 from loglift.operators.joins import join_null_safe
-from loglift.operators.ordered import longest_streak, value_runs
+from loglift.operators.ordered import longest_streak, next_in_order, value_runs
 from loglift.operators.quantiles import exact_lower_quantile
 from loglift.sources.files import read_landed
 
@@ -231,3 +231,63 @@ RETURN_INTERVALS_SQL = _LOGINS + """
 g AS (SELECT game_id, day - lag(day) OVER (PARTITION BY game_id, user_id ORDER BY day) AS gap FROM d)
 SELECT game_id, CAST(gap AS INTEGER) AS gap_days, count(*) AS returns FROM g WHERE gap IS NOT NULL GROUP BY ALL
 """
+
+
+def weekly_active_of(logins: DataFrame) -> DataFrame:
+    """Players per game and ISO week.  Each player also counts towards the week after, so no weeks are joined."""
+    week = F.date_trunc("week", F.to_date("date_str")).cast("date")
+    played = logins.where("user_id IS NOT NULL AND date_str IS NOT NULL").select("game_id", "user_id", week.alias("week")).distinct()
+    seen = F.explode(F.array(F.struct("week", F.lit(True).alias("now")), F.struct(F.date_add("week", 7).alias("week"), F.lit(False).alias("now"))))
+    players = (played.select("game_id", "user_id", seen.alias("s")).groupBy("game_id", "user_id", F.col("s.week").alias("week"))
+               .agg(F.bool_or("s.now").alias("now"), F.bool_or(~F.col("s.now")).alias("before")))
+    weeks = players.groupBy("game_id", "week").agg(
+        F.count_if("now").alias("active_users"), F.count_if("before").alias("previous_users"), F.count_if(F.col("now") & F.col("before")).alias("returned_users"))
+    return weeks.where("active_users > 0").select(
+        "game_id", F.col("week").cast("string").alias("week_start"), "active_users", "previous_users", "returned_users",
+        F.when(F.col("previous_users") > 0, F.col("returned_users") / F.col("previous_users")).alias("return_share"))
+
+
+def weekly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct players per game and ISO week, and how many of the week before came back."""
+    return weekly_active_of(login_rows(spark, root))
+
+
+WEEKLY_ACTIVE_USERS_SQL = _LOGINS + """
+, w AS (SELECT DISTINCT game_id, user_id, CAST(date_trunc('week', CAST(date_str AS DATE)) AS DATE) AS week
+        FROM logins WHERE user_id IS NOT NULL AND date_str IS NOT NULL),
+a AS (SELECT game_id, week, count(*) AS n FROM w GROUP BY ALL),
+r AS (SELECT w.game_id, w.week, count(*) AS n FROM w JOIN w p ON p.game_id IS NOT DISTINCT FROM w.game_id AND p.user_id = w.user_id
+      AND p.week = w.week - 7 GROUP BY ALL)
+SELECT a.game_id, CAST(a.week AS VARCHAR) AS week_start, a.n AS active_users, coalesce(p.n, 0) AS previous_users,
+       coalesce(r.n, 0) AS returned_users, coalesce(r.n, 0) / p.n AS return_share
+FROM a LEFT JOIN a p ON p.game_id IS NOT DISTINCT FROM a.game_id AND p.week = a.week - 7
+       LEFT JOIN r ON r.game_id IS NOT DISTINCT FROM a.game_id AND r.week = a.week
+"""
+
+
+def next_events_of(events: DataFrame) -> DataFrame:
+    """What follows each kind of event, from rows (game_id, user_id, event, ms) that may repeat."""
+    player = F.struct("game_id", "user_id").alias("player")  # a struct, so that players of a game named NULL stay together
+    ordered = next_in_order(events.select(player, "event", "ms").distinct(), ["player"], ["ms", "event"], ["event", "ms"])
+    steps = ordered.groupBy(F.col("player.game_id").alias("game_id"), "event", "next_event").agg(
+        F.count("*").alias("transitions"), (F.avg(F.col("next_ms") - F.col("ms")) / 1000).alias("avg_gap_seconds"))
+    total = F.sum("transitions").over(Window.partitionBy("game_id", "event"))
+    return steps.select("game_id", "event", "next_event", "transitions", (F.col("transitions") / total).alias("share"), "avg_gap_seconds")
+
+
+def scene_next_events(spark: SparkSession, root: str) -> DataFrame:
+    """What scene players do next after each kind of event, and how soon."""
+    rows = read_landed(spark, feed_path(root, "scene_log")).select(
+        F.col("tracking_id").alias("game_id"), F.col("event_payload.userInfo.id").alias("user_id"),
+        F.lower(F.trim("event_name")).alias("event"), F.col("event_created_at").alias("ms"))
+    return next_events_of(rows.where("user_id IS NOT NULL AND event IS NOT NULL AND ms IS NOT NULL"))
+
+
+SCENE_NEXT_EVENTS_SQL = """
+WITH e AS (SELECT DISTINCT tracking_id AS game_id, event_payload.userInfo.id AS user_id, lower(trim(event_name)) AS event, event_created_at AS ms
+           FROM scene_log WHERE event_payload.userInfo.id IS NOT NULL AND event_name IS NOT NULL AND event_created_at IS NOT NULL),
+n AS (SELECT *, lead(event) OVER w AS next_event, lead(ms) OVER w AS next_ms FROM e WINDOW w AS (PARTITION BY game_id, user_id ORDER BY ms, event))
+SELECT game_id, event, next_event, count(*) AS transitions, count(*) / sum(count(*)) OVER (PARTITION BY game_id, event) AS share,
+       avg(next_ms - ms) / 1000 AS avg_gap_seconds
+FROM n GROUP BY game_id, event, next_event
+"""

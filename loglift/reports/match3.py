@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loglift.functions.timefmt import epoch_time
 from loglift.jobs.loads import feed_path
 from loglift.jobs.records import CUSTOM_EVENTS_SQL, DEVICE_LOGINS_SQL, ITEM_PURCHASES_SQL, LEVEL_PROGRESS_SQL
+from loglift.operators.joins import join_null_safe
 from loglift.operators.ordered import asof_join, next_in_order
 from loglift.operators.quantiles import exact_lower_quantile
 from loglift.operators.topk import top_k
@@ -369,3 +370,48 @@ SELECT levelNum, count(*) FILTER (WHERE b) AS boosted_attempts, count(*) FILTER
          AS plain_win_rate
 FROM u GROUP BY levelNum
 """
+
+
+def cohort_spending(spark: SparkSession, root: str) -> DataFrame:
+    """What players have spent by age, per first day, install channel and currency.
+
+    A player's first day and channel come from one aggregation over all four record tables.  Purchases are summed per
+    player, day and currency before they meet their cohort, so a very frequent buyer is a few rows.
+    """
+    feeds = [(LEVEL_PROGRESS, "playerID", "triggerTime", "channelCode"), (CUSTOM_EVENTS, "userID", "createTime", "channelCode"),
+             (DEVICE_LOGINS, "userID", "createTime", "channelCode"), (ITEM_PURCHASES, "userID", "statTime", None)]
+    records = [_rows(spark, root, spec).select(F.col(player).alias("player"), F.col(time).alias("time"),
+                                               (F.col(channel) if channel else F.lit(None).cast("string")).alias("channelCode"))
+               for spec, player, time, channel in feeds]
+    seen = records[0].unionByName(records[1]).unionByName(records[2]).unionByName(records[3])
+    first_channel = F.min(F.when(F.col("channelCode").isNotNull(), F.struct("time", "channelCode")))
+    players = seen.where("player IS NOT NULL AND time IS NOT NULL").groupBy("player").agg(
+        F.substring(F.min("time"), 1, 10).alias("cohort_date"), first_channel["channelCode"].alias("channelCode"))
+    sizes = players.groupBy("cohort_date", "channelCode").agg(F.count("*").alias("cohort_users"))
+    spent = (_rows(spark, root, ITEM_PURCHASES).where("userID IS NOT NULL AND statTime IS NOT NULL AND price IS NOT NULL")
+             .groupBy(F.col("userID").alias("player"), "moneyType", "statDate").agg(F.sum("price").alias("amount")))
+    group = ["cohort_date", "channelCode", "moneyType"]
+    ages = (spent.join(players, "player").groupBy(*group, F.datediff(F.to_date("statDate"), F.to_date("cohort_date")).alias("day_offset"))
+            .agg(F.sum("amount").alias("amount")))
+    so_far = F.sum("amount").over(Window.partitionBy(*group).orderBy("day_offset"))
+    return (join_null_safe(ages.withColumn("cumulative_amount", so_far), sizes, ["cohort_date", "channelCode"])
+            .select(*group, "day_offset", "cohort_users", "amount", "cumulative_amount",
+                    (F.col("cumulative_amount") / F.col("cohort_users")).alias("per_user")))
+
+
+COHORT_SPENDING_SQL = f"""
+WITH buys AS (SELECT * FROM ({ITEM_PURCHASES_SQL}) WHERE "userID" IS NOT NULL AND "statTime" IS NOT NULL),
+r AS (SELECT "playerID" AS player, "triggerTime" AS t, "channelCode" AS c FROM ({LEVEL_PROGRESS_SQL})
+      UNION ALL SELECT "userID", "createTime", "channelCode" FROM ({CUSTOM_EVENTS_SQL})
+      UNION ALL SELECT "userID", "createTime", "channelCode" FROM ({DEVICE_LOGINS_SQL})
+      UNION ALL SELECT "userID", "statTime", NULL FROM buys),
+p AS (SELECT player, substr(min(t), 1, 10) AS cohort_date, arg_min(c, (t, c)) FILTER (c IS NOT NULL) AS channelCode
+      FROM r WHERE player IS NOT NULL AND t IS NOT NULL GROUP BY player),
+n AS (SELECT cohort_date, channelCode, count(*) AS cohort_users FROM p GROUP BY ALL),
+a AS (SELECT cohort_date, channelCode, "moneyType" AS moneyType, CAST("statDate"::DATE - cohort_date::DATE AS INTEGER) AS day_offset,
+             CAST(sum(price) AS BIGINT) AS amount FROM buys JOIN p ON player = "userID" WHERE price IS NOT NULL GROUP BY ALL)
+SELECT a.cohort_date, a.channelCode, moneyType, day_offset, cohort_users, amount,
+       CAST(sum(amount) OVER w AS BIGINT) AS cumulative_amount, sum(amount) OVER w / cohort_users AS per_user
+FROM a JOIN n ON n.cohort_date = a.cohort_date AND n.channelCode IS NOT DISTINCT FROM a.channelCode
+WINDOW w AS (PARTITION BY a.cohort_date, a.channelCode, moneyType ORDER BY day_offset)
+"""

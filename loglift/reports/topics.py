@@ -45,6 +45,46 @@ GROUP BY k.topic, k.key, n.n HAVING count(*) > 0.01 * n.n
 """
 
 
+def wilson_bounds(hits: Column, total: Column, z: float = 1.96) -> tuple[Column, Column]:
+    """Bounds of the Wilson score interval of a share; exactly 0 without hits, and 1 if all are hits."""
+    share, spread = hits / total, z * z / total
+    middle, reach = share + spread / 2, z * F.sqrt(share * (1 - share) / total + spread / (4 * total))
+    return (F.when(hits == 0, 0.0).otherwise((middle - reach) / (1 + spread)),
+            F.when(hits == total, 1.0).otherwise((middle + reach) / (1 + spread)))
+
+
+def conversion_of(players: DataFrame) -> DataFrame:
+    """Share of buyers per test group, from rows (ab_group, user_id, bought) of which a player may have many."""
+    each = players.groupBy("ab_group", "user_id").agg(F.max("bought").alias("bought"))
+    groups = each.groupBy("ab_group").agg(F.count("*").alias("players"), F.count_if("bought").alias("buyers"))
+    low, high = wilson_bounds(F.col("buyers"), F.col("players"))
+    return groups.withColumns({"conversion": F.col("buyers") / F.col("players"), "conversion_low": low, "conversion_high": high})
+
+
+def experiment_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers among the players of each test group of the running experiment, with the share's uncertainty."""
+    bodies = topic_messages(spark, root).where("topic = 'mx3-records'").select(json_body("value").alias("body"))
+    record = F.from_json("body", "name string, value struct<abGroup: string, userID: string>")
+    rows = bodies.where("body IS NOT NULL").select(record.alias("r")).where("r.value.abGroup IS NOT NULL AND r.value.userID IS NOT NULL")
+    return conversion_of(rows.select(F.col("r.value.abGroup").alias("ab_group"), F.col("r.value.userID").alias("user_id"),
+                                     F.coalesce(F.col("r.name") == "ComsumeReport", F.lit(False)).alias("bought")))
+
+
+EXPERIMENT_CONVERSION_SQL = """
+WITH m AS (SELECT try(decode(value)) AS body FROM topic_messages WHERE topic = 'mx3-records'),
+j AS (SELECT CASE WHEN (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT' THEN body END AS body FROM m),
+p AS (SELECT json_extract_string(body, '$.value.abGroup') AS ab_group, json_extract_string(body, '$.value.userID') AS user_id,
+             coalesce(json_extract_string(body, '$.name') = 'ComsumeReport', false) AS bought FROM j),
+g AS (SELECT ab_group, count(DISTINCT user_id) AS n, count(DISTINCT user_id) FILTER (bought) AS b
+      FROM p WHERE ab_group IS NOT NULL AND user_id IS NOT NULL GROUP BY ab_group),
+w AS (SELECT *, b / n AS p, 1.96 * 1.96 AS zz FROM g)
+SELECT ab_group, n AS players, b AS buyers, p AS conversion,
+       CASE WHEN b = 0 THEN 0.0 ELSE (p + zz / (2 * n) - 1.96 * sqrt(p * (1 - p) / n + zz / (4 * n * n))) / (1 + zz / n) END AS conversion_low,
+       CASE WHEN b = n THEN 1.0 ELSE (p + zz / (2 * n) + 1.96 * sqrt(p * (1 - p) / n + zz / (4 * n * n))) / (1 + zz / n) END AS conversion_high
+FROM w
+"""
+
+
 def json_kind(schema_text: Column) -> Column:
     """JSON type name of a value from its variant schema text."""
     return (F.when(schema_text.startswith("ARRAY"), F.lit("array"))

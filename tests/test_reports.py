@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 from collections import Counter, defaultdict
 
 import oracle
@@ -53,6 +54,12 @@ SQL_CASES = [
     (match3.purchase_after_fail, match3.PURCHASE_AFTER_FAIL_SQL),
     (match3.booster_win_lift, match3.BOOSTER_WIN_LIFT_SQL),
     (gameplay_reports.session_battle_delay, gameplay_reports.SESSION_BATTLE_DELAY_SQL),
+    (gameplay_reports.map_progression, gameplay_reports.MAP_PROGRESSION_SQL),
+    (login_reports.weekly_active_users, login_reports.WEEKLY_ACTIVE_USERS_SQL),
+    (login_reports.scene_next_events, login_reports.SCENE_NEXT_EVENTS_SQL),
+    (match3.cohort_spending, match3.COHORT_SPENDING_SQL),
+    (account_reports.account_sharing, account_reports.ACCOUNT_SHARING_SQL),
+    (topic_reports.experiment_conversion, topic_reports.EXPERIMENT_CONVERSION_SQL),
 ]
 
 
@@ -176,3 +183,49 @@ def test_topic_schema_profile_matches_json_walk(spark, sf_dir, duck):
 def test_heavy_hitters_are_exact_counts(spark, sf_dir):
     rows = topic_reports.heavy_hitter_keys(spark, sf_dir).collect()
     assert rows and all(r.messages_estimate > 0 for r in rows)
+
+
+def test_shared_use_matches_a_count_second_by_second(spark):
+    """Made-up sessions of three accounts on few machines: repeated, nested, touching and across hours."""
+    pick = random.Random(5)
+    rows = [(account, f"m{pick.randint(0, 3)}", start, start + pick.choice([1, 5, 30, 90])) for account in (1, 2)
+            for start in pick.choices(range(7100, 7500), k=40)]
+    rows += rows[:5] + [(3, "a", 0, 10), (3, "b", 10, 20)]
+    want = {}
+    for account in (1, 2, 3):
+        used = [len({machine for a, machine, start, end in rows if a == account and start <= t < end}) for t in range(7700)]
+        shared = [t for t, n in enumerate(used) if n > 1]
+        if shared:
+            want[account] = (len(shared), max(used), shared[0])
+    sessions = spark.createDataFrame(rows, "gameuserid long, machinecode string, starttime long, endtime long")
+    for bucket in (3600, 50):
+        assert {r[0]: tuple(r[1:]) for r in account_reports.shared_use_of(sessions, bucket).collect()} == want
+
+
+def test_next_events_follow_each_player(spark):
+    """Made-up events with repeats, ties, late rows, hours without events and a game without a name."""
+    rows = [("g", 1, "login", 0), ("g", 1, "shop", 500), ("g", 1, "fight", 500), ("g", 1, "login", 9_000_000), ("g", 1, "login", 0),
+            ("g", 2, "login", 10), (None, 1, "login", 3_599_999), (None, 1, "fight", 3_600_001), (None, 1, "login", 20_000_000)]
+    steps = defaultdict(list)
+    for player in {(game, user) for game, user, _, _ in rows}:
+        own = sorted({(ms, event) for game, user, event, ms in rows if (game, user) == player})
+        for (ms, event), (next_ms, after) in zip(own, [*own[1:], (None, None)]):
+            steps[player[0], event, after].append(None if after is None else (next_ms - ms) / 1000)
+    totals = Counter()
+    for (game, event, _), gaps in steps.items():
+        totals[game, event] += len(gaps)
+    want = {key: (len(gaps), len(gaps) / totals[key[:2]], None if key[2] is None else sum(gaps) / len(gaps)) for key, gaps in steps.items()}
+    events = spark.createDataFrame(rows, "game_id string, user_id long, event string, ms long")
+    found = {tuple(r[:3]): tuple(r[3:]) for r in login_reports.next_events_of(events).collect()}
+    assert found.keys() == want.keys() and all(found[k] == pytest.approx(want[k]) for k in want if k[2])
+    assert all(found[k] == want[k] for k in want if not k[2])
+
+
+def test_conversion_bounds_are_exact_at_both_ends(spark):
+    """Made-up groups: no buyer, only buyers, and one in four."""
+    rows = [("none", str(i), False) for i in range(9)] + [("all", str(i), True) for i in range(9)] + [("some", str(i % 8), i in (0, 9)) for i in range(16)]
+    found = {r.ab_group: r for r in topic_reports.conversion_of(spark.createDataFrame(rows, "ab_group string, user_id string, bought boolean")).collect()}
+    assert found["none"].conversion_low == 0.0 < found["none"].conversion_high < 0.4
+    assert found["all"].conversion_high == 1.0 > found["all"].conversion_low > 0.6
+    assert (found["some"].players, found["some"].buyers) == (8, 2)
+    assert (found["some"].conversion_low, found["some"].conversion_high) == pytest.approx((0.07147, 0.59072), abs=1e-4)
