@@ -1,12 +1,14 @@
-"""Connected components of a bipartite entity-resource graph, by label propagation.
+"""Connected components of a bipartite entity-resource graph, by label propagation with shortcuts.
 
 Entities (accounts) are linked through shared resources (devices, addresses).
-Each entity starts labelled with its own id; every round, a resource takes the
-smallest label of its entities and an entity takes the smallest label of its
-resources.  When no label changes, each label is the smallest entity id of its
-component.
+Each entity starts labelled with its own id.  Every round, a resource takes the
+smallest label of its entities, and an entity and the entity that it is labelled
+with take the smallest label of its resources; then every entity takes the label
+of the one that it is labelled with.  So labels jump ahead instead of moving one
+link at a time, and long chains settle in few rounds.  When no label changes, each
+label is the smallest entity id of its component.
 
-Every round is two joins and two grouped ``min`` aggregations, which combine
+Every round is a few joins and grouped ``min`` aggregations, which combine
 map-side, so a resource shared by very many entities is reduced before the
 shuffle; AQE splits the skewed join partition of such a resource.  The labels
 are checkpointed to shared storage each round, which keeps the plan short and
@@ -21,28 +23,24 @@ from pyspark.sql import functions as F
 from loglift.plans.workspace import cut_lineage
 
 
-def bipartite_components(links: DataFrame, entity: str = "entity", resource: str = "resource",
-                         max_rounds: int = 200) -> DataFrame:
+def bipartite_components(links: DataFrame, entity: str = "entity", resource: str = "resource") -> DataFrame:
     """``(entity, component)`` for every entity in ``links``; component = smallest entity id.
 
     ``links`` holds one row per (entity, resource) pair; entity ids must be orderable.
     """
-    edges = links.select(F.col(entity).alias("e"), F.col(resource).alias("r")).distinct()
-    edges = cut_lineage(edges)
+    edges = cut_lineage(links.select(F.col(entity).alias("e"), F.col(resource).alias("r")).distinct())
     labels = cut_lineage(edges.select("e").distinct().withColumn("label", F.col("e")))
-    for _ in range(max_rounds):
-        res_label = edges.join(labels, "e").groupBy("r").agg(F.min("label").alias("rl"))
-        proposed = edges.join(res_label, "r").groupBy("e").agg(F.min("rl").alias("pl"))
-        updated = (labels.join(proposed, "e", "left")
-                         .select("e", F.least("label", F.coalesce("pl", "label")).alias("label"),
-                                 (F.col("pl") < F.col("label")).alias("changed")))
-        updated = cut_lineage(updated)
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.drop("changed")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    changed = True
+    while changed:  # labels only ever get smaller, so this ends
+        smallest = edges.join(labels, "e").groupBy("r").agg(F.min("label").alias("offer"))
+        offers = edges.join(smallest, "r").groupBy("e").agg(F.min("offer").alias("offer"))
+        own = labels.join(offers, "e").select("e", "label", "offer")
+        offers = own.select("e", "offer").union(own.select(F.col("label").alias("e"), "offer")).groupBy("e").agg(F.min("offer").alias("offer"))
+        hooked = cut_lineage(labels.join(offers, "e").select("e", F.col("label").alias("before"), F.least("label", "offer").alias("label")))
+        ahead = hooked.select(F.col("e").alias("label"), F.col("label").alias("next"))
+        labels = cut_lineage(hooked.join(ahead, "label").select("e", F.col("next").alias("label"), (F.col("next") < F.col("before")).alias("moved")))
+        changed = not labels.where("moved").isEmpty()
+        labels = labels.drop("moved")
     return labels.select(F.col("e").alias(entity), F.col("label").alias("component"))
 
 

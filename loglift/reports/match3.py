@@ -415,3 +415,47 @@ SELECT a.cohort_date, a.channelCode, moneyType, day_offset, cohort_users, amount
 FROM a JOIN n ON n.cohort_date = a.cohort_date AND n.channelCode IS NOT DISTINCT FROM a.channelCode
 WINDOW w AS (PARTITION BY a.cohort_date, a.channelCode, moneyType ORDER BY day_offset)
 """
+
+
+def match3_player_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One row per player: level play, logins, devices and spending.
+
+    The four record tables are stacked as rows of the same few facts and summed up per player once, so no table is joined.
+    """
+    none = F.lit(None)
+    facts = {"date_text": "string", "attempt": "int", "login": "int", "purchase": "int", "winLevel": "bigint", "deviceID": "string",
+             "moneyType": "string", "price": "bigint"}
+
+    def stacked(spec, player: str, date: str, **own) -> DataFrame:
+        given = {"date_text": F.col(date)} | own
+        return _rows(spark, root, spec).select(F.col(player).alias("player_id"),
+                                               *[given.get(name, none).cast(kind).alias(name) for name, kind in facts.items()])
+
+    rows = (stacked(LEVEL_PROGRESS, "playerID", "triggerDate", attempt=F.lit(1), winLevel=F.col("winLevel"), deviceID=F.col("deviceID"))
+            .unionByName(stacked(CUSTOM_EVENTS, "userID", "createDate", deviceID=F.col("deviceID")))
+            .unionByName(stacked(DEVICE_LOGINS, "userID", "createDate", login=F.lit(1), deviceID=F.col("deviceID")))
+            .unionByName(stacked(ITEM_PURCHASES, "userID", "statDate", purchase=F.lit(1), moneyType=F.col("moneyType"), price=F.col("price"))))
+    # A very frequent player is summed up per device first, then over devices.
+    sums = ["attempt", "login", "purchase"]
+    spent = {f"{kind}_spent": F.sum(F.when(F.col("moneyType") == kind, F.col("price"))) for kind in ("coin", "gem", "cash")}
+    devices = rows.where("player_id IS NOT NULL").groupBy("player_id", "deviceID").agg(
+        F.min("date_text").alias("first_date"), F.max("date_text").alias("last_date"), F.max("winLevel").alias("highest_level"),
+        *[F.count(c).alias(c) for c in sums], *[total.alias(name) for name, total in spent.items()])
+    return devices.groupBy("player_id").agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"), F.sum("attempt").alias("attempts"),
+        F.max("highest_level").alias("highest_level"), F.sum("login").alias("logins"), F.count("deviceID").alias("devices"),
+        F.sum("purchase").alias("purchases"), *[_sum0(name).alias(name) for name in spent])
+
+
+MATCH3_PLAYER_PROFILE_SQL = f"""
+WITH r AS (SELECT "playerID" AS p, "triggerDate" AS d, 'a' AS kind, "winLevel" AS w, "deviceID" AS dev, NULL AS money, NULL AS price FROM ({LEVEL_PROGRESS_SQL})
+           UNION ALL SELECT "userID", "createDate", 'c', NULL, "deviceID", NULL, NULL FROM ({CUSTOM_EVENTS_SQL})
+           UNION ALL SELECT "userID", "createDate", 'l', NULL, "deviceID", NULL, NULL FROM ({DEVICE_LOGINS_SQL})
+           UNION ALL SELECT "userID", "statDate", 'p', NULL, NULL, "moneyType", "price" FROM ({ITEM_PURCHASES_SQL}))
+SELECT p AS player_id, min(d) AS first_date, max(d) AS last_date, count(*) FILTER (kind = 'a') AS attempts, max(w) AS highest_level,
+       count(*) FILTER (kind = 'l') AS logins, count(DISTINCT dev) AS devices, count(*) FILTER (kind = 'p') AS purchases,
+       CAST(coalesce(sum(price) FILTER (money = 'coin'), 0) AS BIGINT) AS coin_spent,
+       CAST(coalesce(sum(price) FILTER (money = 'gem'), 0) AS BIGINT) AS gem_spent,
+       CAST(coalesce(sum(price) FILTER (money = 'cash'), 0) AS BIGINT) AS cash_spent
+FROM r WHERE p IS NOT NULL GROUP BY p
+"""

@@ -12,6 +12,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from loglift.operators.graph import bipartite_components
 from loglift.operators.ordered import asof_join, longest_streak, running_count, sessionize, value_runs
 from loglift.operators.quantiles import exact_lower_quantile
 from loglift.operators.topk import top_k
@@ -127,3 +128,13 @@ def test_exact_lower_quantile_matches_sorting(spark):
         for g in ("a", "b", "c"):
             vals = sorted(v for k, v in rows if k == g)
             assert got[g] == vals[math.ceil(q * len(vals)) - 1], (g, q)
+
+
+def test_components_of_a_long_chain(spark):
+    """A made-up chain of accounts in random order, a star, and an account on its own."""
+    pick = random.Random(8)
+    ids = pick.sample(range(10, 100_000), 1300)
+    links = [(account, f"link {i + step}") for i, account in enumerate(ids) for step in (0, 1)]
+    links += [(i, "hub") for i in range(1, 9)] + [(0, "alone")]
+    found = dict(map(tuple, bipartite_components(spark.createDataFrame(links, "entity long, resource string")).collect()))
+    assert found == {0: 0} | dict.fromkeys(range(1, 9), 1) | dict.fromkeys(ids, min(ids))

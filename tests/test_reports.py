@@ -58,6 +58,7 @@ SQL_CASES = [
     (login_reports.weekly_active_users, login_reports.WEEKLY_ACTIVE_USERS_SQL),
     (login_reports.scene_next_events, login_reports.SCENE_NEXT_EVENTS_SQL),
     (match3.cohort_spending, match3.COHORT_SPENDING_SQL),
+    (match3.match3_player_profile, match3.MATCH3_PLAYER_PROFILE_SQL),
     (account_reports.account_sharing, account_reports.ACCOUNT_SHARING_SQL),
     (topic_reports.experiment_conversion, topic_reports.EXPERIMENT_CONVERSION_SQL),
 ]
