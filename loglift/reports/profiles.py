@@ -1,26 +1,23 @@
 """Current-state tables maintained by keyed merges: player profiles, level attempts, account profiles.
 
-Each profile is merged batch by batch (landing days, trigger dates, record
-dates) with ``loglift.sinks.merge.merge_by_key``; every column's state is an
-idempotent, order-free aggregate (min, max, latest non-NULL value), so batches
-can arrive in any order and a repeated batch changes nothing.  Distinct counts
-are kept exact by merging a fact table of distinct members next to the
-profile and recounting the touched buckets.
+Each table is merged day by day with ``loglift.sinks.merge``.  It keeps the least state that a later day can still
+change: a player's login instants, an attempt's greatest record, an account's sessions.  The profile is what this
+state adds up to, so days can come in any order, late or twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglift.jobs.accounts import account_records, lenient_long_sql
 from loglift.jobs.loads import feed_path
-from loglift.jobs.logins import USER_LOGIN_TABLE_SQL, login_rows
+from loglift.jobs.logins import USER_LOGIN_TABLE_SQL, landing_days, login_rows
 from loglift.jobs.records import LEVEL_PROGRESS_SQL
 from loglift.plans.spec import apply_spec
 from loglift.plans.specs import ACCOUNT_SESSIONS, LEVEL_PROGRESS
 from loglift.plans.workspace import scratch_table
-from loglift.sinks.merge import BUCKET, distinct_rows, latest_non_null, merge_by_key
+from loglift.sinks.merge import fold_batches, latest_non_null, merge_batch
 from loglift.sources.files import read_landed
 
 PLAYER = ["game_id", "user_id"]
@@ -28,63 +25,36 @@ PLAYER = ["game_id", "user_id"]
 
 # --- player profiles ------------------------------------------------------------------------------------------------
 
-def _player_state(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*PLAYER).agg(
-        F.min("time_str").alias("first_seen"), F.max("time_str").alias("last_seen"),
-        latest_non_null("user_name", "time_str").alias("name_pick"),
-        latest_non_null("rank_level", "time_str").alias("rank_pick"),
-        F.lit(0).cast("long").alias("logins"))
-
-
-def merge_player_logins(login_batch: DataFrame, profile_table: str, facts_table: str) -> None:
-    """Merge one batch of login rows into the profile table (and its login-instant facts)."""
-    spark = login_batch.sparkSession
-    rows = login_batch.where(F.col("user_id").isNotNull() & F.col("time_str").isNotNull())
-    # Login instants, partitioned by login date: a batch rewrites only its own dates.
-    instants = rows.select(*PLAYER, "time_str", F.substring("time_str", 1, 10).alias("login_date")).distinct()
-    merge_by_key(instants, facts_table, PLAYER, distinct_rows([*PLAYER, "time_str", "login_date"]),
-                 partition_by=("login_date",), bucket_partitions=False)
-
-    def combine(df: DataFrame, touched: list[int]) -> DataFrame:
-        state = df.groupBy(*PLAYER, BUCKET).agg(
-            F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
-            F.max("name_pick").alias("name_pick"), F.max("rank_pick").alias("rank_pick"))
-        counts = (spark.table(facts_table).where(F.col(BUCKET).isin(touched))
-                  .groupBy(*[F.col(k).alias(f"__{k}") for k in PLAYER]).agg(F.count(F.lit(1)).alias("logins")))
-        # Keys may be NULL (a feed without a game id), so they are matched NULL-safely.
-        match = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in PLAYER]
-        return (state.join(counts, match, "left")
-                .select(*PLAYER, "first_seen", "last_seen", "name_pick", "rank_pick",
-                        F.coalesce("logins", F.lit(0)).cast("long").alias("logins"), BUCKET))
-
-    merge_by_key(_player_state(rows), profile_table, PLAYER, combine)
-
-
-def read_player_profiles(spark: SparkSession, profile_table: str) -> DataFrame:
-    return spark.table(profile_table).select(
-        *PLAYER, F.col("name_pick.v").alias("user_name"), F.col("rank_pick.v").alias("rank_level"),
-        "first_seen", "last_seen", "logins")
+def login_instants(logins: DataFrame) -> DataFrame:
+    """One row per player and login instant, with the name and rank given then; instants that are merged already stay as they are."""
+    return logins.where("user_id IS NOT NULL AND time_str IS NOT NULL").groupBy(*PLAYER, "time_str").agg(
+        F.max("user_name").alias("user_name"), F.max("rank_level").alias("rank_level"))
 
 
-def _day_batches(days: list[str], per_batch: int) -> list[list[str]]:
-    return [days[i:i + per_batch] for i in range(0, len(days), per_batch)]
+def player_profiles_of(logins: DataFrame) -> DataFrame:
+    """One row per player from login rows, or from the login instants that the merged table holds."""
+    rows = logins.where(F.col("user_id").isNotNull() & F.col("time_str").isNotNull())
+    return rows.groupBy(*PLAYER).agg(
+        latest_non_null("user_name", "time_str").v.alias("user_name"),
+        latest_non_null("rank_level", "time_str").v.alias("rank_level"),
+        F.min("time_str").alias("first_seen"), F.max("time_str").alias("last_seen"),
+        F.count_distinct("time_str").alias("logins"))
 
 
-def user_profile_upsert(spark: SparkSession, root: str, days_per_merge: int = 14) -> DataFrame:
-    """Merge both login feeds into a player profile table, landing days batch by batch.
+def user_profile_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge both login feeds into the player profiles, landing day by landing day; returns the profiles.
 
-    Batches are merged newest first, then the oldest batch is merged again, to
-    show that order and repeats do not change the result.
+    The newest day comes first, the days are folded half-way, and the first one is merged again: neither order, nor repeats,
+    nor folding change the result.
     """
-    profile, facts = scratch_table("player_profile"), scratch_table("player_login_instants")
-    scene = read_landed(spark, feed_path(root, "scene_log"))
-    days = sorted(r[0] for r in scene.select("landing_day").union(
-        read_landed(spark, feed_path(root, "session_log")).select("landing_day")).distinct().collect())
-    batches = _day_batches(days, days_per_merge)
-    for batch in [*reversed(batches), batches[0]] if batches else []:
-        rows = login_rows(spark, root, None, landing_days=batch)
-        merge_player_logins(rows, profile, facts)
-    return read_player_profiles(spark, profile)
+    table = table or scratch_table("player_profile")
+    days = sorted({day for feed in ("scene_log", "session_log") for day in landing_days(read_landed(spark, feed_path(root, feed)))},
+                  reverse=True)
+    for number, day in enumerate([*days, *days[:1]]):
+        merge_batch(login_instants(login_rows(spark, root, day)), table, day)
+        if number == len(days) // 2:
+            fold_batches(spark, table, login_instants)
+    return player_profiles_of(spark.table(table))
 
 
 USER_PROFILE_UPSERT_SQL = f"""
@@ -98,16 +68,6 @@ FROM v GROUP BY game_id, user_id
 """
 
 
-def player_profiles_of(logins: DataFrame) -> DataFrame:
-    """The profile definition in one aggregation (what the merged table converges to)."""
-    rows = logins.where(F.col("user_id").isNotNull() & F.col("time_str").isNotNull())
-    return rows.groupBy(*PLAYER).agg(
-        latest_non_null("user_name", "time_str").v.alias("user_name"),
-        latest_non_null("rank_level", "time_str").v.alias("rank_level"),
-        F.min("time_str").alias("first_seen"), F.max("time_str").alias("last_seen"),
-        F.count_distinct("time_str").alias("logins"))
-
-
 def rank_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Players at each current rank level, per game (current rank as in the player profile)."""
     profiles = player_profiles_of(login_rows(spark, root))
@@ -126,34 +86,28 @@ LEVEL_KEY_COLUMNS = ["eventID", "playerID", "levelNum", "triggerTime", "winLevel
                      "getCoins"]
 
 
-def merge_level_attempts(level_rows: DataFrame, table: str) -> None:
-    """Merge level-attempt rows into a table keyed by ``eventID``; resent records never duplicate.
-
-    For one ``eventID`` the kept row is the greatest by all column values in
-    column order (NULL lowest), which no merge order can change.
-    """
-    cols = LEVEL_PROGRESS.column_names
-    rows = level_rows.where(F.col("eventID").isNotNull()).select(
-        "eventID", F.struct(*[F.col(c) for c in cols]).alias("r"))
+def latest_attempts(levels: DataFrame) -> DataFrame:
+    """One level-attempt row per ``eventID``: the greatest by all columns in order (NULL lowest), which no merge order can change."""
+    row = F.struct(*[F.col(c) for c in LEVEL_PROGRESS.column_names])
+    return levels.where("eventID IS NOT NULL").groupBy("eventID").agg(F.max(row).alias("r")).select("r.*")
 
-    def combine(df: DataFrame, touched: list[int]) -> DataFrame:
-        return df.groupBy("eventID", BUCKET).agg(F.max("r").alias("r"))
 
-    merge_by_key(rows, table, ["eventID"], combine)
+def _days(rows: DataFrame, column: str) -> list[tuple[str, Column]]:
+    """Each date in ``column``, newest first, by name and as a condition; rows without one are a day of their own."""
+    found = [r[0] for r in rows.select(column).distinct().collect()]
+    days = [(day, F.col(column) == day) for day in sorted((d for d in found if d is not None), reverse=True)]
+    return days + [("no date", F.col(column).isNull())] * (None in found)
 
 
-def level_progress_upsert(spark: SparkSession, root: str, dates_per_merge: int = 14) -> DataFrame:
-    """Merge level attempts by trigger date into the keyed level table; returns it read back."""
-    table = scratch_table("level_attempts_by_id")
+def level_progress_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge level attempts into a table keyed by record id, trigger date by trigger date, one of them twice; returns it."""
+    table = table or scratch_table("level_attempts_by_id")
     rows = apply_spec(read_landed(spark, feed_path(root, "record_feed")), LEVEL_PROGRESS)
-    seen = [r[0] for r in rows.select("triggerDate").distinct().collect()]
-    dates = sorted(d for d in seen if d is not None)
-    batches = [rows.where(F.col("triggerDate").isin(b)) for b in _day_batches(dates, dates_per_merge)]
-    if None in seen:
-        batches.append(rows.where(F.col("triggerDate").isNull()))
-    for batch in [*reversed(batches), batches[0]]:
-        merge_level_attempts(batch, table)
-    return spark.table(table).select(*[F.col(f"r.{c}").alias(c) for c in LEVEL_KEY_COLUMNS])
+    days = _days(rows, "triggerDate")
+    for day, on_it in [*days, *days[:1]]:
+        merge_batch(latest_attempts(rows.where(on_it)), table, day)
+    fold_batches(spark, table, latest_attempts)
+    return latest_attempts(spark.table(table)).select(*LEVEL_KEY_COLUMNS)
 
 
 LEVEL_PROGRESS_UPSERT_SQL = f"""
@@ -176,55 +130,30 @@ def account_session_batch(raw: DataFrame) -> DataFrame:
     return rows.where(F.col("gameuserid").isNotNull() & F.col("endtime").isNotNull())
 
 
-def _session_members(rows: DataFrame) -> DataFrame:
-    """One member per counted session: the trimmed id, or for rows without an id the row itself
-    (content hash plus its position among identical rows of the batch)."""
-    content = F.xxhash64(*[F.col(c) for c in rows.columns])
-    with_ids = rows.where(F.col("raw_id").isNotNull()).select(
-        "gameuserid", F.concat(F.lit("id:"), F.col("raw_id")).alias("member"))
-    no_ids = (rows.where(F.col("raw_id").isNull()).withColumn("__h", content)
-                  .withColumn("__n", F.row_number().over(Window.partitionBy("__h").orderBy("__h")))
-                  .select("gameuserid", F.concat(F.lit("row:"), F.col("__h").cast("string"), F.lit(":"),
-                                                 F.col("__n").cast("string")).alias("member")))
-    return with_ids.unionByName(no_ids)
-
-
-def merge_account_sessions(batch: DataFrame, profile_table: str, facts_table: str) -> None:
-    """Merge a batch of account session rows into the account profile table."""
-    spark = batch.sparkSession
-    merge_by_key(_session_members(batch).distinct(), facts_table, ["gameuserid"],
-                 distinct_rows(["gameuserid", "member"]))
-    state = batch.groupBy("gameuserid").agg(
-        *[latest_non_null(f, "endtime").alias(f) for f in PLACE_FIELDS],
-        F.min("starttime").alias("first_start"), F.max("endtime").alias("last_end"),
-        F.lit(0).cast("long").alias("sessions"))
-
-    def combine(df: DataFrame, touched: list[int]) -> DataFrame:
-        merged = df.groupBy("gameuserid", BUCKET).agg(
-            *[F.max(f).alias(f) for f in PLACE_FIELDS],
-            F.min("first_start").alias("first_start"), F.max("last_end").alias("last_end"))
-        counts = (spark.table(facts_table).where(F.col(BUCKET).isin(touched))
-                  .groupBy("gameuserid").agg(F.count(F.lit(1)).alias("sessions")))
-        return (merged.join(counts, "gameuserid", "left")
-                .select("gameuserid", *PLACE_FIELDS, "first_start", "last_end",
-                        F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"), BUCKET))
-
-    merge_by_key(state, profile_table, ["gameuserid"], combine)
-
-
-def account_profile_upsert(spark: SparkSession, root: str, dates_per_merge: int = 14) -> DataFrame:
-    """Merge account session records, by record date batches, into the account profile table."""
-    profile, facts = scratch_table("account_profile"), scratch_table("account_session_ids")
+def account_members(rows: DataFrame) -> DataFrame:
+    """One row per account and counted session of a day: the trimmed record id, or for a row without one the row itself.
+
+    Rows without an id are told apart by their content and a number among identical ones, so the same day gives the same members.
+    """
+    same = Window.partitionBy("content").orderBy("content")
+    named = rows.withColumn("content", F.when(F.col("raw_id").isNull(), F.sha2(F.to_json(F.struct(*rows.columns)), 256)))
+    unnamed = named.where("content IS NOT NULL").withColumn("member", F.concat_ws(":", F.lit("row"), "content", F.row_number().over(same)))
+    members = named.where("content IS NULL").withColumn("member", F.concat(F.lit("id:"), "raw_id")).unionByName(unnamed)
+    return members.groupBy("gameuserid", "member").agg(
+        *[latest_non_null(f, "endtime").alias(f) for f in PLACE_FIELDS], F.min("starttime").alias("first_start"), F.max("endtime").alias("last_end"))
+
+
+def account_profile_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge account session records into the account profiles, date by date, one of them twice; returns the profiles."""
+    table = table or scratch_table("account_profile")
     rows = account_session_batch(account_records(spark, root))
-    seen = [r[0] for r in rows.select("date").distinct().collect()]
-    dates = sorted(d for d in seen if d is not None)
-    batches = [rows.where(F.col("date").isin(b)) for b in _day_batches(dates, dates_per_merge)]
-    if None in seen:
-        batches.append(rows.where(F.col("date").isNull()))
-    for batch in [*reversed(batches), batches[0]]:
-        merge_account_sessions(batch, profile, facts)
-    return spark.table(profile).select(
-        "gameuserid", *[F.col(f"{f}.v").alias(f) for f in PLACE_FIELDS], "first_start", "last_end", "sessions")
+    days = _days(rows, "date")
+    for day, on_it in [*days, *days[:1]]:
+        merge_batch(account_members(rows.where(on_it)), table, day)
+    latest = spark.table(table).groupBy("gameuserid").agg(
+        *[F.max(f).alias(f) for f in PLACE_FIELDS], F.min("first_start").alias("first_start"), F.max("last_end").alias("last_end"),
+        F.count_distinct("member").alias("sessions"))
+    return latest.select("gameuserid", *[F.col(f"{f}.v").alias(f) for f in PLACE_FIELDS], "first_start", "last_end", "sessions")
 
 
 ACCOUNT_PROFILE_UPSERT_SQL = f"""

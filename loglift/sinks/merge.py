@@ -1,93 +1,42 @@
-"""Keyed merges (upserts) into plain catalog tables.
+"""Keyed state that is merged batch by batch, at the cost of the batch.
 
-Without a transactional table format there is no ``MERGE INTO``; a merge here
-rewrites only the part of the table its keys live in.  Every keyed table is
-partitioned by ``key_bucket = pmod(xxhash64(keys), buckets)``.  A merge
+Without a transactional table format there is no ``MERGE INTO``.  Here every batch is a partition of its own that holds
+the state of just its keys, and readers combine the partitions.  The combination must not depend on order or repeats
+(least, greatest, latest value, distinct members), which makes everything else simple:
 
-1. shapes the batch into state rows of the table's own schema,
-2. reads the table's rows in the buckets the batch touches (partition pruning),
-3. combines both with an idempotent ``combine`` (min, max, latest-by, distinct),
-4. writes the result to a staging table, and
-5. overwrites exactly the touched buckets of the target from the staging table
-   (dynamic partition overwrite), then drops the staging table.
-
-Because ``combine`` is idempotent and order-free, merging the same batch twice
-or batches in any order gives the same table.  The list of touched buckets is
-at most ``buckets`` small integers.
+* merging a batch writes about as much as the batch holds, however large the table is;
+* merging it again replaces its partition, so nothing changes;
+* from time to time ``fold_batches`` writes the combined state as one partition and drops those it came from.
+  If it breaks off in between, some state is stored twice, which readers do not notice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglift.plans.workspace import unique_suffix
-from loglift.sinks.tables import overwrite_mode
-
-BUCKET = "key_bucket"
-
-
-def key_bucket(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def merge_by_key(state_rows: DataFrame, table: str, bucket_keys: list[str],
-                 combine: Callable[[DataFrame, list[int]], DataFrame], buckets: int = 16,
-                 partition_by: tuple[str, ...] = (), bucket_partitions: bool = True) -> list[int]:
-    """Merge ``state_rows`` (the table's columns minus ``key_bucket``) into ``table``; returns touched buckets.
-
-    ``bucket_keys`` place a row in its bucket (tables merged together share
-    them, so their buckets line up); ``combine(rows, touched)`` reduces the
-    union of old and new rows of the touched partitions to the new table rows.
-    ``partition_by`` adds partition columns after the bucket (for example a
-    date), so a batch rewrites only the partitions it touches.  With
-    ``bucket_partitions=False`` the bucket stays an ordinary column and only
-    ``partition_by`` partitions the table: right for append-mostly fact tables,
-    whose batches touch few dates but nearly every bucket.
-    """
-    spark = state_rows.sparkSession
-    parts = [BUCKET, *partition_by] if bucket_partitions else list(partition_by)
-    rows = state_rows.withColumn(BUCKET, key_bucket(bucket_keys, buckets))
-    touched_parts = [tuple(r) for r in rows.select(*parts).distinct().collect()]
-    touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
-    if not spark.catalog.tableExists(table):
-        combine(rows, touched).hint("rebalance", *parts).write.format("orc").partitionBy(*parts).saveAsTable(table)
-        return touched
-    if not touched:
-        return touched
-    current = spark.table(table).where(_partition_key(parts).isin([_key_text(t) for t in touched_parts]))
-    merged = combine(current.unionByName(rows.select(*current.columns)), touched)
-    staging = f"{table}_merge_{unique_suffix()}"
-    # Rebalancing by the partition columns lets AQE write right-sized files per partition.
-    merged.hint("rebalance", *parts).write.format("orc").partitionBy(*parts).saveAsTable(staging)
-    try:
-        with overwrite_mode(spark, "dynamic"):
-            cols = spark.table(table).columns
-            spark.table(staging).select(*cols).write.insertInto(table, overwrite=True)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    return touched
-
-
-_SEP = "\u0001"
-
+from loglift.sinks.tables import append_table, drop_partitions, ensure_table, list_partitions, overwrite_load
 
-def _partition_key(parts: list[str]) -> Column:
-    """One text per partition (only partition columns, so the filter prunes partitions)."""
-    return F.concat_ws(_SEP, *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in parts])
+BATCH = "batch"
 
 
-def _key_text(values: tuple) -> str:
-    return _SEP.join("\u0000" if v is None else str(v) for v in values)
+def merge_batch(state: DataFrame, table: str, batch: str) -> None:
+    """Put the ``state`` of one batch into ``table``, in place of what an earlier merge of it left."""
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in state.schema)
+    ensure_table(state.sparkSession, table, f"{ddl}, `{BATCH}` string", (BATCH,))
+    overwrite_load(state, table, BATCH, batch)
 
 
-def distinct_rows(keys: list[str]) -> Callable[[DataFrame, list[int]], DataFrame]:
-    """``combine`` for fact tables: one row per full key, no other columns."""
-    def combine(df: DataFrame, touched: list[int]) -> DataFrame:
-        return df.select(*keys, BUCKET).distinct()
-    return combine
+def fold_batches(spark: SparkSession, table: str, combine: Callable[[DataFrame], DataFrame]) -> int:
+    """Combine all batches of ``table`` into one partition; returns how many there were."""
+    merged = [part[BATCH] for part in list_partitions(spark, table)]
+    append_table(combine(spark.table(table)).withColumn(BATCH, F.lit(f"fold {unique_suffix()}")), table, rebalance=True)
+    for batch in merged:
+        drop_partitions(spark, table, {BATCH: batch})
+    return len(merged)
 
 
 def latest_non_null(value: str, order: str) -> Column:

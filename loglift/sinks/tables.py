@@ -192,8 +192,8 @@ def overwrite_load(df: DataFrame, table: str, load_column: str, load_id: str) ->
     df.select(*[F.col(f"`{c}`") for c in cols]).createOrReplaceTempView(view)
     try:
         with overwrite_mode(spark, "static"):
-            spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION ({_quote(load_column)} = '{_escape(load_id)}', "
-                      + ", ".join(_quote(c) for c in partition_columns(spark, table) if c != load_column)
-                      + f") SELECT {', '.join(_quote(c) for c in cols)} FROM {view}")
+            others = "".join(f", {_quote(c)}" for c in partition_columns(spark, table) if c != load_column)
+            spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION ({_quote(load_column)} = '{_escape(load_id)}'{others}) "
+                      f"SELECT {', '.join(_quote(c) for c in cols)} FROM {view}")
     finally:
         spark.catalog.dropTempView(view)

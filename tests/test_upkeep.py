@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loglift.jobs import upkeep
 from loglift.plans.workspace import scratch_table
 from loglift.sinks import rewrite
+from loglift.sinks.merge import fold_batches, merge_batch
 from loglift.sinks.tables import append_table, default_location, ensure_table, replace_table
 
 DDL = "user_id bigint, note string, date_str string"
@@ -120,3 +121,22 @@ def test_later_processes_add_to_the_same_tables():
     found = {tuple(cell.strip() for cell in line.split("|")[1:-1]) for line in counts.splitlines() if line.startswith("|")}
     assert {("user_login_table", "2023-12-31", "4"), ("battle_plays", "2024-01-01", "2"), ("player_deaths", "2024-01-01", "2"),
             ("account_sessions", "2024-01-01", "2"), ("custom_events", "2024-01-01", "1")} <= found
+
+
+def test_merging_a_day_touches_that_day_alone(spark):
+    """Made-up states of three days: late, repeated and folded batches give the same totals."""
+    name = scratch_table("merged")
+    least = lambda rows: rows.groupBy("k").agg(F.min("v").alias("v"))
+    days = {"1": [(1, 5), (2, 9)], "2": [(1, 3)], "3": [(2, 9), (None, 1)]}
+    state = {day: spark.createDataFrame(rows, "k int, v int") for day, rows in days.items()}
+    for day in ("3", "1", "2"):
+        merge_batch(state[day], name, day)
+    files = lambda: {(r.batch, r.file_path) for r in spark.table(name).select("batch", "_metadata.file_path").distinct().collect()}
+    before = files()
+    merge_batch(state["2"], name, "2")
+    assert {f for f in before if f[0] != "2"} == {f for f in files() if f[0] != "2"}
+    for _ in range(2):
+        assert {tuple(r) for r in least(spark.table(name)).collect()} == {(1, 3), (2, 9), (None, 1)}
+        assert fold_batches(spark, name, least) in (3, 2)
+        assert spark.table(name).count() == 3
+        merge_batch(state["1"], name, "1")
