@@ -120,11 +120,11 @@ def escaped_record_tables(spark: SparkSession, root: str, tables: dict[str, str]
         for spec in RECORD_SPECS:
             write_spec_rows(routed.table(spec.name), spec, tables[spec.name], mode="replace")
         replace_table(routed.wide.where(F.col("__target") == "rejected").select("raw_text"), reject_table)
-        counts = routed.wide.groupBy(F.col("__target").alias("target")).agg(
-            F.count(F.lit(1)).alias("rows")).toPandas()
+        counts = dict(map(tuple, routed.wide.groupBy("__target").agg(F.count(F.lit(1))).collect()))
     finally:
         routed.release()
-    return spark.createDataFrame(counts, "target string, rows bigint")
+    return spark.createDataFrame([(target, counts.get(target, 0)) for target in (*TABLE_NAMES, "other", "rejected")],
+                                 "target string, rows bigint")
 
 
 # Equivalent SQL of the lines per target of the escaped-line routing (DuckDB dialect).

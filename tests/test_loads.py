@@ -317,3 +317,11 @@ def test_folders_are_told_apart_below_the_whole_root(spark):
     assert read_day(spark, os.path.join(base, "logs", "logs"), schema="a int").first().landing_day == "2024-01-02"
     dump = read_topic_dump(spark, "file://" + os.path.join(base, "dump"), schema="a int")
     assert {tuple(r) for r in dump.select("a", "partition").collect()} == {(1, 3), (2, None)}
+
+
+def test_every_target_of_escaped_lines_is_counted(spark):
+    """One made-up line that no table takes."""
+    root = tempfile.mkdtemp(prefix="lines-", dir="/tmp")
+    spark.createDataFrame([('"{\\"name\\":\\"HeartBeat\\"}"',)], "line string").write.parquet(f"{root}/record_lines.parquet")
+    found = dict(map(tuple, records.escaped_record_tables(spark, root).collect()))
+    assert found == dict.fromkeys([*records.TABLE_NAMES, "other", "rejected"], 0) | {"other": 1}
