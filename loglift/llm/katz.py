@@ -1,23 +1,37 @@
 """Language-model scores from Katz backoff.
 
 N-gram counts are discounted by Good-Turing; what that frees is given to words not seen after the
-same context, in proportion to the next lower order, so that each context's probabilities sum to
-one.  Every n-gram that occurs anywhere gets its probability once, in a table per order built on
-the table below it; scoring joins tokens to the highest table only.  N-grams travel as 64-bit hashes.
+same context, in proportion to the next lower order, so that each context's probabilities sum to one.
+
+Moving every token to its count and back would cost many times the corpus.  So texts are first packed
+into chunks of about a million tokens, each with a vocabulary of its own.  A chunk asks once for each of its
+distinct n-grams: the questions travel as packed 64-bit hashes to the bucket of their n-gram, where
+counts are added up, and the answers travel back.  The tables of each order, counts by n-gram and backoff
+sums by context, are stored in the shared scratch folder, and every order is built on the one below.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglift.llm.text import ROW_KEY, WHITE_SPACE, with_row_key, words
-from loglift.plans.workspace import scratch_path
+from loglift.llm.text import ROW_KEY, WHITE_SPACE, stored, tidy_session, with_row_key, words
 
-#: Markers no word can equal, since words hold no white space.
-START, END = "\n", " "
+#: Keys of the markers before and after each text, which no word shares.
+START, END = np.int64(1), np.int64(2)
 #: Counts above this are reliable and stay as they are.
 RELIABLE = 5
+#: Tokens in a chunk (a longer text is one chunk) and, on average, n-grams in a bucket.
+CHUNK = BUCKET = 1 << 20
+
+CHUNK_TYPE = ("file long, row long, files array<long>, rows array<long>, training array<boolean>, sizes array<long>, "
+              "tokens array<int>, vocabulary array<long>, known array<double>, p array<double>")
+ASKED = "file long, row long, bucket long, keys array<long>, amounts array<double>"
+ANSWERED = "file long, row long, bucket long, amounts array<double>, first array<boolean>"
 
 
 def discounts(counts_of_counts: dict[int, int], reliable: int = RELIABLE) -> dict[int, float]:
@@ -33,66 +47,199 @@ def discounts(counts_of_counts: dict[int, int], reliable: int = RELIABLE) -> dic
     return ratios
 
 
-def _stored(table: DataFrame, name: str) -> DataFrame:
-    """Write a model table to the shared scratch folder and continue from there."""
-    path = scratch_path(table.sparkSession, name)
-    table.write.parquet(path)
-    return table.sparkSession.read.parquet(path)
-
-
-def _discounted(table: DataFrame, ratios: dict[int, float]) -> Column:
-    ratio = F.lit(1.0)
-    for count, value in ratios.items():
-        ratio = F.when(F.col("c") == count, value).otherwise(ratio)
-    return ratio * F.col("c")
-
+def _chunks(order: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Pack texts, as arrays of word keys, one after the other: ``order - 1`` start markers, words, end marker."""
+    def packed(texts: list) -> pd.DataFrame:
+        counts = np.array([len(text.keys) for text in texts])
+        sizes = counts + order
+        begins = np.cumsum(sizes) - sizes
+        stream = np.full(sizes.sum(), START)
+        stream[begins + sizes - 1] = END
+        stream[np.repeat(begins + order - 1 - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())] = (
+            np.concatenate([text.keys for text in texts]))
+        tokens, vocabulary = pd.factorize(stream)
+        column = lambda name: np.array([getattr(text, name) for text in texts])
+        return pd.DataFrame([(texts[0].file, texts[0].row, column("file"), column("row"), column("training"), sizes,
+                              tokens.astype(np.int32), vocabulary, np.empty(0), np.empty(0))],
+                            columns=["file", "row", "files", "rows", "training", "sizes", "tokens", "vocabulary", "known", "p"])
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        texts, size = [], 0
+        for batch in batches:
+            for text in batch.itertuples(index=False):
+                texts.append(text)
+                size += len(text.keys) + order
+                if size >= CHUNK:
+                    yield packed(texts)
+                    texts, size = [], 0
+        if texts:
+            yield packed(texts)
+    return pack
+
+
+class Grams:
+    """The distinct n-grams of a chunk: ``ids`` by position, and by id their ``keys``, ``context`` and ``suffix``.
+
+    Contexts and suffixes are ids among the n-grams one shorter.  ``used`` are the ids of those that end in a token.
+    """
 
-def _next_order(grams: DataFrame, lower: DataFrame) -> DataFrame:
-    """Probabilities of the n-grams ``grams`` (gram, context, suffix, c), backing off to ``lower``."""
-    seen = grams.where("c > 0")
-    ratios = discounts({r.c: r.n for r in seen.where(F.col("c") <= RELIABLE + 1).groupBy("c").agg(F.count("*").alias("n")).collect()})
-    below = lower.select(F.col("gram").alias("suffix"), F.col("p").alias("lower_p"), "known")
-    rows = _stored(grams.join(below, "suffix").withColumn("mass", _discounted(grams, ratios)), "ngrams")
-    contexts = rows.where("c > 0").groupBy("context").agg(
-        F.sum("c").alias("total"), F.sum("mass").alias("kept"), F.sum("lower_p").alias("covered"))
-    # A context whose counts are all reliable frees nothing; one more count makes room for new words.
-    total = F.when(F.col("kept") < F.col("total") - 1e-9, F.col("total")).otherwise(F.col("total") + 1)
-    backoff = (1 - F.col("kept") / total) / F.greatest(1 - F.col("covered"), F.lit(1e-12))
-    p = F.when(F.col("c") > 0, F.col("mass") / total).otherwise(F.coalesce(backoff, F.lit(1.0)) * F.col("lower_p"))
-    return _stored(rows.join(contexts, "context", "left").select("gram", p.alias("p"), "known"), "ngrams")
+    def __init__(self, chunk, n: int) -> None:
+        tokens = chunk.tokens.astype(np.int64)
+        self.real = chunk.vocabulary[tokens] != START
+        self.ids, self.keys = tokens, chunk.vocabulary.view(np.uint64)
+        for _ in range(n - 1):
+            shorter, single = self.ids, chunk.vocabulary.view(np.uint64)
+            before = np.r_[shorter[:1], shorter[:-1]]
+            self.ids, pairs = pd.factorize(before * len(single) + tokens)
+            self.context, last = np.divmod(pairs, len(single))
+            self.suffix = np.empty(len(pairs), np.int64)
+            self.suffix[self.ids] = shorter
+            mixed = (self.keys[self.context] ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F)
+            mixed = ((mixed ^ mixed >> np.uint64(29)) + single[last]) * np.uint64(0x165667B19E3779F9)
+            self.keys = mixed ^ mixed >> np.uint64(32)
+        self.used = np.flatnonzero(np.bincount(self.ids[self.real], minlength=len(self.keys)))
+
+
+def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(buckets)
+
+
+def _ask(chunk, keys: np.ndarray, amounts: np.ndarray, buckets: int) -> pd.DataFrame:
+    """One row per bucket with the ``keys`` that belong there and their ``amounts`` (one row per key)."""
+    bucket = _bucket_of(keys, buckets)
+    order = np.argsort(bucket, kind="stable")
+    kinds, starts = np.unique(bucket[order], return_index=True)
+    cut = lambda values: np.split(values, starts[1:])
+    return pd.DataFrame({"file": chunk.file, "row": chunk.row, "bucket": kinds.astype(np.int64),
+                         "keys": cut(keys[order].view(np.int64)), "amounts": [part.ravel() for part in cut(amounts[order])]})
+
+
+def _answer(asked: pd.DataFrame) -> pd.DataFrame:
+    """Each key's amounts added up over all chunks; ``first`` marks one place of each key."""
+    lengths = asked["keys"].map(len).to_numpy()
+    codes, kinds = pd.factorize(np.concatenate(asked["keys"].to_list()))
+    amounts = np.concatenate(asked["amounts"].to_list()).reshape(len(codes), -1)
+    sums = np.column_stack([np.bincount(codes, column, len(kinds)) for column in amounts.T])[codes]
+    first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    ends = np.cumsum(lengths)[:-1]
+    return asked[["file", "row", "bucket"]].assign(amounts=[part.ravel() for part in np.split(sums, ends)], first=np.split(first, ends))
+
+
+def _read(answers: pd.DataFrame, keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sums and ``first`` marks of ``keys``, in the order of ``keys``."""
+    answers = answers.sort_values("bucket")
+    order = np.argsort(_bucket_of(keys, buckets), kind="stable")
+    sums = np.concatenate(answers["amounts"].to_list()).reshape(len(keys), -1)
+    placed, first = np.empty_like(sums), np.empty(len(keys), bool)
+    placed[order], first[order] = sums, np.concatenate(answers["first"].to_list())
+    return placed, first
+
+
+def _count_summary(counts: DataFrame) -> tuple[dict[int, int], int, int]:
+    """How many distinct n-grams occur once, twice and so on; all occurrences; all distinct n-grams that occur."""
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = np.concatenate([amounts[first] for amounts, first in zip(batch["amounts"], batch["first"])]).astype(np.int64)
+            kinds, n = np.unique(np.minimum(own, RELIABLE + 2), return_counts=True)
+            yield pd.DataFrame({"c": kinds, "n": n, "total": np.bincount(np.searchsorted(kinds, np.minimum(own, RELIABLE + 2)), own).astype(np.int64)})
+
+    found = (counts.select("amounts", "first").mapInPandas(summarise, "c long, n long, total long")
+             .groupBy("c").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).where("c > 0").collect())
+    return {r.c: r.n for r in found if r.c <= RELIABLE + 1}, sum(r.total for r in found), sum(r.n for r in found)
 
 
 def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     """log10 probability of every whole text, from a model of the rows marked ``training``.
 
     ``docs`` has ``doc_id``, ``text`` and ``training``.  Tokens are lower-cased words and one end token per text,
-    so NULL and empty texts are one token long.  Returns ``row_key``, ``doc_id``, ``training``, ``n_tokens``, ``n_known``
-    (tokens seen in training), ``train_tokens``, ``base_score`` (add-one unigrams) and ``score``.
+    so NULL and empty texts are one token long.  Repeated rows are texts of their own, counted and scored each.  Returns
+    ``row_key``, ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
+    (add-one unigrams) and ``score``.
     """
-    keyed = with_row_key(docs)
-    tokens = keyed.select(ROW_KEY, "training", F.concat(
-        F.array_repeat(F.lit(START), order - 1), words(F.col("text"), WHITE_SPACE), F.array(F.lit(END))).alias("w"))
-    at = F.col("at")
-    last = lambda n: F.xxhash64(*[F.get("w", at - back) for back in reversed(range(n))])
-    places = tokens.select(ROW_KEY, "training", "w", F.explode(F.sequence(F.lit(order - 1), F.size("w") - 1)).alias("at"))
-
-    # The counts of each order follow from those of the highest one.
-    hashes = [last(n).alias(f"g{n}") for n in range(1, order + 1)]
-    contexts = [F.xxhash64(*[F.get("w", at - back) for back in reversed(range(1, n))]).alias(f"c{n}") for n in range(2, order + 1)]
-    names = [f"g{n}" for n in range(1, order + 1)] + [f"c{n}" for n in range(2, order + 1)]
-    top = _stored(places.select("training", *hashes, *contexts).groupBy(*names)
-                  .agg(F.sum(F.col("training").cast("long")).alias("c")), "ngrams")
-    single = _stored(top.groupBy(F.col("g1").alias("gram")).agg(F.sum("c").alias("c")), "ngrams")
-    n_tokens, n_types = single.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.when(F.col("c") > 0, 1))).first()
-    table = single.select("gram", ((F.col("c") + 1) / F.lit(float(n_tokens + n_types + 1))).alias("p"), F.col("c").alias("known"))
+    spark = docs.sparkSession
+    tidy = tidy_session(spark)
+    keyed = with_row_key(docs.select("doc_id", "text", "training"))
+    texts = keyed.select(f"{ROW_KEY}.file", f"{ROW_KEY}.row", "training",
+                         F.transform(words(F.col("text"), WHITE_SPACE), lambda word: F.xxhash64(word)).alias("keys"))
+    chunks = stored(texts.mapInPandas(_chunks(order), CHUNK_TYPE), "chunks", tidy)
+    buckets = (chunks.agg(F.sum(F.size("tokens"))).first()[0] or 0) // BUCKET + 1
+    by_chunk = lambda table: table.groupBy("file", "row")
+    added_up = lambda asked, name: stored(asked.groupBy("bucket").applyInPandas(_answer, ANSWERED), name, tidy)
+
+    def count(n: int) -> DataFrame:
+        def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for chunk in batch.itertuples(index=False):
+                    grams = Grams(chunk, n)
+                    taught = grams.real & np.repeat(chunk.training, chunk.sizes)
+                    times = np.bincount(grams.ids[taught], minlength=len(grams.keys)).astype(float)
+                    yield _ask(chunk, grams.keys[grams.used], times[grams.used, None], buckets)
+        return added_up(chunks.mapInPandas(ask, ASKED), "ngrams")
+
+    counts = count(1)
+    _, n_tokens, n_types = _count_summary(counts)
+    room = float(n_tokens + n_types + 1)
+
+    def single(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        grams = Grams(next(chunk.itertuples(index=False)), 1)
+        known = np.zeros(len(grams.keys))
+        known[grams.used] = _read(answers, grams.keys[grams.used], buckets)[0][:, 0]
+        return chunk.assign(known=[known], p=[(known + 1) / room])
+
+    chunks = stored(by_chunk(chunks).cogroup(by_chunk(counts)).applyInPandas(single, CHUNK_TYPE), "chunks", tidy)
     for n in range(2, order + 1):
-        table = _next_order(top.groupBy(F.col(f"g{n}").alias("gram"), F.col(f"c{n}").alias("context"),
-                                        F.col(f"g{n - 1}").alias("suffix")).agg(F.sum("c").alias("c")), table)
-    scores = (places.select(ROW_KEY, last(order).alias("gram")).join(table, "gram").groupBy(ROW_KEY)
-              .agg(F.count("*").alias("n_tokens"), F.count(F.when(F.col("known") > 0, 1)).alias("n_known"),
-                   F.sum(F.log10((F.col("known") + 1) / F.lit(float(n_tokens + n_types + 1)))).alias("base_score"),
-                   F.sum(F.log10("p")).alias("score")))
-    return (keyed.select(ROW_KEY, "doc_id", "training").join(scores, ROW_KEY)
+        counts = count(n)
+        ratios = np.ones(RELIABLE + 2)
+        for times, ratio in discounts(_count_summary(counts)[0]).items():
+            ratios[times] = ratio
+        mass = lambda c: c * ratios[np.minimum(c, RELIABLE + 1).astype(int)]
+
+        def ask_contexts(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+            chunk = next(chunk.itertuples(index=False))
+            grams = Grams(chunk, n)
+            c, first = _read(answers, grams.keys[grams.used], buckets)
+            c, context = c[:, 0] * first, grams.context[grams.used]
+            lower = chunk.p[grams.suffix[grams.used]] * (c > 0)
+            sums = np.column_stack([np.bincount(context, part) for part in (c, mass(c), lower)])
+            asked = np.unique(context)
+            return _ask(chunk, Grams(chunk, n - 1).keys[asked], sums[asked], buckets)
+
+        contexts = added_up(by_chunk(chunks).cogroup(by_chunk(counts)).applyInPandas(ask_contexts, ASKED), "contexts")
+
+        def back_off(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+            whole, chunk = chunk, next(chunk.itertuples(index=False))
+            grams = Grams(chunk, n)
+            c = _read(answers[~answers["context"]], grams.keys[grams.used], buckets)[0][:, 0]
+            asked, context = np.unique(grams.context[grams.used], return_inverse=True)
+            total, kept, covered = _read(answers[answers["context"]], Grams(chunk, n - 1).keys[asked], buckets)[0].T
+            # A context whose counts are all reliable frees nothing; one more count makes room for new words.
+            raised = np.where(kept < total - 1e-9, total, total + 1)
+            rest = np.where(total > 0, (1 - kept / raised) / np.maximum(1 - covered, 1e-12), 1.0)
+            p = np.ones(len(grams.keys))
+            p[grams.used] = np.where(c > 0, mass(c) / raised[context], rest[context] * chunk.p[grams.suffix[grams.used]])
+            return whole.assign(p=[p])
+
+        answers = counts.withColumn("context", F.lit(False)).union(contexts.withColumn("context", F.lit(True)))
+        if n < order:
+            chunks = stored(by_chunk(chunks).cogroup(by_chunk(answers)).applyInPandas(back_off, CHUNK_TYPE), "chunks", tidy)
+
+    def scores(chunk: pd.DataFrame) -> pd.DataFrame:
+        chunk = next(chunk.itertuples(index=False))
+        grams = Grams(chunk, order)
+        begins = np.cumsum(chunk.sizes) - chunk.sizes
+        per_text = lambda values: np.add.reduceat(np.where(grams.real, values, 0), begins)
+        known = chunk.known[chunk.tokens]
+        return pd.DataFrame({"file": chunk.files, "row": chunk.rows, "n_tokens": chunk.sizes - order + 1,
+                             "n_known": per_text(known > 0), "base_score": per_text(np.log10((known + 1) / room)),
+                             "score": per_text(np.log10(chunk.p)[grams.ids])})
+
+    shape = "file long, row long, n_tokens long, n_known long, base_score double, score double"
+    if order > 1:
+        scored = by_chunk(chunks).cogroup(by_chunk(answers)).applyInPandas(lambda chunk, found: scores(back_off(chunk, found)), shape)
+    else:
+        scored = by_chunk(chunks).applyInPandas(scores, shape)
+    scored = stored(scored, "scores", spark).select(F.struct("file", "row").alias(ROW_KEY), "n_tokens", "n_known", "base_score", "score")
+    return (keyed.select(ROW_KEY, "doc_id", "training").join(scored, ROW_KEY)
             .withColumn("train_tokens", F.lit(n_tokens).cast("long")))
 
 

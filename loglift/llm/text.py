@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglift.plans.workspace import scratch_path
@@ -54,3 +54,20 @@ def stored_rows(table: DataFrame) -> DataFrame:
 def keep_rows(table: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``table`` whose key is in ``kept``, with the columns of ``table``."""
     return with_row_key(table).join(kept.select(ROW_KEY), ROW_KEY, "left_semi").select(*table.columns)
+
+
+def tidy_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` in which the shuffle files of a query go as soon as it ends."""
+    tidy = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if tidy.conf.isModifiable(key):
+            tidy.conf.set(key, value)
+    tidy.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    return tidy
+
+
+def stored(table: DataFrame, name: str, reader: SparkSession) -> DataFrame:
+    """Write ``table`` to the shared scratch folder and continue from there in the session ``reader``."""
+    path = scratch_path(table.sparkSession, name)
+    table.write.option("compression", "zstd").parquet(path)
+    return reader.read.schema(table.schema).parquet(path)
