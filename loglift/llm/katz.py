@@ -13,6 +13,7 @@ sums by context, are stored in the shared scratch folder, and every order is bui
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ RELIABLE = 5
 CHUNK = BUCKET = 1 << 20
 
 CHUNK_TYPE = ("file long, row long, files array<long>, rows array<long>, training array<boolean>, sizes array<long>, "
-              "tokens array<int>, vocabulary array<long>, known array<double>, p array<double>")
+              "tokens array<int>, vocabulary array<long>")
 ASKED = "file long, row long, bucket long, keys array<long>, amounts array<double>"
 ANSWERED = "file long, row long, bucket long, amounts array<double>, first array<boolean>"
 
@@ -60,8 +61,8 @@ def _chunks(order: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFr
         tokens, vocabulary = pd.factorize(stream)
         column = lambda name: np.array([getattr(text, name) for text in texts])
         return pd.DataFrame([(texts[0].file, texts[0].row, column("file"), column("row"), column("training"), sizes,
-                              tokens.astype(np.int32), vocabulary, np.empty(0), np.empty(0))],
-                            columns=["file", "row", "files", "rows", "training", "sizes", "tokens", "vocabulary", "known", "p"])
+                              tokens.astype(np.int32), vocabulary)],
+                            columns=["file", "row", "files", "rows", "training", "sizes", "tokens", "vocabulary"])
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts, size = [], 0
@@ -135,6 +136,57 @@ def _read(answers: pd.DataFrame, keys: np.ndarray, buckets: int) -> tuple[np.nda
     return placed, first
 
 
+@dataclass
+class Model:
+    """Katz backoff for the n-grams of a chunk, from the answers to its questions."""
+
+    buckets: int
+    #: Training tokens and distinct ones, and one for all unknown words.
+    room: float
+    #: Discount ratios by order and count.
+    ratios: dict[int, dict[int, float]]
+
+    def counts(self, grams: Grams, answers: pd.DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """How often each n-gram occurs in training, and whether this chunk answers for it; zero for unused ones."""
+        c, first = np.zeros(len(grams.keys)), np.zeros(len(grams.keys), bool)
+        sums, first[grams.used] = _read(answers[answers["about"] == f"counts-{n}"], grams.keys[grams.used], self.buckets)
+        c[grams.used] = sums[:, 0]
+        return c, first
+
+    def mass(self, c: np.ndarray, n: int) -> np.ndarray:
+        ratios = np.ones(RELIABLE + 2)
+        for times, ratio in self.ratios[n].items():
+            ratios[times] = ratio
+        return c * ratios[np.minimum(c, RELIABLE + 1).astype(int)]
+
+    def context_sums(self, chunk, answers: pd.DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of all contexts, and what the n-grams that this chunk answers for add to their count, mass and lower order."""
+        grams = Grams(chunk, n)
+        c, first = self.counts(grams, answers, n)
+        c = c * first
+        lower = self.probabilities(chunk, answers, n - 1)[grams.suffix] * (c > 0)
+        sums = np.column_stack([np.bincount(grams.context, part) for part in (c, self.mass(c, n), lower)])
+        contexts = np.unique(grams.context[grams.used])
+        return Grams(chunk, n - 1).keys[contexts], sums[contexts]
+
+    def probabilities(self, chunk, answers: pd.DataFrame, n: int) -> np.ndarray:
+        """The probability of each n-gram's last token after the others, backing off to one order below."""
+        grams = Grams(chunk, n)
+        c = self.counts(grams, answers, n)[0]
+        if n == 1:
+            return (c + 1) / self.room
+        contexts, context = np.unique(grams.context[grams.used], return_inverse=True)
+        keys = Grams(chunk, n - 1).keys[contexts]
+        total, kept, covered = _read(answers[answers["about"] == f"contexts-{n}"], keys, self.buckets)[0].T
+        # A context whose counts are all reliable frees nothing; one more count makes room for new words.
+        raised = np.where(kept < total - 1e-9, total, total + 1)
+        rest = np.where(total > 0, (1 - kept / raised) / np.maximum(1 - covered, 1e-12), 1.0)
+        lower = self.probabilities(chunk, answers, n - 1)[grams.suffix[grams.used]]
+        p, c = np.ones(len(grams.keys)), c[grams.used]
+        p[grams.used] = np.where(c > 0, self.mass(c, n) / raised[context], rest[context] * lower)
+        return p
+
+
 def _count_summary(counts: DataFrame) -> tuple[dict[int, int], int, int]:
     """How many distinct n-grams occur once, twice and so on; all occurrences; all distinct n-grams that occur."""
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,7 +216,10 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     chunks = stored(texts.mapInPandas(_chunks(order), CHUNK_TYPE), "chunks", tidy)
     buckets = (chunks.agg(F.sum(F.size("tokens"))).first()[0] or 0) // BUCKET + 1
     by_chunk = lambda table: table.groupBy("file", "row")
-    added_up = lambda asked, name: stored(asked.groupBy("bucket").applyInPandas(_answer, ANSWERED), name, tidy)
+
+    def added_up(asked: DataFrame, name: str) -> DataFrame:
+        answers = asked.groupBy("bucket").applyInPandas(_answer, ANSWERED)
+        return stored(answers.withColumn("about", F.lit(name)), name, tidy)
 
     def count(n: int) -> DataFrame:
         def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,72 +229,36 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
                     taught = grams.real & np.repeat(chunk.training, chunk.sizes)
                     times = np.bincount(grams.ids[taught], minlength=len(grams.keys)).astype(float)
                     yield _ask(chunk, grams.keys[grams.used], times[grams.used, None], buckets)
-        return added_up(chunks.mapInPandas(ask, ASKED), "ngrams")
+        return added_up(chunks.mapInPandas(ask, ASKED), f"counts-{n}")
 
-    counts = count(1)
-    _, n_tokens, n_types = _count_summary(counts)
-    room = float(n_tokens + n_types + 1)
-
-    def single(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        grams = Grams(next(chunk.itertuples(index=False)), 1)
-        known = np.zeros(len(grams.keys))
-        known[grams.used] = _read(answers, grams.keys[grams.used], buckets)[0][:, 0]
-        return chunk.assign(known=[known], p=[(known + 1) / room])
-
-    chunks = stored(by_chunk(chunks).cogroup(by_chunk(counts)).applyInPandas(single, CHUNK_TYPE), "chunks", tidy)
+    answers = count(1)
+    _, n_tokens, n_types = _count_summary(answers)
+    model = Model(buckets, float(n_tokens + n_types + 1), {})
     for n in range(2, order + 1):
         counts = count(n)
-        ratios = np.ones(RELIABLE + 2)
-        for times, ratio in discounts(_count_summary(counts)[0]).items():
-            ratios[times] = ratio
-        mass = lambda c: c * ratios[np.minimum(c, RELIABLE + 1).astype(int)]
+        model.ratios[n] = discounts(_count_summary(counts)[0])
+        answers = answers.union(counts)
 
         def ask_contexts(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
             chunk = next(chunk.itertuples(index=False))
-            grams = Grams(chunk, n)
-            c, first = _read(answers, grams.keys[grams.used], buckets)
-            c, context = c[:, 0] * first, grams.context[grams.used]
-            lower = chunk.p[grams.suffix[grams.used]] * (c > 0)
-            sums = np.column_stack([np.bincount(context, part) for part in (c, mass(c), lower)])
-            asked = np.unique(context)
-            return _ask(chunk, Grams(chunk, n - 1).keys[asked], sums[asked], buckets)
-
-        contexts = added_up(by_chunk(chunks).cogroup(by_chunk(counts)).applyInPandas(ask_contexts, ASKED), "contexts")
-
-        def back_off(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-            whole, chunk = chunk, next(chunk.itertuples(index=False))
-            grams = Grams(chunk, n)
-            c = _read(answers[~answers["context"]], grams.keys[grams.used], buckets)[0][:, 0]
-            asked, context = np.unique(grams.context[grams.used], return_inverse=True)
-            total, kept, covered = _read(answers[answers["context"]], Grams(chunk, n - 1).keys[asked], buckets)[0].T
-            # A context whose counts are all reliable frees nothing; one more count makes room for new words.
-            raised = np.where(kept < total - 1e-9, total, total + 1)
-            rest = np.where(total > 0, (1 - kept / raised) / np.maximum(1 - covered, 1e-12), 1.0)
-            p = np.ones(len(grams.keys))
-            p[grams.used] = np.where(c > 0, mass(c) / raised[context], rest[context] * chunk.p[grams.suffix[grams.used]])
-            return whole.assign(p=[p])
-
-        answers = counts.withColumn("context", F.lit(False)).union(contexts.withColumn("context", F.lit(True)))
-        if n < order:
-            chunks = stored(by_chunk(chunks).cogroup(by_chunk(answers)).applyInPandas(back_off, CHUNK_TYPE), "chunks", tidy)
-
-    def scores(chunk: pd.DataFrame) -> pd.DataFrame:
+            return _ask(chunk, *model.context_sums(chunk, answers, n), buckets)
+
+        answers = answers.union(added_up(by_chunk(chunks).cogroup(by_chunk(answers)).applyInPandas(ask_contexts, ASKED), f"contexts-{n}"))
+
+    def score(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         chunk = next(chunk.itertuples(index=False))
-        grams = Grams(chunk, order)
+        grams, single = Grams(chunk, order), Grams(chunk, 1)
         begins = np.cumsum(chunk.sizes) - chunk.sizes
-        per_text = lambda values: np.add.reduceat(np.where(grams.real, values, 0), begins)
-        known = chunk.known[chunk.tokens]
+        per_text = lambda values, ids: np.add.reduceat(np.where(grams.real, values[ids], 0), begins)
+        known = model.counts(single, answers, 1)[0]
         return pd.DataFrame({"file": chunk.files, "row": chunk.rows, "n_tokens": chunk.sizes - order + 1,
-                             "n_known": per_text(known > 0), "base_score": per_text(np.log10((known + 1) / room)),
-                             "score": per_text(np.log10(chunk.p)[grams.ids])})
-
-    shape = "file long, row long, n_tokens long, n_known long, base_score double, score double"
-    if order > 1:
-        scored = by_chunk(chunks).cogroup(by_chunk(answers)).applyInPandas(lambda chunk, found: scores(back_off(chunk, found)), shape)
-    else:
-        scored = by_chunk(chunks).applyInPandas(scores, shape)
-    scored = stored(scored, "scores", spark).select(F.struct("file", "row").alias(ROW_KEY), "n_tokens", "n_known", "base_score", "score")
-    return (keyed.select(ROW_KEY, "doc_id", "training").join(scored, ROW_KEY)
+                             "n_known": per_text(known > 0, single.ids), "base_score": per_text(np.log10((known + 1) / model.room), single.ids),
+                             "score": per_text(np.log10(model.probabilities(chunk, answers, order)), grams.ids)})
+
+    scores = stored(by_chunk(chunks).cogroup(by_chunk(answers)).applyInPandas(
+        score, "file long, row long, n_tokens long, n_known long, base_score double, score double"), "scores", spark)
+    return (keyed.select(ROW_KEY, "doc_id", "training")
+            .join(scores.select(F.struct("file", "row").alias(ROW_KEY), "n_tokens", "n_known", "base_score", "score"), ROW_KEY)
             .withColumn("train_tokens", F.lit(n_tokens).cast("long")))
 
 

@@ -276,6 +276,31 @@ def test_katz_scores_match_plain_backoff(docs, texts):
         assert row.score == pytest.approx(sum(math.log10(probability(h, w)) for h, w in zip(["\n"] + own, own)))
 
 
+def test_katz_trigrams_follow_the_recursion(spark):
+    texts = ["a b c a b c", "a b d", "b c", "", "a b c a x c"]  # made up for the test
+    docs = spark.createDataFrame([(i, t, i < 4) for i, t in enumerate(texts)], "doc_id long, text string, training boolean")
+    streams = [["\n", "\n", *t.split(), " "] for t in texts]
+    grams = {n: Counter(tuple(s[i - n + 1:i + 1]) for s in streams[:4] for i in range(2, len(s))) for n in (1, 2, 3)}
+    ratios = {n: katz.discounts(Counter(grams[n].values())) for n in (2, 3)}
+
+    def probability(gram):
+        if len(gram) == 1:
+            return (grams[1][gram] + 1) / (sum(grams[1].values()) + len(grams[1]) + 1)
+        after = {g: c for g, c in grams[len(gram)].items() if g[:-1] == gram[:-1]}
+        if not after:
+            return probability(gram[1:])
+        mass = {g: c * ratios[len(gram)].get(c, 1) for g, c in after.items()}
+        total = sum(after.values())
+        total += sum(mass.values()) > total - 1e-9
+        if gram in after:
+            return mass[gram] / total
+        return (1 - sum(mass.values()) / total) * probability(gram[1:]) / (1 - sum(probability(g[1:]) for g in after))
+
+    for row in katz.score_texts(docs, order=3).collect():
+        s = streams[row.doc_id]
+        assert row.score == pytest.approx(sum(math.log10(probability(tuple(s[i - 2:i + 1]))) for i in range(2, len(s))))
+
+
 def test_repeats_match_a_scan_of_every_window(spark):
     pick = random.Random(5)
     noise = lambda n: "".join(pick.choices("abcdé \n", k=n))
