@@ -14,7 +14,7 @@ from loglift.functions.timefmt import epoch_time
 from loglift.jobs.loads import feed_path
 from loglift.jobs.records import CUSTOM_EVENTS_SQL, DEVICE_LOGINS_SQL, ITEM_PURCHASES_SQL, LEVEL_PROGRESS_SQL
 from loglift.operators.joins import join_null_safe
-from loglift.operators.ordered import asof_join, next_in_order
+from loglift.operators.ordered import asof_join, next_in_order, running_sum
 from loglift.operators.quantiles import exact_lower_quantile
 from loglift.operators.topk import top_k
 from loglift.plans.spec import apply_spec
@@ -459,3 +459,36 @@ SELECT p AS player_id, min(d) AS first_date, max(d) AS last_date, count(*) FILTE
        CAST(coalesce(sum(price) FILTER (money = 'cash'), 0) AS BIGINT) AS cash_spent
 FROM r WHERE p IS NOT NULL GROUP BY p
 """
+
+
+def coin_balance_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Players whose spending ran ahead of their recorded level rewards: by how much, and since when.
+
+    Repeated records count once.  A balance is taken after all records of a second, in a sweep per player and hour.
+    """
+    raw = read_landed(spark, feed_path(root, "record_feed"))
+    rewards = raw.where(LEVEL_PROGRESS.keep()).where("value.playerID IS NOT NULL AND value.getCoins IS NOT NULL AND value.triggerTime IS NOT NULL")
+    spending = raw.where(ITEM_PURCHASES.keep()).where(
+        "value.moneyType = 'coin' AND value.userID IS NOT NULL AND value.price IS NOT NULL AND value.statTime IS NOT NULL")
+    none = F.lit(0).cast("long")
+    moves = (rewards.select("value").distinct().select(F.col("value.playerID").alias("player_id"), F.col("value.triggerTime").alias("t"),
+                                                       F.col("value.getCoins").alias("earned"), none.alias("spent"))
+             .union(spending.select("value").distinct().select("value.userID", "value.statTime", none, "value.price")))
+    seconds = (moves.groupBy("player_id", "t").agg(F.sum("earned").alias("earned"), F.sum("spent").alias("spent"))
+               .withColumn("change", F.col("earned") - F.col("spent")))
+    return (running_sum(seconds, ["player_id"], "t", "change", "balance", 3600).groupBy("player_id")
+            .agg(F.sum("earned").alias("earned"), F.sum("spent").alias("spent"), (-F.min("balance")).alias("shortfall"),
+                 F.min(F.when(F.col("balance") < 0, F.col("t"))).alias("short_since"))
+            .where("shortfall > 0"))
+
+
+COIN_BALANCE_AUDIT_SQL = """
+WITH r AS (SELECT DISTINCT name, value FROM record_feed),
+m AS (SELECT value.playerID AS player_id, value.triggerTime AS t, value.getCoins AS earned, 0 AS spent FROM r WHERE name = 'BurPointRecord'
+      UNION ALL SELECT value.userID, value.statTime, 0, value.price FROM r WHERE name = 'ComsumeReport' AND value.moneyType = 'coin'),
+b AS (SELECT *, sum(earned - spent) OVER (PARTITION BY player_id ORDER BY t) AS balance
+      FROM m WHERE player_id IS NOT NULL AND t IS NOT NULL AND earned IS NOT NULL AND spent IS NOT NULL)
+SELECT player_id, CAST(sum(earned) AS BIGINT) AS earned, CAST(sum(spent) AS BIGINT) AS spent, CAST(-min(balance) AS BIGINT) AS shortfall,
+       min(t) FILTER (WHERE balance < 0) AS short_since
+FROM b GROUP BY player_id HAVING min(balance) < 0
+"""

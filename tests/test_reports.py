@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import oracle
 import pytest
 
+from loglift.jobs import quality
 from loglift.reports import accounts as account_reports
 from loglift.reports import gameplay as gameplay_reports
 from loglift.reports import logins as login_reports
@@ -60,6 +61,9 @@ SQL_CASES = [
     (match3.cohort_spending, match3.COHORT_SPENDING_SQL),
     (match3.match3_player_profile, match3.MATCH3_PLAYER_PROFILE_SQL),
     (account_reports.account_sharing, account_reports.ACCOUNT_SHARING_SQL),
+    (match3.coin_balance_audit, match3.COIN_BALANCE_AUDIT_SQL),
+    (quality.feed_volume_check, quality.FEED_VOLUME_CHECK_SQL),
+    (quality.field_fill_rates, quality.FIELD_FILL_RATES_SQL),
     (topic_reports.experiment_conversion, topic_reports.EXPERIMENT_CONVERSION_SQL),
 ]
 
