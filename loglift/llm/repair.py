@@ -178,14 +178,16 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     Returns one row per edit: ``conv_id``, ``place`` (of the row in its conversation, from 0), ``step`` (order of the edits
     at that row), ``edit``, ``turn``, ``fault``, ``role`` and ``text`` as they were, ``new_role`` and ``new_text`` as they are now (NULL for a
     deleted row).  Inserted messages have no turn, fault, role or text of their own.  NULL roles and texts count as empty;
-    a NULL ``conv_id`` is a conversation.  No rows give no rows.
+    a NULL ``conv_id`` is a conversation.  No rows give no rows.  ``turns`` is a table as read, filtered at most: rows that
+    were repeated since share a place in their file, so write such a table first.
     """
     keyed = with_row_key(turns.select("conv_id", "turn", "role", "text"))
+    path = keyed.metadataColumn("_metadata")["file_path"]
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     tail = F.substring(F.rtrim(text, F.lit(BLANKS)), -1, 1)
-    rows = keyed.select(F.struct("conv_id").alias("part"), "turn", ROW_KEY, F.substring(role, 1, 1).alias("initial"), tail.alias("tail"),
+    rows = keyed.select(F.struct("conv_id").alias("part"), "turn", ROW_KEY, path.alias("path"), F.substring(role, 1, 1).alias("initial"), tail.alias("tail"),
                         F.sha2(F.concat(F.length(role).cast("string"), F.lit(":"), role, text), 256).alias("content"))
-    placed = stored(with_places(rows, "part", ["turn", ROW_KEY]), "turns")
+    placed = stored(with_places(rows, "part", ["turn", "path", ROW_KEY]).drop("path"), "turns")
     first = placed.groupBy("part", "content").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     fault = (F.when(F.col("tail") == "", "blank").when(F.col("place") > F.col("first"), "duplicate")
              .when(~F.col("tail").isin(".", "!", "?"), "truncated"))
