@@ -57,17 +57,25 @@ def keep_rows(table: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def tidy_session(spark: SparkSession) -> SparkSession:
-    """A session with the settings of ``spark`` in which the shuffle files of a query go as soon as it ends."""
+    """A session with the settings of ``spark`` in which the shuffle files of a query go as soon as it ends.
+
+    Rows of several megabytes go to Python a few at a time.
+    """
     tidy = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if tidy.conf.isModifiable(key):
             tidy.conf.set(key, value)
     tidy.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    tidy.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(1 << 25))
     return tidy
 
 
-def stored(table: DataFrame, name: str, reader: SparkSession) -> DataFrame:
-    """Write ``table`` to the shared scratch folder and continue from there in the session ``reader``."""
+def stored(table: DataFrame, name: str, reader: SparkSession, together: int | None = None) -> DataFrame:
+    """Write ``table`` to the shared scratch folder and continue from there in the session ``reader``.
+
+    Spark holds a row group in memory while it writes or reads it; large rows need groups of few rows, ``together``.
+    """
     path = scratch_path(table.sparkSession, name)
-    table.write.option("compression", "zstd").parquet(path)
+    writer = table.write.option("compression", "zstd")
+    (writer.option("parquet.block.row.count.limit", together) if together else writer).parquet(path)
     return reader.read.schema(table.schema).parquet(path)

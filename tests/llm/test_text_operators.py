@@ -301,13 +301,7 @@ def test_katz_trigrams_follow_the_recursion(spark):
         assert row.score == pytest.approx(sum(math.log10(probability(tuple(s[i - 2:i + 1]))) for i in range(2, len(s))))
 
 
-def test_repeats_match_a_scan_of_every_window(spark):
-    pick = random.Random(5)
-    noise = lambda n: "".join(pick.choices("abcdé \n", k=n))
-    shared, other = noise(260), noise(130)
-    rows = [noise(400), noise(50) + shared + noise(70), shared[30:200] + other + noise(20), other + shared[:140] + other,
-            "x" * 500, "ab" * 200, "x" * 130, None, "", noise(99), shared]
-    rows = [(i, t) for i, t in enumerate(rows)] + [(3, rows[3]), (None, rows[1])]
+def scan_of_every_window(rows) -> Counter:
     seen, want = set(), Counter()
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is None, r[0])):
         data = (text or "").encode()
@@ -319,10 +313,35 @@ def test_repeats_match_a_scan_of_every_window(spark):
         kept = bytes(b for b, gone in zip(data, removed) if not gone)
         spans = sum(gone and not (i and removed[i - 1]) for i, gone in enumerate(removed))
         want[doc_id, len(data), sum(removed), spans, hashlib.sha256(kept).hexdigest()] += 1
+    return want
+
+
+def test_repeats_match_a_scan_of_every_window(spark):
+    pick = random.Random(5)
+    noise = lambda n: "".join(pick.choices("abcdé \n", k=n))
+    shared, other = noise(260), noise(130)
+    rows = [noise(400), noise(50) + shared + noise(70), shared[30:200] + other + noise(20), other + shared[:140] + other,
+            "x" * 500, "ab" * 200, "x" * 130, None, "", noise(99), shared]
+    rows = [(i, t) for i, t in enumerate(rows)] + [(3, rows[3]), (None, rows[1])]
+    want = scan_of_every_window(rows)
     found = repeats.repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"))
     assert Counter(map(tuple, found.drop(ROW_KEY, "kept").collect())) == want
 
 
+def test_repeats_are_found_across_chunks_and_buckets(spark, monkeypatch):
+    """Made-up texts from few passages, in small chunks that share their questions among many buckets."""
+    monkeypatch.setattr(repeats, "BUCKET", 512)
+    pick = random.Random(6)
+    passages = ["".join(pick.choices("abcdefgh ", k=pick.randint(20, 150))) for _ in range(12)]
+    rows = [(i, "".join(pick.choices(passages, k=pick.randint(0, 6)))) for i in pick.sample(range(1000), 60)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = repeats.repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert Counter(map(tuple, found.drop(ROW_KEY, "kept").collect())) == scan_of_every_window(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.exact_duplicates(empty).drop(ROW_KEY).count() == 0
