@@ -7,7 +7,9 @@ state adds up to, so days can come in any order, late or twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglift.jobs.accounts import account_records, lenient_long_sql
@@ -17,7 +19,7 @@ from loglift.jobs.records import LEVEL_PROGRESS_SQL
 from loglift.plans.spec import apply_spec
 from loglift.plans.specs import ACCOUNT_SESSIONS, LEVEL_PROGRESS
 from loglift.plans.workspace import scratch_table
-from loglift.sinks.merge import fold_batches, latest_non_null, merge_batch
+from loglift.sinks.merge import BATCH, fold_batches, latest_non_null, merge_batch, merge_batches
 from loglift.sources.files import read_landed
 
 PLAYER = ["game_id", "user_id"]
@@ -86,26 +88,32 @@ LEVEL_KEY_COLUMNS = ["eventID", "playerID", "levelNum", "triggerTime", "winLevel
                      "getCoins"]
 
 
-def latest_attempts(levels: DataFrame) -> DataFrame:
-    """One level-attempt row per ``eventID``: the greatest by all columns in order (NULL lowest), which no merge order can change."""
+def latest_attempts(levels: DataFrame, *within: str) -> DataFrame:
+    """One level-attempt row per ``eventID``: the greatest by all columns in order (NULL lowest), which no merge order can change.
+
+    With columns ``within``, one for each of their values.
+    """
     row = F.struct(*[F.col(c) for c in LEVEL_PROGRESS.column_names])
-    return levels.where("eventID IS NOT NULL").groupBy("eventID").agg(F.max(row).alias("r")).select("r.*")
+    return levels.where("eventID IS NOT NULL").groupBy("eventID", *within).agg(F.max(row).alias("r")).select("r.*", *within)
 
 
-def _days(rows: DataFrame, column: str) -> list[tuple[str, Column]]:
-    """Each date in ``column``, newest first, by name and as a condition; rows without one are a day of their own."""
-    found = [r[0] for r in rows.select(column).distinct().collect()]
-    days = [(day, F.col(column) == day) for day in sorted((d for d in found if d is not None), reverse=True)]
-    return days + [("no date", F.col(column).isNull())] * (None in found)
+def _merge_days(rows: DataFrame, column: str, state_of: Callable[[DataFrame], DataFrame], table: str) -> None:
+    """Merge every date in ``column`` as a batch of its own, then the newest one again; rows without a date are a batch too.
+
+    ``state_of`` gives the state of each value of the column ``batch``.  All days go in one write: reading the feed
+    once per day would cost the feed times its days.
+    """
+    rows = rows.withColumn(BATCH, F.coalesce(column, F.lit("no date")))
+    merge_batches(state_of(rows), table)
+    newest = rows.agg(F.max(column)).first()[0]
+    merge_batches(state_of(rows.where(F.col(column) == newest)), table)
 
 
 def level_progress_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Merge level attempts into a table keyed by record id, trigger date by trigger date, one of them twice; returns it."""
+    """Merge level attempts into a table keyed by record id, a batch per trigger date, one of them twice; returns it."""
     table = table or scratch_table("level_attempts_by_id")
     rows = apply_spec(read_landed(spark, feed_path(root, "record_feed")), LEVEL_PROGRESS)
-    days = _days(rows, "triggerDate")
-    for day, on_it in [*days, *days[:1]]:
-        merge_batch(latest_attempts(rows.where(on_it)), table, day)
+    _merge_days(rows, "triggerDate", lambda days: latest_attempts(days, BATCH), table)
     fold_batches(spark, table, latest_attempts)
     return latest_attempts(spark.table(table)).select(*LEVEL_KEY_COLUMNS)
 
@@ -131,25 +139,23 @@ def account_session_batch(raw: DataFrame) -> DataFrame:
 
 
 def account_members(rows: DataFrame) -> DataFrame:
-    """One row per account and counted session of a day: the trimmed record id, or for a row without one the row itself.
+    """One row per account and counted session of each ``batch``: the trimmed record id, or for a row without one the row itself.
 
     Rows without an id are told apart by their content and a number among identical ones, so the same day gives the same members.
     """
-    same = Window.partitionBy("content").orderBy("content")
+    same = Window.partitionBy(BATCH, "content").orderBy("content")
     named = rows.withColumn("content", F.when(F.col("raw_id").isNull(), F.sha2(F.to_json(F.struct(*rows.columns)), 256)))
     unnamed = named.where("content IS NOT NULL").withColumn("member", F.concat_ws(":", F.lit("row"), "content", F.row_number().over(same)))
     members = named.where("content IS NULL").withColumn("member", F.concat(F.lit("id:"), "raw_id")).unionByName(unnamed)
-    return members.groupBy("gameuserid", "member").agg(
+    return members.groupBy(BATCH, "gameuserid", "member").agg(
         *[latest_non_null(f, "endtime").alias(f) for f in PLACE_FIELDS], F.min("starttime").alias("first_start"), F.max("endtime").alias("last_end"))
 
 
 def account_profile_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Merge account session records into the account profiles, date by date, one of them twice; returns the profiles."""
+    """Merge account session records into the account profiles, a batch per date, one of them twice; returns the profiles."""
     table = table or scratch_table("account_profile")
     rows = account_session_batch(account_records(spark, root))
-    days = _days(rows, "date")
-    for day, on_it in [*days, *days[:1]]:
-        merge_batch(account_members(rows.where(on_it)), table, day)
+    _merge_days(rows, "date", account_members, table)
     latest = spark.table(table).groupBy("gameuserid").agg(
         *[F.max(f).alias(f) for f in PLACE_FIELDS], F.min("first_start").alias("first_start"), F.max("last_end").alias("last_end"),
         F.count_distinct("member").alias("sessions"))

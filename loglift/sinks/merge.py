@@ -6,6 +6,7 @@ the state of just its keys, and readers combine the partitions.  The combination
 
 * merging a batch writes about as much as the batch holds, however large the table is;
 * merging it again replaces its partition, so nothing changes;
+* ``merge_batches`` merges many batches in one write, at the cost of their rows, however many batches these make;
 * from time to time ``fold_batches`` writes the combined state as one partition and drops those it came from.
   If it breaks off in between, some state is stored twice, which readers do not notice.
 """
@@ -18,18 +19,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglift.plans.workspace import unique_suffix
-from loglift.sinks.tables import append_table, drop_partitions, ensure_table, list_partitions, overwrite_load
+from loglift.sinks.tables import append_table, drop_partitions, ensure_table, list_partitions, overwrite_load, replace_partitions
 
 BATCH = "batch"
 
 
+def _ensure_state_table(state: DataFrame, table: str) -> None:
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in state.schema if f.name != BATCH)
+    ensure_table(state.sparkSession, table, f"{ddl}, `{BATCH}` string", (BATCH,))
+
+
 def merge_batch(state: DataFrame, table: str, batch: str) -> None:
     """Put the ``state`` of one batch into ``table``, in place of what an earlier merge of it left."""
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in state.schema)
-    ensure_table(state.sparkSession, table, f"{ddl}, `{BATCH}` string", (BATCH,))
+    _ensure_state_table(state, table)
     overwrite_load(state, table, BATCH, batch)
 
 
+def merge_batches(state: DataFrame, table: str) -> None:
+    """Put many batches, named by the column ``batch`` of ``state``, into ``table``, each in place of what its earlier merge left.
+
+    Batches without rows in ``state`` stay as they are.
+    """
+    _ensure_state_table(state, table)
+    replace_partitions(state, table)
+
+
 def fold_batches(spark: SparkSession, table: str, combine: Callable[[DataFrame], DataFrame]) -> int:
     """Combine all batches of ``table`` into one partition; returns how many there were."""
     merged = [part[BATCH] for part in list_partitions(spark, table)]

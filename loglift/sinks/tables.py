@@ -124,6 +124,14 @@ def overwrite_table(df: DataFrame, table: str) -> None:
         _by_name(df, spark, table).write.insertInto(_quote(table), overwrite=True)
 
 
+def replace_partitions(df: DataFrame, table: str) -> None:
+    """Replace the partitions that ``df`` has rows of, in one write; the others stay (dynamic overwrite)."""
+    spark = df.sparkSession
+    with overwrite_mode(spark, "dynamic"):
+        (_by_name(df, spark, table).hint("rebalance", *partition_columns(spark, table))
+         .write.insertInto(_quote(table), overwrite=True))
+
+
 def matching_partitions(spark: SparkSession, table: str, spec: dict[str, str]) -> list[dict[str, str]]:
     """Full partition specs of ``table`` that match a (possibly partial) spec."""
     cond = ", ".join(f"{_quote(k)} = '{_escape(v)}'" for k, v in spec.items())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loglift.jobs import upkeep
 from loglift.plans.workspace import scratch_table
 from loglift.sinks import rewrite
-from loglift.sinks.merge import fold_batches, merge_batch
+from loglift.sinks.merge import fold_batches, merge_batch, merge_batches
 from loglift.sinks.tables import append_table, default_location, ensure_table, replace_table
 
 DDL = "user_id bigint, note string, date_str string"
@@ -140,3 +140,12 @@ def test_merging_a_day_touches_that_day_alone(spark):
         assert fold_batches(spark, name, least) in (3, 2)
         assert spark.table(name).count() == 3
         merge_batch(state["1"], name, "1")
+
+
+def test_many_batches_merge_in_one_write(spark):
+    """Merged again, a batch takes the place of its own rows only."""
+    name = scratch_table("many_batches")
+    merge_batches(spark.createDataFrame([("x", 1, "1"), ("y", 2, "1"), ("x", 3, "2")], "k string, v int, batch string"), name)
+    merge_batches(spark.createDataFrame([("x", 4, "2"), ("z", 5, "3")], "k string, v int, batch string"), name)
+    found = spark.table(name).select("k", "v", "batch").collect()
+    assert sorted(map(tuple, found)) == [("x", 1, "1"), ("x", 4, "2"), ("y", 2, "1"), ("z", 5, "3")]
