@@ -213,7 +213,7 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     keyed = with_row_key(docs.select("doc_id", "text", "training"))
     texts = keyed.select(f"{ROW_KEY}.file", f"{ROW_KEY}.row", "training",
                          F.transform(words(F.col("text"), WHITE_SPACE), lambda word: F.xxhash64(word)).alias("keys"))
-    chunks = stored(texts.mapInPandas(_chunks(order), CHUNK_TYPE), "chunks", tidy)
+    chunks = stored(texts.mapInPandas(_chunks(order), CHUNK_TYPE), "chunks", tidy, together=8)
     buckets = (chunks.agg(F.sum(F.size("tokens"))).first()[0] or 0) // BUCKET + 1
     by_chunk = lambda table: table.groupBy("file", "row")
 
