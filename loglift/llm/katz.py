@@ -7,7 +7,7 @@ Moving every token to its count and back would cost many times the corpus.  So t
 into chunks of about a million tokens, each with a vocabulary of its own.  A chunk asks once for each of its
 distinct n-grams: the questions travel as packed 64-bit hashes to the bucket of their n-gram, where
 counts are added up, and the answers travel back.  The tables of each order, counts by n-gram and backoff
-sums by context, are stored in the shared scratch folder, and every order is built on the one below.
+weights by context, are stored in the shared scratch folder, and every order is built on the one below.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ RELIABLE = 5
 CHUNK = BUCKET = 1 << 20
 
 CHUNK_TYPE = ("file long, row long, files array<long>, rows array<long>, training array<boolean>, sizes array<long>, "
-              "tokens array<int>, vocabulary array<long>")
+              "tokens binary, vocabulary array<long>")
 ASKED = "file long, row long, bucket long, keys array<long>, amounts array<double>"
 ANSWERED = "file long, row long, bucket long, amounts array<double>, first array<boolean>"
 
@@ -48,6 +49,16 @@ def discounts(counts_of_counts: dict[int, int], reliable: int = RELIABLE) -> dic
     return ratios
 
 
+def _pack(tokens: np.ndarray) -> bytes:
+    """Compress places in a vocabulary, all lowest bytes first: the higher ones are mostly zero."""
+    return pa.compress(tokens.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(packed, 4 * size, codec="zstd"), np.uint8).reshape(4, size)
+    return np.ascontiguousarray(places.T).view("<i4").ravel()
+
+
 def _chunks(order: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Pack texts, as arrays of word keys, one after the other: ``order - 1`` start markers, words, end marker."""
     def packed(texts: list) -> pd.DataFrame:
@@ -61,7 +72,7 @@ def _chunks(order: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFr
         tokens, vocabulary = pd.factorize(stream)
         column = lambda name: np.array([getattr(text, name) for text in texts])
         return pd.DataFrame([(texts[0].file, texts[0].row, column("file"), column("row"), column("training"), sizes,
-                              tokens.astype(np.int32), vocabulary)],
+                              _pack(tokens), vocabulary)],
                             columns=["file", "row", "files", "rows", "training", "sizes", "tokens", "vocabulary"])
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -85,7 +96,7 @@ class Grams:
     """
 
     def __init__(self, chunk, n: int) -> None:
-        tokens = chunk.tokens.astype(np.int64)
+        tokens = _unpack(chunk.tokens, chunk.sizes.sum()).astype(np.int64)
         self.real = chunk.vocabulary[tokens] != START
         self.ids, self.keys = tokens, chunk.vocabulary.view(np.uint64)
         for _ in range(n - 1):
@@ -106,33 +117,50 @@ def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _ask(chunk, keys: np.ndarray, amounts: np.ndarray, buckets: int) -> pd.DataFrame:
-    """One row per bucket with the ``keys`` that belong there and their ``amounts`` (one row per key)."""
+    """One row per bucket with the ``keys`` that belong there and their ``amounts`` (one row per key).
+
+    Amounts travel column by column, as like numbers side by side compress best.
+    """
     bucket = _bucket_of(keys, buckets)
     order = np.argsort(bucket, kind="stable")
     kinds, starts = np.unique(bucket[order], return_index=True)
     cut = lambda values: np.split(values, starts[1:])
     return pd.DataFrame({"file": chunk.file, "row": chunk.row, "bucket": kinds.astype(np.int64),
-                         "keys": cut(keys[order].view(np.int64)), "amounts": [part.ravel() for part in cut(amounts[order])]})
+                         "keys": cut(keys[order].view(np.int64)), "amounts": [part.T.ravel() for part in cut(amounts[order])]})
+
+
+def _amounts(columns: pd.Series, keys: pd.Series) -> np.ndarray:
+    """The amounts of all ``keys``, one row per key."""
+    return np.concatenate([part.reshape(-1, len(own)).T for part, own in zip(columns, keys)])
 
 
-def _answer(asked: pd.DataFrame) -> pd.DataFrame:
-    """Each key's amounts added up over all chunks; ``first`` marks one place of each key."""
+def _answer(asked: pd.DataFrame, settle: Callable[[np.ndarray], np.ndarray]) -> pd.DataFrame:
+    """What ``settle`` makes of each key's amounts added up over all chunks; ``first`` marks one place of each key."""
     lengths = asked["keys"].map(len).to_numpy()
     codes, kinds = pd.factorize(np.concatenate(asked["keys"].to_list()))
-    amounts = np.concatenate(asked["amounts"].to_list()).reshape(len(codes), -1)
-    sums = np.column_stack([np.bincount(codes, column, len(kinds)) for column in amounts.T])[codes]
+    amounts = _amounts(asked["amounts"], asked["keys"])
+    settled = settle(np.column_stack([np.bincount(codes, column, len(kinds)) for column in amounts.T]))[codes]
     first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
     ends = np.cumsum(lengths)[:-1]
-    return asked[["file", "row", "bucket"]].assign(amounts=[part.ravel() for part in np.split(sums, ends)], first=np.split(first, ends))
+    return asked[["file", "row", "bucket"]].assign(amounts=[part.T.ravel() for part in np.split(settled, ends)], first=np.split(first, ends))
+
+
+def _backoff(sums: np.ndarray) -> np.ndarray:
+    """From each context's count, mass and lower order: the count to divide by, and the weight of the lower order."""
+    total, kept, covered = sums.T
+    # A context whose counts are all reliable frees nothing; one more count makes room for new words.
+    raised = np.where(kept < total - 1e-9, total, total + 1)
+    rest = np.where(total > 0, (1 - kept / raised) / np.maximum(1 - covered, 1e-12), 1.0)
+    return np.column_stack([raised, rest])
 
 
 def _read(answers: pd.DataFrame, keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sums and ``first`` marks of ``keys``, in the order of ``keys``."""
+    """The answers and ``first`` marks of ``keys``, in the order of ``keys``."""
     answers = answers.sort_values("bucket")
     order = np.argsort(_bucket_of(keys, buckets), kind="stable")
-    sums = np.concatenate(answers["amounts"].to_list()).reshape(len(keys), -1)
-    placed, first = np.empty_like(sums), np.empty(len(keys), bool)
-    placed[order], first[order] = sums, np.concatenate(answers["first"].to_list())
+    amounts = _amounts(answers["amounts"], answers["first"])
+    placed, first = np.empty_like(amounts), np.empty(len(keys), bool)
+    placed[order], first[order] = amounts, np.concatenate(answers["first"].to_list())
     return placed, first
 
 
@@ -177,10 +205,7 @@ class Model:
             return (c + 1) / self.room
         contexts, context = np.unique(grams.context[grams.used], return_inverse=True)
         keys = Grams(chunk, n - 1).keys[contexts]
-        total, kept, covered = _read(answers[answers["about"] == f"contexts-{n}"], keys, self.buckets)[0].T
-        # A context whose counts are all reliable frees nothing; one more count makes room for new words.
-        raised = np.where(kept < total - 1e-9, total, total + 1)
-        rest = np.where(total > 0, (1 - kept / raised) / np.maximum(1 - covered, 1e-12), 1.0)
+        raised, rest = _read(answers[answers["about"] == f"contexts-{n}"], keys, self.buckets)[0].T
         lower = self.probabilities(chunk, answers, n - 1)[grams.suffix[grams.used]]
         p, c = np.ones(len(grams.keys)), c[grams.used]
         p[grams.used] = np.where(c > 0, self.mass(c, n) / raised[context], rest[context] * lower)
@@ -214,11 +239,11 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     texts = keyed.select(f"{ROW_KEY}.file", f"{ROW_KEY}.row", "training",
                          F.transform(words(F.col("text"), WHITE_SPACE), lambda word: F.xxhash64(word)).alias("keys"))
     chunks = stored(texts.mapInPandas(_chunks(order), CHUNK_TYPE), "chunks", tidy, together=8)
-    buckets = (chunks.agg(F.sum(F.size("tokens"))).first()[0] or 0) // BUCKET + 1
+    buckets = (chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda total, size: total + size))).first()[0] or 0) // BUCKET + 1
     by_chunk = lambda table: table.groupBy("file", "row")
 
-    def added_up(asked: DataFrame, name: str) -> DataFrame:
-        answers = asked.groupBy("bucket").applyInPandas(_answer, ANSWERED)
+    def added_up(asked: DataFrame, name: str, settle: Callable[[np.ndarray], np.ndarray] = lambda sums: sums) -> DataFrame:
+        answers = asked.groupBy("bucket").applyInPandas(lambda rows: _answer(rows, settle), ANSWERED)
         return stored(answers.withColumn("about", F.lit(name)), name, tidy)
 
     def count(n: int) -> DataFrame:
@@ -243,7 +268,8 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
             chunk = next(chunk.itertuples(index=False))
             return _ask(chunk, *model.context_sums(chunk, answers, n), buckets)
 
-        answers = answers.union(added_up(by_chunk(chunks).cogroup(by_chunk(answers)).applyInPandas(ask_contexts, ASKED), f"contexts-{n}"))
+        asked = by_chunk(chunks).cogroup(by_chunk(answers)).applyInPandas(ask_contexts, ASKED)
+        answers = answers.union(added_up(asked, f"contexts-{n}", _backoff))
 
     def score(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         chunk = next(chunk.itertuples(index=False))

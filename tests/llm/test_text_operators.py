@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from loglift.llm import chat, decontaminate, exact_dedup, html, katz, language, license, repeats, sentencepiece, simhash
+from loglift.llm import chat, decontaminate, exact_dedup, html, katz, language, license, repeats, sentencepiece, simhash, text
 from loglift.llm.text import ROW_KEY
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -301,6 +301,20 @@ def test_katz_trigrams_follow_the_recursion(spark):
         assert row.score == pytest.approx(sum(math.log10(probability(tuple(s[i - 2:i + 1]))) for i in range(2, len(s))))
 
 
+def test_katz_tables_stay_small(spark, monkeypatch, tmp_path):
+    """Made-up texts of many words: two bytes a token beside the vocabulary, and two numbers for each context."""
+    monkeypatch.setattr(text, "scratch_path", lambda _, name: str(tmp_path / name))
+    pick = random.Random(8)
+    rows = [(i, " ".join(f"w{int(20000 * pick.random() ** 3)}" for _ in range(500)), True) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean").coalesce(1)
+    n_tokens = katz.score_texts(docs).agg(F.sum("n_tokens")).first()[0]
+    assert n_tokens == 400 * 501
+    n_words = len({word for _, row, _ in rows for word in row.split()})
+    assert sum(part.stat().st_size for part in (tmp_path / "chunks").glob("*.parquet")) < 2 * n_tokens + 8 * n_words
+    contexts = spark.read.parquet(str(tmp_path / "contexts-2"))
+    assert contexts.where(F.size("amounts") != 2 * F.size("first")).count() == 0 < contexts.count()
+
+
 def scan_of_every_window(rows) -> Counter:
     seen, want = set(), Counter()
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is None, r[0])):
