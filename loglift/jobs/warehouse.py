@@ -41,14 +41,19 @@ DATES = {name: spec.partition_by[0] for name, spec in SPECS.items()}
 
 
 def load_day(logs: dict[str, DataFrame], tables: dict[str, str] = TABLES) -> None:
-    """Append one landing day of the three day-folder logs to the login, game-play and death tables."""
+    """Append one landing day of the three day-folder logs to the login, game-play and death tables.
+
+    The gameplay log's two tables are written one after the other, so that the second finds the rows that the first has
+    cached.  Written at once, both would read the log wherever their tasks run on different executors.
+    """
     logins = scene_login_rows(logs["scene_log"]).unionByName(session_login_rows(logs["session_log"]))
     plays = Routed(logs["gameplay_log"], GAMEPLAY_SPECS)
-    writes = [(logins, SCENE_LOGINS, tables["user_login_table"])]
-    writes += [(plays.table(spec.name), spec, tables[spec.name]) for spec in GAMEPLAY_SPECS]
     try:
-        with ThreadPoolExecutor(len(writes)) as together:  # each writes a table of its own
-            list(together.map(lambda write: write_spec_rows(*write, repair=False), writes))
+        with ThreadPoolExecutor(1) as beside:
+            written = beside.submit(write_spec_rows, logins, SCENE_LOGINS, tables["user_login_table"], repair=False)
+            for spec in GAMEPLAY_SPECS:
+                write_spec_rows(plays.table(spec.name), spec, tables[spec.name], repair=False)
+            written.result()
     finally:
         plays.release()
 

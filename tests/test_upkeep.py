@@ -12,11 +12,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from loglift.jobs import upkeep
+from loglift.jobs import upkeep, warehouse
 from loglift.plans.workspace import scratch_table
 from loglift.sinks import rewrite
 from loglift.sinks.merge import fold_batches, merge_batch, merge_batches
 from loglift.sinks.tables import append_table, default_location, ensure_table, replace_table
+from loglift.sources.schemas import FEED_DDL
 
 DDL = "user_id bigint, note string, date_str string"
 #: Made-up rows with copies, NULLs and a partition of each kind.
@@ -123,6 +124,25 @@ def test_later_processes_add_to_the_same_tables():
             ("account_sessions", "2024-01-01", "2"), ("custom_events", "2024-01-01", "1")} <= found
 
 
+def test_a_day_writes_its_gameplay_tables_in_turn(spark, monkeypatch):
+    """The second begins when the first has cached the gameplay rows.  Made-up events, two of them of no or another type; both login logs are empty."""
+    logs = {feed: spark.createDataFrame([], FEED_DDL[feed]) for feed in warehouse.DAY_FEEDS}
+    events = [("2024-01-01", name, 1704067200000, "r", None, None) for name in ("attribute", "attribute", "other", None)]
+    logs["gameplay_log"] = spark.createDataFrame(events, FEED_DDL["gameplay_log"])
+    steps, write = [], warehouse.write_spec_rows
+
+    def noted(rows, spec, *args, **options):
+        steps.append(f"{spec.name} begun")
+        write(rows, spec, *args, **options)
+        steps.append(f"{spec.name} ended")
+
+    monkeypatch.setattr(warehouse, "write_spec_rows", noted)
+    tables = {name: scratch_table(table) for name, table in warehouse.TABLES.items()}
+    warehouse.load_day(logs, tables)
+    assert steps.index("battle_plays ended") < steps.index("player_deaths begun")
+    assert [spark.table(tables[name]).count() for name in ("user_login_table", "battle_plays", "player_deaths")] == [0, 2, 2]
+
+
 def test_merging_a_day_touches_that_day_alone(spark):
     """Made-up states of three days: late, repeated and folded batches give the same totals."""
     name = scratch_table("merged")
