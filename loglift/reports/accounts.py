account_sharing: sweep only accounts that use several machines

Symptom: Finding the few shared accounts shuffled 171 MB for 10 MB of account records.
Evidence: Every session went through three ordered sweeps with 219 MB read from shuffles, although an account with a single machine can never be shared.
Fix: Accounts with one machine are left out by a semi-join before the sweeps, the last sweep gets only the moments around shared use, and sessions are no longer made distinct first, as repeats don't change when a machine is in use.
Effect: at 1 GB of input CPU 751 -> 392 s, shuffle 1.82 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.12 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 185 -> 108 MB; at 6 GB of input CPU 2064 -> 810 s, shuffle 11.05 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.47 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 705 -> 244 MB; with hot keys, at 1 GB of input CPU 551 -> 405 s, shuffle 1.52 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.11 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 185 -> 106 MB.

@@ -111,17 +111,24 @@ FROM r GROUP BY servername
 def shared_use_of(sessions: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Seconds at which an account is in use on several machines, from its sessions (gameuserid, machinecode, starttime, endtime).
 
-    First the sessions on each machine are merged: where their running count leaves or reaches zero, the machine's use begins
-    or ends.  The same sweep over these changes then counts the machines of an account.  Both run per hour and key.
+    Most accounts only ever use one machine, so they are left out first.  Then the sessions on each machine are merged: where
+    their running count leaves or reaches zero, the machine's use begins or ends.  The same sweep over these changes then
+    counts the machines of an account.  Both run per hour and key.  Repeated sessions raise and lower the count together.
     """
+    several = sessions.select("gameuserid", "machinecode").distinct().groupBy("gameuserid").count().where("count > 1")
     ends = F.explode(F.array(F.struct(F.col("starttime").alias("t"), F.lit(1).alias("d")),
                              F.struct(F.col("endtime").alias("t"), F.lit(-1).alias("d"))))
     machine = ["gameuserid", "machinecode"]
-    steps = sessions.distinct().select(*machine, ends.alias("e")).groupBy(*machine, F.col("e.t").alias("t")).agg(F.sum("e.d").alias("d"))
+    # Dealt by time too: a busy account's rows, together after the join, spread over the tasks again.
+    times = (sessions.join(several, "gameuserid", "left_semi").select(*machine, ends.alias("e")).select(*machine, "e.*")
+             .repartition(*machine, "t"))
+    steps = times.groupBy(*machine, "t").agg(F.sum("d").alias("d"))
     open_now = running_sum(steps, machine, "t", "d", "open", bucket_seconds)
     change = F.when(F.col("open") == F.col("d"), F.signum("open")).otherwise(F.when(F.col("open") == 0, -1).otherwise(0))
     uses = (open_now.withColumn("d", change.cast("long")).groupBy("gameuserid", "t").agg(F.sum("d").alias("d")))
-    machines = next_in_order(running_sum(uses, ["gameuserid"], "t", "d", "machines", bucket_seconds), ["gameuserid"], ["t"], ["t"], bucket_seconds)
+    in_use = running_sum(uses, ["gameuserid"], "t", "d", "machines", bucket_seconds)
+    shared = in_use.where("machines > 1 OR machines - d > 1")  # and the moments at which sharing ends
+    machines = next_in_order(shared, ["gameuserid"], ["t"], ["t"], bucket_seconds)
     return (machines.where("machines > 1").groupBy("gameuserid")
             .agg(F.sum(F.col("next_t") - F.col("t")).alias("shared_seconds"), F.max("machines").alias("peak_machines"), F.min("t").alias("first_shared")))
 

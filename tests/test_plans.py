@@ -6,6 +6,7 @@ import os
 
 from loglift.plans.spec import apply_spec
 from loglift.plans.specs import BATTLE_PLAYS, LEVEL_PROGRESS, SCENE_LOGINS
+from loglift.reports import accounts as account_reports
 from loglift.reports import gameplay as gameplay_reports
 from loglift.reports import match3
 
@@ -48,3 +49,12 @@ def test_reports_have_no_python(spark, sf_dir):
                gameplay_reports.login_gameplay_asof(spark, sf_dir)):
         plan = plan_text(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_shared_use_sweeps_only_accounts_on_several_machines(spark):
+    """One made-up account shares for five seconds; fifty others, one without a name, stay on a machine each."""
+    rows = [(0, "a", 0, 10), (0, "b", 5, 15), (0, "b", 5, 15), *((i or None, f"m{i}", 0, 10) for i in range(50) if i != 1), (1, "m", 0, 9), (1, "m", 3, 12)]
+    shared = account_reports.shared_use_of(spark.createDataFrame(rows, "gameuserid long, machinecode string, starttime long, endtime long"))
+    assert [tuple(r) for r in shared.collect()] == [(0, 5, 2, 5)]
+    optimized = shared._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.index("Join LeftSemi") > optimized.index("Window")  # below the sweeps, which get only what it lets through
