@@ -45,9 +45,12 @@ def merge_batches(state: DataFrame, table: str) -> None:
 
 
 def fold_batches(spark: SparkSession, table: str, combine: Callable[[DataFrame], DataFrame]) -> int:
-    """Combine all batches of ``table`` into one partition; returns how many there were."""
+    """Combine all batches of ``table`` into one partition; returns how many there were.
+
+    Each task writes one file of the partition, so the combined rows stay where ``combine`` has put them.
+    """
     merged = [part[BATCH] for part in list_partitions(spark, table)]
-    append_table(combine(spark.table(table)).withColumn(BATCH, F.lit(f"fold {unique_suffix()}")), table, rebalance=True)
+    append_table(combine(spark.table(table)).withColumn(BATCH, F.lit(f"fold {unique_suffix()}")), table)
     for batch in merged:
         drop_partitions(spark, table, {BATCH: batch})
     return len(merged)

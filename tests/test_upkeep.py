@@ -162,6 +162,17 @@ def test_merging_a_day_touches_that_day_alone(spark):
         merge_batch(state["1"], name, "1")
 
 
+def test_folding_keeps_rows_in_the_tasks_that_combined_them(spark):
+    """A further shuffle would gather these few made-up rows, some without a key, in one file."""
+    name = scratch_table("folded")
+    rows = [(k, v) for k in (None, *range(40)) for v in (3, 1)]
+    for batch in ("1", "2"):
+        merge_batch(spark.createDataFrame(rows, "k int, v int"), name, batch)
+    assert fold_batches(spark, name, lambda state: state.groupBy("k").agg(F.min("v").alias("v")).repartition(3, "k")) == 2
+    assert Counter(map(tuple, spark.table(name).select("k", "v").collect())) == Counter((k, 1) for k in (None, *range(40)))
+    assert spark.table(name).select("_metadata.file_path").distinct().count() == 3
+
+
 def test_many_batches_merge_in_one_write(spark):
     """Merged again, a batch takes the place of its own rows only."""
     name = scratch_table("many_batches")
